@@ -85,15 +85,14 @@ def series_observation_gaps(stage: DataFrame, catalog: DataFrame) -> DataFrame:
               .agg(F.min("obs_date").alias("d0"), F.max("obs_date").alias("d1"))
               .join(freq, "series_id", "inner"))
     q0 = F.make_date(F.year("d0"), ((F.month("d0") - 1) / 3).cast("int") * 3 + 1, F.lit(1))
-    start = (F.when(F.col("frequency") == "monthly", F.trunc("d0", "month"))
-             .when(F.col("frequency") == "quarterly", q0)
-             .otherwise(F.col("d0")))
-    step = (F.when(F.col("frequency") == "monthly", F.expr("interval 1 month"))
-            .when(F.col("frequency") == "quarterly", F.expr("interval 3 month"))
-            .otherwise(F.expr("interval 1 day")))
+    d1 = F.col("d1")
+    periods = (F.when(F.col("frequency") == "monthly",
+                      F.sequence(F.trunc("d0", "month"), d1, F.expr("interval 1 month")))
+               .when(F.col("frequency") == "quarterly", F.sequence(q0, d1, F.expr("interval 3 month")))
+               .otherwise(F.sequence(F.col("d0"), d1, F.expr("interval 1 day"))))
     expected = (bounds.filter(F.col("frequency").isin("daily", "monthly", "quarterly"))
                 .select("series_id", "run_date", "frequency", "d0",
-                        F.explode(F.sequence(start, F.col("d1"), step)).alias("missing_date"))
+                        F.explode(periods).alias("missing_date"))
                 .filter(F.col("missing_date") >= F.col("d0"))
                 .filter((F.col("frequency") != "daily") | (F.dayofweek("missing_date").between(2, 6))))
     j = expected.join(per_date.withColumnRenamed("obs_date", "missing_date"),
