@@ -45,13 +45,14 @@ def loan_dates(c, key="object_key") -> Column:
     return F.when(is7a, T.parse_date(c, SEVEN_A_DATE)).otherwise(T.parse_date(c, FIVE_O_FOUR_DATE))
 
 
-def stage_loans(loan_records: DataFrame) -> DataFrame:
+def stage_loans(loan_records: DataFrame, extra=()) -> DataFrame:
     """One typed row per loan record over both programs.
 
     Text columns are trimmed (state and program upper-cased), blanks become
     null, lender is the bank (7(a)) or CDC (504) name, sector is the two-digit
     prefix of a six-digit industry code, and ``cast_errors`` names the typed
-    columns whose non-blank text failed to parse.
+    columns whose non-blank text failed to parse. Raw cells named in ``extra``
+    are carried along unchanged (for model features).
     """
     is7a = F.col("object_key").startswith("sba-7a-raw/")
     gross = T.parse_amount("grossapproval")
@@ -83,6 +84,7 @@ def stage_loans(loan_records: DataFrame) -> DataFrame:
         jobs.alias("jobssupported"),
         T.blank_to_null("loanstatus").alias("loanstatus"),
         errors.alias("cast_errors"),
+        *extra,
     )
 
 
