@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions import text as T
+from creditlens.session import cut_lineage
 
 CHARGE_OFF_CATEGORICAL = ["program", "sector_f", "borrstate_f", "businesstype_f", "businessage_f"]
 CHARGE_OFF_NUMERIC = ["log_amount", "term", "jobs", "rate", "rate_missing", "approval_year", "same_state"]
@@ -70,7 +71,7 @@ def charge_off_risk_model(staged: DataFrame, model_path: str, cutoff=dt.date(201
     COMMIT loans with the probability of charge-off.
     """
     spark = staged.sparkSession
-    feats = charge_off_features(staged)
+    feats = cut_lineage(charge_off_features(staged))
     label = F.when(F.col("status") == "CHGOFF", 1.0).when(F.col("status") == "PIF", 0.0)
     labeled = feats.withColumn("label", label).filter(F.col("label").isNotNull() & F.col("approvaldate").isNotNull())
     cut = F.lit(cutoff).cast("date")
@@ -104,6 +105,7 @@ def sector_imputation_model(staged: DataFrame, model_path: str, seed: int = 42)
         F.coalesce(T.lender_key("lender"), F.lit("?")).alias("lender_f"),
         F.coalesce("borrstate", F.lit("?")).alias("state_f"),
         F.log1p(F.coalesce(F.col("grossapproval").cast("double"), F.lit(0.0))).alias("log_amount"))
+    rows = cut_lineage(rows)
     known = rows.filter(F.col("sector").isNotNull())
     train, held = known.randomSplit([0.9, 0.1], seed=seed)
     label = StringIndexer(inputCol="sector", outputCol="label", handleInvalid="keep")
@@ -111,7 +113,7 @@ def sector_imputation_model(staged: DataFrame, model_path: str, seed: int = 42)
     tf = HashingTF(inputCol="tokens", outputCol="name_vec", numFeatures=1 << 14)
     cat_stages, cat_vecs = _categorical_stages(["lender_f", "state_f"])
     assembler = VectorAssembler(inputCols=["name_vec"] + cat_vecs + ["log_amount"], outputCol="features")
-    lr = LogisticRegression(family="multinomial", maxIter=100, regParam=0.001)
+    lr = LogisticRegression(family="multinomial", maxIter=50, regParam=0.001)
     model = Pipeline(stages=[label, tok, tf] + cat_stages + [assembler, lr]).fit(train)
     acc = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(model.transform(held)) \
         if held.limit(1).count() > 0 else None
@@ -152,6 +154,7 @@ def loan_volume_forecast(monthly: DataFrame, rates: DataFrame, asof: dt.date, mo
              .withColumn("rate", F.last("rate", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
              .fillna(0.0, ["y1", "y2", "y11", "rate"])
              .withColumn("is504", (F.col("program") == "504").cast("double")))
+    feats = cut_lineage(feats)
     cols = ["y", "y1", "y2", "y11", "rate", "is504"]
     outs, metrics = [], {}
     for h in range(1, horizon + 1):
