@@ -121,11 +121,11 @@ def _loan_checks(t: Landing, run_dates=None, release=None) -> DataFrame:
 
 
 def loan_file_audit(spark: SparkSession, root: str) -> DataFrame:
-    return _loan_checks(Landing(spark, root)).drop("position")
+    return _loan_checks(Landing(spark, root)).drop("position", "asof")
 
 
 def check_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_rollup(_loan_checks(Landing(spark, root))).drop("position")
+    return Q.check_rollup(_loan_checks(Landing(spark, root))).drop("position", "asof")
 
 
 def _verdicts(t: Landing, run_dates) -> DataFrame:

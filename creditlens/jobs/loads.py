@@ -89,18 +89,11 @@ def rate_volume_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- loans
 
-def _all_loan_verdicts(t: Landing) -> DataFrame:
-    """Verdict of every landed loan snapshot (all releases), with its as-of date."""
-    snaps = P.loan_snapshots(t)
-    frames = []
-    for asof in sorted({a for a, _ in snaps}):
-        runs = sorted(r for a, r in snaps if a == asof)
-        checks = Q.loan_file_audit(t.landed_objects, t.loan_records, t.catalog, runs, asof)
-        frames.append(Q.loan_verdicts(checks).withColumn("asof", F.lit(asof)))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def _all_loan_verdicts(t: Landing, until=None) -> DataFrame:
+    """Verdict of every landed loan snapshot up to ``until`` (asof, run_date), in one pass."""
+    pulls = [p for p in P.loan_snapshots(t) if until is None or p <= until]
+    checks = Q.loan_snapshot_checks(t.landed_objects, t.loan_records, t.catalog, pulls)
+    return Q.loan_verdicts(checks)
 
 
 def _newest_passing(verdicts: DataFrame) -> DataFrame:
@@ -155,9 +148,7 @@ def quarterly_loan_refresh(spark: SparkSession, root: str) -> DataFrame:
     staged.filter(F.size("reasons") > 0).write.mode("overwrite").partitionBy("dataset").parquet(f"{out}/quarantine")
     staged.filter(F.size("reasons") == 0).drop("reasons").write.mode("overwrite") \
         .partitionBy("dataset").parquet(f"{out}/clean")
-    verdicts = _all_loan_verdicts(t).filter(
-        (F.col("asof") < F.lit(release.asof))
-        | ((F.col("asof") == F.lit(release.asof)) & (F.col("run_date") <= F.lit(release.run_date))))
+    verdicts = _all_loan_verdicts(t, until=(release.asof, release.run_date))
     table = _load_current(spark, t, verdicts, f"{out}/loans")
     current = table.current()
     if current is not None:

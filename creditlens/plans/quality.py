@@ -277,13 +277,31 @@ def loan_file_audit(landed_objects: DataFrame, loan_records: DataFrame, catalog:
     1 file_exists, 2 file_size, 3 readable, 4 row_count, 5 schema. An absent
     snapshot stops after 1, an unreadable one after 3; a bad size stops nothing.
     """
-    asof_lit = F.lit(asof).cast("date")
+    asof = asof if isinstance(asof, dt.date) else dt.date.fromisoformat(str(asof))
+    return loan_snapshot_checks(landed_objects, loan_records, catalog, [(asof, d) for d in run_dates])
+
+
+def loan_snapshot_checks(landed_objects: DataFrame, loan_records: DataFrame, catalog: DataFrame,
+                         snapshots: Iterable) -> DataFrame:
+    """The checks of :func:`loan_file_audit` for any set of (asof, run_date) pulls in one pass.
+
+    Records are scanned once for all pulls (the key filter reaches the Parquet
+    scan); only per-object line-feed counts cross the shuffle.
+    """
+    pairs = sorted({(a if isinstance(a, dt.date) else dt.date.fromisoformat(str(a)),
+                     r if isinstance(r, dt.date) else dt.date.fromisoformat(str(r))) for a, r in snapshots})
     cat = (catalog.filter((F.col("source") == "sba") & is_loan_dataset())
            .select("dataset", "position", "min_rows", "min_mib", "max_mib"))
-    expected = _explode_dates(cat, run_dates)
+    pair_col = F.array(*[F.struct(F.lit(a).alias("asof"), F.lit(r).alias("run_date")) for a, r in pairs]) \
+        if pairs else F.array().cast("array<struct<asof:date,run_date:date>>")
+    expected = cat.select("*", F.inline(pair_col))
     parts = (_loan_parts(landed_objects)
-             .filter((F.col("asof") == asof_lit) & F.array_contains(dates_column(run_dates), F.col("run_date"))))
-    records = loan_records.filter(F.col("object_key").contains(f"/asof={dt.date.fromisoformat(str(asof))}/"))
+             .filter(F.array_contains(pair_col, F.struct(F.col("asof"), F.col("run_date")))))
+    folder = None
+    for a, r in pairs:
+        c = F.col("object_key").contains(f"/asof={a.isoformat()}/run_date={r.isoformat()}/")
+        folder = c if folder is None else folder | c
+    records = loan_records.filter(folder if folder is not None else F.lit(False))
     counts = loan_object_line_feeds(records.join(parts.select("object_key"), "object_key", "left_semi"))
     parts = (parts.join(counts, "object_key", "left")
              .withColumn("n_lf", F.when(F.col("empty") | ~F.col("has_lf"), 0)
@@ -292,7 +310,7 @@ def loan_file_audit(landed_objects: DataFrame, loan_records: DataFrame, catalog:
                                              lambda r: ~F.coalesce(F.array_contains(F.col("header"), r), F.lit(False))))
              .withColumn("n_cols", F.size("header")))
     all_empty = F.min(F.col("empty").cast("int")) == 1
-    snap = (parts.groupBy("dataset", "run_date")
+    snap = (parts.groupBy("dataset", "asof", "run_date")
             .agg(F.count("*").alias("n_parts"),
                  F.sum("size_bytes").alias("size_bytes"),
                  F.max((~F.col("empty") & F.col("blank_first")).cast("int")).alias("any_blank"),
@@ -300,14 +318,14 @@ def loan_file_audit(landed_objects: DataFrame, loan_records: DataFrame, catalog:
                  F.min(F.when(~F.col("empty"), F.col("n_cols"))).alias("n_cols_nonempty"),
                  all_empty.alias("all_empty"),
                  F.flatten(F.collect_list(F.when(~F.col("empty"), F.col("missing")))).alias("missing_any")))
-    j = expected.join(snap, ["dataset", "run_date"], "left")
+    j = expected.join(snap, ["dataset", "asof", "run_date"], "left")
     exists = F.coalesce(F.col("n_parts"), F.lit(0)) > 0
     size_mib = F.when(exists, F.col("size_bytes") / MIB)
     readable = exists & (F.col("any_blank") == 0)
     missing = (F.when(F.col("all_empty"), _required_array())
                .otherwise(F.filter(_required_array(), lambda r: F.array_contains(F.col("missing_any"), r))))
     n_columns = F.when(F.col("all_empty"), F.lit(0)).otherwise(F.col("n_cols_nonempty"))
-    j = j.select("dataset", "run_date", "position", "min_rows", "min_mib", "max_mib",
+    j = j.select("dataset", "asof", "run_date", "position", "min_rows", "min_mib", "max_mib",
                  exists.alias("exists"), size_mib.alias("size_mib"), readable.alias("readable"),
                  F.when(readable, F.col("n_rows")).cast("bigint").alias("n_rows"),
                  F.when(readable, n_columns).cast("int").alias("n_columns"),
@@ -326,17 +344,17 @@ def loan_file_audit(landed_objects: DataFrame, loan_records: DataFrame, catalog:
     reached = F.when(~F.col("exists"), 1).when(~F.col("readable"), 3).otherwise(5)
     return (j.select("*", F.inline(F.slice(checks, 1, reached)))
             .select("dataset", "run_date", F.col("check_order").cast("int"), "check_name", "passed",
-                    "size_mib", "n_rows", "n_columns", "missing_columns", "position"))
+                    "size_mib", "n_rows", "n_columns", "missing_columns", "position", "asof"))
 
 
 def check_rollup(checks: DataFrame) -> DataFrame:
     """Per loan snapshot: checks passed, checks run, PASS only if all passed."""
-    return (checks.groupBy("dataset", "run_date")
+    return (checks.groupBy("dataset", "asof", "run_date")
             .agg(F.count_if("passed").cast("int").alias("n_passed"),
                  F.count("*").cast("int").alias("n_run"),
                  F.first("position").alias("position"))
             .withColumn("status", F.when(F.col("n_passed") == F.col("n_run"), "PASS").otherwise("FAIL"))
-            .select("dataset", "run_date", "n_passed", "n_run", "status", "position"))
+            .select("dataset", "run_date", "n_passed", "n_run", "status", "position", "asof"))
 
 
 # ---------------------------------------------------------------- formation files
@@ -437,9 +455,9 @@ def census_dq_audit(landed_objects: DataFrame, formation_records: DataFrame, for
 def loan_verdicts(checks: DataFrame) -> DataFrame:
     """One verdict per loan snapshot: passed if every check reached passed; reason = first failing check."""
     first_fail = F.min(F.when(~F.col("passed"), F.struct("check_order", "check_name")))
-    return (checks.groupBy("dataset", "run_date")
+    return (checks.groupBy("dataset", "asof", "run_date")
             .agg(F.bool_and("passed").alias("passed"), first_fail.alias("ff"), F.first("position").alias("position"))
-            .select("dataset", "run_date", "passed",
+            .select("dataset", "asof", "run_date", "passed",
                     F.coalesce(F.col("ff.check_name"), F.lit("ok")).alias("reason"), "position"))
 
 
