@@ -15,7 +15,7 @@ from creditlens.functions import text as T
 from creditlens.session import sized_broadcast
 
 MONEY = "decimal(38,2)"
-SIZE_BANDS = [("<50k", 0, 50_000), ("50k-150k", 50_000, 150_000), ("150k-350k", 150_000, 350_000),
+SIZE_BANDS = [("<50k", None, 50_000), ("50k-150k", 50_000, 150_000), ("150k-350k", 150_000, 350_000),
               ("350k-1m", 350_000, 1_000_000), ("1m-2m", 1_000_000, 2_000_000), (">=2m", 2_000_000, None)]
 
 
@@ -103,7 +103,12 @@ def monthly_lending_volume(staged: DataFrame) -> DataFrame:
 def size_band(c: str = "grossapproval") -> Column:
     expr = None
     for name, lo, hi in SIZE_BANDS:
-        cond = F.col(c) >= lo if hi is None else (F.col(c) >= lo) & (F.col(c) < hi)
+        if lo is None:
+            cond = F.col(c) < hi
+        elif hi is None:
+            cond = F.col(c) >= lo
+        else:
+            cond = (F.col(c) >= lo) & (F.col(c) < hi)
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr
 
