@@ -143,6 +143,7 @@ def loan_volume_forecast(monthly: DataFrame, rates: DataFrame, asof: dt.date, mo
     spark = monthly.sparkSession
     last = asof.replace(day=1)
     first = monthly.agg(F.min("month")).first()[0]
+    monthly = monthly.filter(F.col("program").isNotNull())
     base = monthly.select("program").distinct().select(
         "program", F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month"))).alias("month"))
     y = (base.join(monthly, ["program", "month"], "left")
@@ -153,7 +154,7 @@ def loan_volume_forecast(monthly: DataFrame, rates: DataFrame, asof: dt.date, mo
              .withColumn("y11", F.lag("y", 11).over(w))
              .withColumn("rate", F.last("rate", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
              .fillna(0.0, ["y1", "y2", "y11", "rate"])
-             .withColumn("is504", (F.col("program") == "504").cast("double")))
+             .withColumn("is504", F.coalesce(F.col("program") == "504", F.lit(False)).cast("double")))
     feats = cut_lineage(feats)
     cols = ["y", "y1", "y2", "y11", "rate", "is504"]
     outs, metrics = [], {}
