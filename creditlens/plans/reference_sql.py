@@ -418,6 +418,146 @@ SELECT per.object_key, per.n_lf_rows,
 FROM per LEFT JOIN dataset_catalog c ON per.dataset = c.dataset
 """
 
+
+# ---------------------------------------------------------------- series documents
+
+# DuckDB's JSON reader accepts NaN and Infinity; strict JSON does not
+_DOCS = r"""
+strict AS (
+  SELECT object_key, body,
+         coalesce(json_valid(body), false)
+         AND NOT regexp_matches(body, '[:\[,]\s*-?(NaN|Infinity)\s*[,\]\}]') AS valid
+  FROM series_docs),
+docs AS (
+  SELECT object_key, CASE WHEN valid AND regexp_matches(body, '^\s*\{') THEN body END AS body, valid,
+         valid AND regexp_matches(body, '^\s*\{') AS is_object
+  FROM strict)
+"""
+
+FRED_OBSERVATIONS = "WITH " + _DOCS + r"""
+, arrs AS (
+  SELECT object_key, json_extract(body, '$.observations[*]') AS obs FROM docs
+  WHERE is_object AND object_key LIKE 'fred-data-raw/%' AND json_type(body, '$.observations') = 'ARRAY'),
+flat AS (SELECT object_key, generate_subscripts(obs, 1) AS obs_no, unnest(obs) AS o FROM arrs)
+SELECT object_key, CAST(obs_no AS INTEGER) AS obs_no,
+  CASE WHEN regexp_full_match(json_extract_string(o, '$.date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN CAST(try_strptime(json_extract_string(o, '$.date'), '%Y-%m-%d') AS DATE) END AS obs_date,
+  json_extract_string(o, '$.value') AS value
+FROM flat
+"""
+
+BLS_MONTHLY_OBSERVATIONS = "WITH " + _DOCS + r"""
+, arrs AS (
+  SELECT object_key, json_extract(body, '$.data[*]') AS entries FROM docs
+  WHERE is_object AND object_key LIKE 'bls-data-raw/%' AND json_type(body, '$.data') = 'ARRAY'),
+flat AS (SELECT object_key, generate_subscripts(entries, 1) AS entry_no, unnest(entries) AS e FROM arrs)
+SELECT object_key, CAST(entry_no AS INTEGER) AS entry_no,
+  make_date(CAST(json_extract_string(e, '$.year') AS INTEGER),
+            CAST(substr(json_extract_string(e, '$.period'), 2, 2) AS INTEGER), 1) AS obs_date,
+  json_extract_string(e, '$.value') AS value
+FROM flat
+WHERE regexp_full_match(json_extract_string(e, '$.period'), 'M(0[1-9]|1[0-2])')
+  AND regexp_full_match(json_extract_string(e, '$.year'), '[0-9]{1,4}')
+  AND CAST(json_extract_string(e, '$.year') AS INTEGER) >= 1
+"""
+
+_SERIES_EXPECTED = r"""
+, expected AS (
+  SELECT c.dataset, c.max_age_days, d.run_date,
+         c.prefix || '/series_' || lower(c.dataset) || '_' || strftime(d.run_date, '%Y%m%d') || '.json' AS object_key
+  FROM dataset_catalog c, series_dates d WHERE c.source = '{source}')
+"""
+
+FRED_DQ_AUDIT = "WITH " + _SERIES_RUN_DATES + ", " + _DOCS + _SERIES_EXPECTED.replace("{source}", "fred") + r"""
+, m AS (
+  SELECT e.*, d.valid, d.is_object,
+    CASE WHEN d.is_object THEN json_type(d.body, '$.observations') END AS obs_type,
+    CASE WHEN d.is_object AND json_type(d.body, '$.observations') = 'ARRAY'
+         THEN json_array_length(d.body, '$.observations') END AS n_arr,
+    CASE WHEN d.is_object THEN json_extract_string(d.body, '$.series_id') END AS embedded_id,
+    CASE WHEN d.is_object AND json_type(d.body, '$.observations') = 'ARRAY'
+         THEN list_transform(json_extract(d.body, '$.observations[*]'), lambda o: json_extract_string(o, '$.date'))
+    END AS dates
+  FROM expected e LEFT JOIN docs d ON e.object_key = d.object_key),
+f AS (
+  SELECT *,
+    obs_type IS NOT NULL AND obs_type <> 'NULL' AND (obs_type <> 'ARRAY' OR n_arr > 0) AS obs_present,
+    obs_type <> 'ARRAY' OR coalesce(list_bool_or(list_transform(dates, lambda x: x IS NULL
+        OR NOT regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR try_strptime(x, '%Y-%m-%d') IS NULL)), false)
+      AS bad_date,
+    list_max(list_transform(dates, lambda x: CASE WHEN regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                                  THEN CAST(try_strptime(x, '%Y-%m-%d') AS DATE) END)) AS latest
+  FROM m),
+r AS (
+  SELECT *, CASE WHEN valid IS NULL THEN 'missing' WHEN NOT valid THEN 'invalid_json'
+                 WHEN NOT is_object THEN 'malformed' WHEN NOT obs_present THEN 'no_observations'
+                 WHEN embedded_id IS NULL OR embedded_id <> dataset THEN 'id_mismatch'
+                 WHEN bad_date THEN 'malformed'
+                 WHEN datediff('day', latest, run_date) > max_age_days THEN 'stale' ELSE 'ok' END AS reason
+  FROM f)
+SELECT dataset, run_date, reason = 'ok' AS passed, reason,
+  CASE WHEN reason NOT IN ('missing', 'invalid_json') AND is_object THEN coalesce(n_arr, 0) END AS n_obs,
+  CASE WHEN reason IN ('stale', 'ok') THEN latest END AS latest_date,
+  CAST(CASE WHEN reason IN ('stale', 'ok') THEN datediff('day', latest, run_date) END AS INTEGER) AS age_days,
+  max_age_days
+FROM r
+"""
+
+BLS_DQ_AUDIT = "WITH " + _SERIES_RUN_DATES + ", " + _DOCS + _SERIES_EXPECTED.replace("{source}", "bls") + r"""
+, m AS (
+  SELECT e.*, d.valid, d.is_object,
+    CASE WHEN d.is_object THEN json_type(d.body, '$.data') END AS data_type,
+    CASE WHEN d.is_object AND json_type(d.body, '$.data') = 'ARRAY'
+         THEN json_array_length(d.body, '$.data') END AS n_arr,
+    CASE WHEN d.is_object THEN json_extract_string(d.body, '$.series_id') END AS embedded_id,
+    CASE WHEN d.is_object AND json_type(d.body, '$.data') = 'ARRAY'
+         THEN list_transform(json_extract(d.body, '$.data[*]'),
+                             lambda e: {'y': json_extract_string(e, '$.year'), 'p': json_extract_string(e, '$.period')})
+    END AS entries
+  FROM expected e LEFT JOIN docs d ON e.object_key = d.object_key),
+f AS (
+  SELECT *,
+    data_type IS NOT NULL AND data_type <> 'NULL' AND (data_type <> 'ARRAY' OR n_arr > 0) AS obs_present,
+    data_type <> 'ARRAY' OR coalesce(list_bool_or(list_transform(entries, lambda x:
+        (regexp_full_match(x.p, 'M[0-9]+') AND (TRY_CAST(substr(x.p, 2) AS INTEGER) IS NULL
+                                                OR TRY_CAST(substr(x.p, 2) AS INTEGER) NOT BETWEEN 1 AND 13))
+        OR x.y IS NULL OR NOT regexp_full_match(x.y, '[0-9]+'))), false) AS malformed_entry,
+    list_transform(list_filter(entries, lambda x: regexp_full_match(x.p, 'M(0[1-9]|1[0-2])')
+                                                  AND regexp_full_match(x.y, '[0-9]{1,4}')
+                                                  AND TRY_CAST(x.y AS INTEGER) >= 1),
+                   lambda x: make_date(CAST(x.y AS INTEGER), CAST(substr(x.p, 2, 2) AS INTEGER), 1)) AS months
+  FROM m),
+r AS (
+  SELECT *, list_max(months) AS latest,
+    CASE WHEN valid IS NULL THEN 'missing' WHEN NOT valid THEN 'invalid_json'
+         WHEN NOT is_object THEN 'malformed'
+         WHEN embedded_id IS NULL OR embedded_id <> dataset THEN 'id_mismatch'
+         WHEN NOT obs_present THEN 'no_observations'
+         WHEN malformed_entry THEN 'malformed'
+         WHEN coalesce(len(months), 0) = 0 THEN 'no_monthly'
+         WHEN datediff('day', list_max(months), run_date) > max_age_days THEN 'stale' ELSE 'ok' END AS reason
+  FROM f)
+SELECT dataset, run_date, reason = 'ok' AS passed, reason,
+  CASE WHEN reason NOT IN ('missing', 'invalid_json', 'id_mismatch') AND is_object THEN coalesce(n_arr, 0) END
+    AS n_obs,
+  CASE WHEN reason IN ('stale', 'ok') THEN latest END AS latest_date,
+  CAST(CASE WHEN reason IN ('stale', 'ok') THEN datediff('day', latest, run_date) END AS INTEGER) AS age_days,
+  max_age_days
+FROM r
+"""
+
+DUPLICATE_LOAN_RECORDS = r"""
+WITH g AS (
+  SELECT regexp_extract(object_key, 'dataset=([^/]+)', 1) AS dataset,
+         CAST(regexp_extract(object_key, 'asof=([0-9-]{10})', 1) AS DATE) AS "asof",
+         CAST(regexp_extract(object_key, 'run_date=([0-9-]{10})', 1) AS DATE) AS run_date,
+         min({'k': object_key, 'r': record_no}) AS first, count(*) AS n_copies
+  FROM loan_records
+  GROUP BY 1, 2, 3, """ + ", ".join(LOAN_CELLS) + r""")
+SELECT dataset, "asof", run_date, first.k AS first_object_key, first.r AS first_record_no, n_copies
+FROM g WHERE n_copies >= 2
+"""
+
 REFERENCE_SQL = {
     "stage_loans": STAGE_LOANS,
     "loan_csv_scan": LOAN_CSV_SCAN,
@@ -443,4 +583,9 @@ REFERENCE_SQL = {
     "formation_csv_scan": FORMATION_CSV_SCAN,
     "stage_formation_weekly": STAGE_FORMATION_WEEKLY,
     "newline_row_counts": NEWLINE_ROW_COUNTS,
+    "fred_observations": FRED_OBSERVATIONS,
+    "bls_monthly_observations": BLS_MONTHLY_OBSERVATIONS,
+    "fred_dq_audit": FRED_DQ_AUDIT,
+    "bls_dq_audit": BLS_DQ_AUDIT,
+    "duplicate_loan_records": DUPLICATE_LOAN_RECORDS,
 }
