@@ -13,6 +13,7 @@ from creditlens.jobs import params as P
 from creditlens.plans import marts as M
 from creditlens.plans import releases as R
 from creditlens.plans import staging as G
+from creditlens.session import cut_lineage, work_dir
 from creditlens.sources.tables import Landing
 
 _STAGED = ["object_key", "record_no", "dataset", "asof", "run_date", "program", "borrname", "borrstate",
@@ -30,7 +31,11 @@ def _release_loans(t: Landing) -> DataFrame:
 
 
 def stage_loans(spark: SparkSession, root: str) -> DataFrame:
-    return G.stage_loans(Landing(spark, root).loan_records).select(*_STAGED)
+    """Stage every landed loan record and write the typed table partitioned by dataset."""
+    out = work_dir(spark, "stage_loans")
+    G.stage_loans(Landing(spark, root).loan_records).select(*_STAGED) \
+        .write.mode("overwrite").partitionBy("dataset").parquet(out)
+    return spark.read.parquet(out).select(*_STAGED)
 
 
 def loan_csv_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -48,8 +53,13 @@ def stage_formation_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_series(spark: SparkSession, root: str) -> DataFrame:
+    """Stage every valid landed series document and write it partitioned by source and run date."""
     t = Landing(spark, root)
-    return G.stage_series(t.series_docs, t.catalog).select("source", "series_id", "obs_date", "value", "run_date")
+    out = work_dir(spark, "stage_series")
+    cols = ["source", "series_id", "obs_date", "value", "run_date"]
+    G.stage_series(t.series_docs, t.catalog).select(*cols) \
+        .write.mode("overwrite").partitionBy("source", "run_date").parquet(out)
+    return spark.read.parquet(out).select(*cols)
 
 
 def loan_column_constraints(spark: SparkSession, root: str) -> DataFrame:
@@ -57,8 +67,13 @@ def loan_column_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loan_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    staged = G.loan_quarantine_reasons(_release_loans(Landing(spark, root)))
-    return staged.filter(F.size("reasons") > 0).select("object_key", "record_no", "reasons")
+    """Split the release's staged loans into a clean table and a quarantine with reasons."""
+    out = work_dir(spark, "loan_quarantine")
+    staged = cut_lineage(G.loan_quarantine_reasons(_release_loans(Landing(spark, root))))
+    staged.filter(F.size("reasons") == 0).drop("reasons").write.mode("overwrite") \
+        .partitionBy("dataset").parquet(f"{out}/clean")
+    staged.filter(F.size("reasons") > 0).write.mode("overwrite").partitionBy("dataset").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine").select("object_key", "record_no", "reasons")
 
 
 def industry_region_funding(spark: SparkSession, root: str) -> DataFrame:
@@ -146,3 +161,16 @@ def loan_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     new = P.latest_release(t)
     old = P.previous_release(t) or new
     return R.loan_snapshot_changes(t.loan_records, (old.asof, old.run_date), (new.asof, new.run_date))
+
+
+def late_reported_loans(spark: SparkSession, root: str) -> DataFrame:
+    t = Landing(spark, root)
+    new = P.latest_release(t)
+    old = P.previous_release(t) or new
+    return R.late_reported_loans(t.loan_records, (old.asof, old.run_date), (new.asof, new.run_date))
+
+
+def lender_cluster_market_share(spark: SparkSession, root: str) -> DataFrame:
+    from creditlens.plans.entities import lender_name_clusters
+    t = Landing(spark, root)
+    return M.lender_cluster_market_share(_release_loans(t), t.geo_areas, lender_name_clusters(t.loan_records))

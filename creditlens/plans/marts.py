@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions import text as T
+from creditlens.plans.staging import loan_dates
 from creditlens.session import sized_broadcast
 
 MONEY = "decimal(38,2)"
@@ -92,6 +93,20 @@ def dominant_lenders(staged: DataFrame, geo: DataFrame, by: str = "metro", k: in
                                                     "n_loans", "amount", "share")
 
 
+def lender_cluster_market_share(staged: DataFrame, geo: DataFrame, clusters: DataFrame, k: int = 5) -> DataFrame:
+    """Top ``k`` lenders per metro with name variants merged into their lender cluster.
+
+    ``clusters`` maps raw lender names to a cluster name (see
+    :func:`creditlens.plans.entities.lender_name_clusters`); loans whose lender
+    has no cluster keep their own name.
+    """
+    names = sized_broadcast(clusters.select(F.trim("raw_name").alias("_raw"), "cluster")
+                            .groupBy("_raw").agg(F.min("cluster").alias("cluster")), 2_000_000)
+    merged = (staged.join(names, staged.lender == names._raw, "left")
+              .withColumn("lender", F.coalesce("cluster", "lender")).drop("_raw", "cluster"))
+    return dominant_lenders(merged, geo, by="metro", k=k)
+
+
 def monthly_lending_volume(staged: DataFrame) -> DataFrame:
     """Loan count, amount and mean amount per program and approval month."""
     return (staged.filter(F.col("approvaldate").isNotNull())
@@ -155,7 +170,6 @@ def lender_concentration_index(staged: DataFrame) -> DataFrame:
 
 def charge_off_rates_by_vintage(snapshot_records: DataFrame) -> DataFrame:
     """Share of loans and of amount charged off per program and approval fiscal year."""
-    from creditlens.plans.staging import loan_dates
     fy = T.fiscal_year(loan_dates("approvaldate"))
     status = T.upper_trim("loanstatus")
     rows = snapshot_records.select(T.upper_trim("program").alias("program"), fy.alias("fiscal_year"),
