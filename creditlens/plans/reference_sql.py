@@ -558,6 +558,115 @@ SELECT dataset, "asof", run_date, first.k AS first_object_key, first.r AS first_
 FROM g WHERE n_copies >= 2
 """
 
+# ---------------------------------------------------------------- release comparisons
+
+_STABLE_CELLS = [c for c in LOAN_CELLS
+                 if c not in ("asofdate", "loanstatus", "paidinfulldate", "chargeoffdate", "grosschargeoffamount")]
+
+_TWO_RELEASES = r"""
+loan_pulls AS (
+  SELECT DISTINCT
+    CAST(regexp_extract(object_key, 'asof=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS "asof",
+    CAST(regexp_extract(object_key, 'run_date=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS run_date
+  FROM landed_objects
+  WHERE object_key LIKE 'sba-7a-raw/%' OR object_key LIKE 'sba-504-raw/%'),
+newr AS (SELECT "asof", min(run_date) AS run_date FROM loan_pulls
+         WHERE "asof" = (SELECT max("asof") FROM loan_pulls) GROUP BY "asof"),
+oldr AS (SELECT "asof", min(run_date) AS run_date FROM loan_pulls
+         WHERE "asof" = coalesce((SELECT max("asof") FROM loan_pulls WHERE "asof" < (SELECT "asof" FROM newr)),
+                                 (SELECT "asof" FROM newr)) GROUP BY "asof"),
+tagged AS (
+  SELECT r.*, regexp_extract(r.object_key, 'dataset=([^/]+)', 1) AS dataset,
+    CASE WHEN contains(r.object_key, '/asof=' || strftime((SELECT "asof" FROM oldr), '%Y-%m-%d') || '/run_date='
+                       || strftime((SELECT run_date FROM oldr), '%Y-%m-%d') || '/') THEN 'old' END AS is_old,
+    CASE WHEN contains(r.object_key, '/asof=' || strftime((SELECT "asof" FROM newr), '%Y-%m-%d') || '/run_date='
+                       || strftime((SELECT run_date FROM newr), '%Y-%m-%d') || '/') THEN 'new' END AS is_new,
+    list_value(""" + ", ".join(_STABLE_CELLS) + r""") AS ident
+  FROM loan_records r)
+"""
+
+LOAN_SNAPSHOT_CHANGES = "WITH " + _TWO_RELEASES + r"""
+, o AS (SELECT dataset, ident, loanstatus,
+               row_number() OVER (PARTITION BY dataset, ident ORDER BY object_key, record_no) AS k
+        FROM tagged WHERE is_old IS NOT NULL),
+n AS (SELECT dataset, ident, loanstatus,
+             row_number() OVER (PARTITION BY dataset, ident ORDER BY object_key, record_no) AS k
+      FROM tagged WHERE is_new IS NOT NULL),
+ca AS (SELECT dataset, ident, count(*) AS a FROM o GROUP BY ALL),
+cb AS (SELECT dataset, ident, count(*) AS b FROM n GROUP BY ALL),
+c AS (SELECT coalesce(ca.dataset, cb.dataset) AS dataset, coalesce(a, 0) AS a, coalesce(b, 0) AS b
+      FROM ca FULL JOIN cb ON ca.dataset = cb.dataset AND ca.ident = cb.ident),
+per AS (SELECT dataset, sum(a) AS n_old, sum(b) AS n_new, sum(greatest(b - a, 0)) AS n_added,
+               sum(greatest(a - b, 0)) AS n_removed FROM c GROUP BY dataset),
+ch AS (SELECT o.dataset, count(*) AS n_status_changed FROM o JOIN n
+         ON o.dataset = n.dataset AND o.ident = n.ident AND o.k = n.k
+       WHERE o.loanstatus IS DISTINCT FROM n.loanstatus GROUP BY o.dataset)
+SELECT per.dataset, CAST(n_old AS BIGINT) AS n_old, CAST(n_new AS BIGINT) AS n_new,
+       CAST(n_added AS BIGINT) AS n_added, CAST(n_removed AS BIGINT) AS n_removed,
+       CAST(coalesce(n_status_changed, 0) AS BIGINT) AS n_status_changed
+FROM per LEFT JOIN ch ON per.dataset = ch.dataset
+"""
+
+LATE_REPORTED_LOANS = "WITH " + _TWO_RELEASES + r"""
+, ca AS (SELECT dataset, ident, count(*) AS a FROM tagged WHERE is_old IS NOT NULL GROUP BY ALL),
+cb AS (SELECT dataset, ident, count(*) AS b,
+              any_value(CAST(CASE WHEN object_key LIKE 'sba-7a-raw/%' THEN try_strptime(trim(approvaldate), '%m/%d/%Y')
+                                  ELSE try_strptime(trim(approvaldate), '%Y-%m-%d') END AS DATE)) AS appr,
+              any_value(CASE WHEN regexp_full_match(replace(regexp_replace(trim(grossapproval), '^\$', ''), ',', ''),
+                                                    '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+                             THEN TRY_CAST(replace(regexp_replace(trim(grossapproval), '^\$', ''), ',', '')
+                                           AS DECIMAL(18,2)) END) AS amt
+       FROM tagged WHERE is_new IS NOT NULL GROUP BY dataset, ident),
+j AS (SELECT cb.dataset, greatest(b - coalesce(a, 0), 0) AS added, appr, amt,
+             coalesce(appr <= (SELECT "asof" FROM oldr), false) AS late
+      FROM cb LEFT JOIN ca ON ca.dataset = cb.dataset AND ca.ident = cb.ident)
+SELECT dataset, CAST(year(appr) + CASE WHEN month(appr) >= 10 THEN 1 ELSE 0 END AS INTEGER) AS fiscal_year,
+       CAST(sum(added) AS BIGINT) AS n_added,
+       CAST(sum(CASE WHEN late THEN added ELSE 0 END) AS BIGINT) AS n_late,
+       CAST(sum(CASE WHEN late THEN amt * added END) AS DECIMAL(38,2)) AS late_amount
+FROM j WHERE added > 0 GROUP BY ALL
+"""
+
+CENSUS_DQ_AUDIT = r"""
+WITH run_dates AS (
+  SELECT DISTINCT CAST(strptime(regexp_extract(object_key, '_([0-9]{8})\.csv$', 1), '%Y%m%d') AS DATE) AS run_date
+  FROM landed_objects WHERE regexp_matches(object_key, '^census-data-raw/.+_[0-9]{8}\.csv$')),
+expected AS (
+  SELECT c.dataset, c.min_rows, d.run_date,
+         c.prefix || '/' || c.dataset || '_' || strftime(d.run_date, '%Y%m%d') || '.csv' AS object_key
+  FROM dataset_catalog c, run_dates d WHERE c.source = 'census'),
+recs AS (
+  SELECT object_key, week_id IS NULL AND geo IS NULL AND applications IS NULL AS blank,
+         concat_ws('', week_id, geo, applications) AS txt FROM formation_records
+  UNION ALL
+  SELECT object_key, week_id IS NULL AND week_start IS NULL AND week_end IS NULL,
+         concat_ws('', week_id, week_start, week_end) FROM formation_weeks),
+per AS (SELECT object_key, count(*) FILTER (WHERE NOT blank) AS n_rows,
+               sum(octet_length(encode(txt)) - length(txt)) AS excess FROM recs GROUP BY object_key),
+objs AS (
+  SELECT object_key, size_bytes,
+         split_part(decode(head), chr(10), 1) AS first_line
+  FROM landed_objects WHERE object_key LIKE 'census-data-raw/%'),
+files AS (
+  SELECT o.object_key,
+    o.size_bytes - (octet_length(encode(o.first_line)) - length(o.first_line)) - coalesce(p.excess, 0) AS n_chars,
+    coalesce(p.n_rows, 0) AS n_rows,
+    regexp_replace(regexp_replace(o.first_line, '^\x{FEFF}', ''), '^\s+|\s+$', '', 'g') AS line
+  FROM objs o LEFT JOIN per p ON o.object_key = p.object_key),
+r AS (
+  SELECT e.*, f.n_chars, f.n_rows, f.line,
+    CASE WHEN f.n_chars IS NULL THEN 'missing' WHEN f.n_chars < 100 THEN 'too_small'
+         WHEN f.line = '' THEN 'parse_error' WHEN f.n_rows = 0 THEN 'no_data_rows'
+         WHEN f.n_rows < e.min_rows THEN 'too_few_rows' ELSE 'ok' END AS reason
+  FROM expected e LEFT JOIN files f ON e.object_key = f.object_key)
+SELECT dataset, run_date, reason = 'ok' AS passed, reason, CAST(n_chars AS BIGINT) AS n_chars,
+  CAST(CASE WHEN reason IN ('no_data_rows', 'too_few_rows', 'ok') THEN n_rows END AS BIGINT) AS n_rows,
+  CAST(CASE WHEN reason IN ('no_data_rows', 'too_few_rows', 'ok')
+            THEN len(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1)) END AS INTEGER) AS n_columns,
+  min_rows
+FROM r
+"""
+
 REFERENCE_SQL = {
     "stage_loans": STAGE_LOANS,
     "loan_csv_scan": LOAN_CSV_SCAN,
@@ -588,4 +697,7 @@ REFERENCE_SQL = {
     "fred_dq_audit": FRED_DQ_AUDIT,
     "bls_dq_audit": BLS_DQ_AUDIT,
     "duplicate_loan_records": DUPLICATE_LOAN_RECORDS,
+    "loan_snapshot_changes": LOAN_SNAPSHOT_CHANGES,
+    "late_reported_loans": LATE_REPORTED_LOANS,
+    "census_dq_audit": CENSUS_DQ_AUDIT,
 }

@@ -128,3 +128,18 @@ def test_hand_built_borrowers_link_transitively(spark):
     got = {r.record_no: (r.entity, r.entity_size) for r in E.borrower_entity_resolution(df).collect()}
     assert got[1] == got[2] == got[3] == ("k#1", 3)
     assert got[4] == ("k#4", 1) and got[10] == ("k#10", 1)
+
+
+def test_rank_within_groups_splits_hot_group_exactly(spark):
+    from creditlens.operators.ranking import rank_within_groups
+    rnd = random.Random(11)
+    rows = [("hot", f"k{rnd.randint(0, 50):02d}", i) for i in range(3000)]
+    rows += [(f"g{j}", "k00", i) for j in range(40) for i in range(rnd.randint(1, 5))]
+    df = spark.createDataFrame(rows, "g string, key string, no bigint")
+    got = {(r.g, r.key, r.no): r.rank for r in rank_within_groups(df, ["g"], ["key", "no"], partitions=16).collect()}
+    by_group = {}
+    for g, key, no in rows:
+        by_group.setdefault(g, []).append((key, no))
+    for g, members in by_group.items():
+        for pos, (key, no) in enumerate(sorted(members), start=1):
+            assert got[(g, key, no)] == pos
