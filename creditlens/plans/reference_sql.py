@@ -667,6 +667,215 @@ SELECT dataset, run_date, reason = 'ok' AS passed, reason, CAST(n_chars AS BIGIN
 FROM r
 """
 
+# ---------------------------------------------------------------- more series and landing queries
+
+def _cte(name: str, sql: str) -> str:
+    """A complete query as one named CTE of a larger query."""
+    return f"{name} AS (\n{sql}\n)"
+
+
+_AUDIT_DATES = r"""
+audit_dates AS (
+  SELECT run_date FROM series_dates
+  UNION SELECT CAST(strptime(regexp_extract(object_key, '_([0-9]{8})\.csv$', 1), '%Y%m%d') AS DATE)
+        FROM landed_objects WHERE regexp_matches(object_key, '^census-data-raw/.+_[0-9]{8}\.csv$')
+  UNION SELECT run_date FROM loan_pulls WHERE "asof" = (SELECT "asof" FROM rel))
+"""
+
+SNAPSHOT_FOR_DATE = ("WITH " + _RELEASE + ",\n" + _SERIES_RUN_DATES + ",\n" + _AUDIT_DATES + ",\n"
+                     + _cte("inv", LANDING_INVENTORY) + r"""
+SELECT object_key, source, dataset, run_date, length FROM inv
+WHERE run_date IN (SELECT run_date FROM audit_dates)
+  AND (NOT (object_key LIKE 'sba-7a-raw/%' OR object_key LIKE 'sba-504-raw/%') OR "asof" = (SELECT "asof" FROM rel))
+""")
+
+MISSING_SNAPSHOTS = ("WITH " + _cte("inv", LANDING_INVENTORY) + ",\n" + _cte("exp", EXPECTED_KEYS) + r"""
+, listing AS (
+  SELECT DISTINCT CASE WHEN (object_key LIKE 'sba-7a-raw/%' OR object_key LIKE 'sba-504-raw/%')
+                        AND regexp_extract(object_key, '^(.*/run_date=[^/]+/)', 1) <> ''
+                       THEN regexp_extract(object_key, '^(.*/run_date=[^/]+/)', 1) ELSE object_key END AS expected_key
+  FROM inv)
+SELECT source, dataset, run_date, expected_key FROM exp
+WHERE expected_key NOT IN (SELECT expected_key FROM listing)
+""")
+
+PAYLOAD_CHECKS = "WITH " + _DOCS + r"""
+, d AS (
+  SELECT object_key, valid, is_object, body,
+         regexp_extract(object_key, '^(fred|bls)-data-raw/series_(.+)_([0-9]{8})\.json$', 2) AS key_id,
+         CASE WHEN object_key LIKE 'fred-data-raw/%' THEN '$.observations' ELSE '$.data' END AS path
+  FROM docs),
+c AS (SELECT lower(dataset) AS key_id, dataset FROM dataset_catalog WHERE source IN ('fred', 'bls'))
+SELECT d.object_key, d.valid AS valid_json,
+  coalesce(d.is_object AND json_type(d.body, d.path) = 'ARRAY' AND json_array_length(d.body, d.path) > 0, false)
+    AS has_observations,
+  coalesce(d.is_object AND json_extract_string(d.body, '$.series_id') = coalesce(c.dataset, upper(d.key_id)), false)
+    AS id_matches
+FROM d LEFT JOIN c ON d.key_id = c.key_id
+"""
+
+SERIES_FRESHNESS = (
+    "WITH " + _cte("fo", FRED_OBSERVATIONS) + ",\n" + _cte("bm", BLS_MONTHLY_OBSERVATIONS) + ",\n" + _DOCS + r"""
+, counts AS (
+  SELECT object_key,
+    CASE WHEN object_key LIKE 'fred-data-raw/%' THEN coalesce(json_array_length(body, '$.observations'), 0)
+         ELSE coalesce(json_array_length(body, '$.data'), 0) END AS n_obs
+  FROM docs WHERE is_object),
+latest AS (SELECT object_key, max(obs_date) AS latest_date FROM fo GROUP BY object_key
+           UNION ALL SELECT object_key, max(obs_date) FROM bm GROUP BY object_key),
+cat AS (SELECT lower(dataset) AS key_id, dataset, source, max_age_days FROM dataset_catalog
+        WHERE source IN ('fred', 'bls'))
+SELECT l.object_key, c.dataset,
+  CAST(strptime(regexp_extract(l.object_key, '_([0-9]{8})\.json$', 1), '%Y%m%d') AS DATE) AS run_date,
+  n.n_obs, l.latest_date,
+  CAST(datediff('day', l.latest_date, CAST(strptime(regexp_extract(l.object_key, '_([0-9]{8})\.json$', 1), '%Y%m%d')
+                                          AS DATE)) AS INTEGER) AS age_days,
+  datediff('day', l.latest_date, CAST(strptime(regexp_extract(l.object_key, '_([0-9]{8})\.json$', 1), '%Y%m%d')
+                                      AS DATE)) > c.max_age_days AS stale
+FROM latest l JOIN counts n ON l.object_key = n.object_key
+JOIN cat c ON c.key_id = regexp_extract(l.object_key, '^(fred|bls)-data-raw/series_(.+)_([0-9]{8})\.json$', 2)
+          AND c.source = regexp_extract(l.object_key, '^(fred|bls)-', 1)
+WHERE l.latest_date IS NOT NULL
+""")
+
+_STAGE_SERIES_ROWS = (
+    _cte("fo", FRED_OBSERVATIONS) + ",\n" + _cte("bm", BLS_MONTHLY_OBSERVATIONS) + r"""
+, obs AS (SELECT object_key, obs_no AS entry_no, obs_date, value FROM fo
+          UNION ALL SELECT object_key, entry_no, obs_date, value FROM bm),
+cat AS (SELECT lower(dataset) AS key_id, dataset, source FROM dataset_catalog WHERE source IN ('fred', 'bls')),
+stage AS (
+  SELECT c.source, c.dataset AS series_id, o.obs_date,
+    CASE WHEN regexp_full_match(trim(o.value), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN TRY_CAST(trim(o.value) AS DOUBLE) END AS value,
+    CAST(strptime(regexp_extract(o.object_key, '_([0-9]{8})\.json$', 1), '%Y%m%d') AS DATE) AS run_date,
+    o.object_key, o.entry_no
+  FROM obs o JOIN cat c
+    ON c.key_id = regexp_extract(o.object_key, '^(fred|bls)-data-raw/series_(.+)_([0-9]{8})\.json$', 2)
+   AND c.source = regexp_extract(o.object_key, '^(fred|bls)-', 1)
+  WHERE o.obs_date IS NOT NULL)
+""")
+
+STAGE_SERIES = "WITH " + _STAGE_SERIES_ROWS + "SELECT source, series_id, obs_date, value, run_date FROM stage\n"
+
+SERIES_REVISIONS = "WITH " + _STAGE_SERIES_ROWS + r"""
+, last_entry AS (SELECT series_id, run_date, obs_date, arg_max(value, entry_no) AS value
+                 FROM stage GROUP BY series_id, run_date, obs_date),
+pulls AS (SELECT DISTINCT series_id, run_date FROM last_entry),
+prev AS (SELECT series_id, run_date, lag(run_date) OVER (PARTITION BY series_id ORDER BY run_date) AS prev_run_date
+         FROM pulls)
+SELECT c.series_id, c.obs_date, c.run_date, p.prev_run_date, o.value AS old_value, c.value AS new_value
+FROM last_entry c JOIN prev p ON c.series_id = p.series_id AND c.run_date = p.run_date
+JOIN last_entry o ON o.series_id = c.series_id AND o.run_date = p.prev_run_date AND o.obs_date = c.obs_date
+WHERE c.value IS DISTINCT FROM o.value
+"""
+
+_STATE_FORMATION = (
+    _cte("sfw", STAGE_FORMATION_WEEKLY) + r"""
+, latest_state AS (
+  SELECT geo AS state, week_id, applications, min(week_start) AS week_start
+  FROM sfw WHERE geo_level = 'state' AND week_start IS NOT NULL AND run_date = (SELECT max(run_date) FROM sfw)
+  GROUP BY geo, week_id, applications)
+""")
+
+FORMATION_VS_LENDING = (_STAGED_RELEASE + ", " + _STATE_FORMATION + r"""
+, apps AS (SELECT state, year(week_start) AS year, sum(applications) AS applications FROM latest_state GROUP BY ALL),
+loans AS (SELECT borrstate AS state, year(approvaldate) AS year, count(*) AS n_loans, sum(grossapproval) AS amount
+          FROM staged WHERE borrstate IS NOT NULL AND approvaldate IS NOT NULL GROUP BY ALL),
+j AS (SELECT coalesce(a.state, l.state) AS state, CAST(coalesce(a.year, l.year) AS INTEGER) AS year,
+             CAST(coalesce(a.applications, 0) AS BIGINT) AS applications,
+             CAST(coalesce(l.n_loans, 0) AS BIGINT) AS n_loans,
+             CAST(coalesce(l.amount, 0) AS DECIMAL(38,2)) AS amount
+      FROM apps a FULL JOIN loans l ON a.state = l.state AND a.year = l.year),
+s AS (SELECT *, CASE WHEN sum(n_loans) OVER (PARTITION BY year) <> 0
+                     THEN n_loans / sum(n_loans) OVER (PARTITION BY year) END AS ls,
+                CASE WHEN sum(applications) OVER (PARTITION BY year) <> 0
+                     THEN applications / sum(applications) OVER (PARTITION BY year) END AS aps
+      FROM j)
+SELECT state, year, applications, n_loans, amount,
+  CASE WHEN applications <> 0 THEN n_loans * 1000.0 / applications END AS loans_per_1000_apps,
+  CASE WHEN aps <> 0 THEN ls / aps END AS share_ratio
+FROM s
+""")
+
+FORMATION_GROWTH_YOY = "WITH " + _STATE_FORMATION + r"""
+, w AS (SELECT state, week_start, sum(applications) AS applications FROM latest_state GROUP BY ALL)
+SELECT a.state, a.week_start, CAST(a.applications AS BIGINT) AS applications,
+  avg(a.applications) OVER (PARTITION BY a.state ORDER BY a.week_start ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+    AS ma4,
+  CASE WHEN p.applications <> 0 THEN a.applications / p.applications - 1 END AS yoy
+FROM w a LEFT JOIN w p ON a.state = p.state AND p.week_start = a.week_start - INTERVAL 364 DAY
+"""
+
+_BLS_RESPONSES = r"""
+bls AS (
+  SELECT request_id, requested_at, CAST(timezone('UTC', requested_at) AS DATE) AS run_date, body,
+    coalesce(json_valid(body), false) AND NOT regexp_matches(body, '[:\[,]\s*-?(NaN|Infinity)\s*[,\]\}]')
+      AND regexp_matches(body, '^\s*\{') AS strict,
+    http_status
+  FROM api_responses WHERE source = 'bls'),
+acc AS (
+  SELECT *, strict AND http_status = 200
+            AND coalesce(json_extract_string(CASE WHEN strict THEN body END, '$.status') = 'REQUEST_SUCCEEDED', false)
+            AS accepted
+  FROM bls),
+series AS (
+  SELECT request_id, requested_at, run_date, generate_subscripts(s, 1) AS pos, unnest(s) AS e
+  FROM (SELECT request_id, requested_at, run_date, json_extract(body, '$.Results.series[*]') AS s
+        FROM acc WHERE accepted AND json_type(body, '$.Results.series') = 'ARRAY')),
+last_copy AS (
+  SELECT request_id, any_value(requested_at) AS requested_at, any_value(run_date) AS run_date,
+         json_extract_string(e, '$.seriesID') AS series_id,
+         arg_max(CASE WHEN json_type(e, '$.data') = 'ARRAY' THEN json_array_length(e, '$.data') ELSE 0 END, pos)
+           AS n_entries
+  FROM series WHERE json_extract_string(e, '$.seriesID') IS NOT NULL
+  GROUP BY request_id, json_extract_string(e, '$.seriesID'))
+"""
+
+BLS_SPLIT_SERIES = "WITH " + _BLS_RESPONSES + r"""
+SELECT request_id, series_id, requested_at AS extracted_at, CAST(n_entries AS BIGINT) AS n_entries FROM last_copy
+"""
+
+BLS_RESPONSE_GATE = "WITH " + _BLS_RESPONSES + r"""
+, msgs AS (
+  SELECT request_id, accepted,
+         CASE WHEN strict AND json_type(body, '$.message') = 'ARRAY'
+              THEN CAST(json_extract(body, '$.message') AS VARCHAR[]) END AS m
+  FROM acc)
+SELECT request_id, accepted, CAST(generate_subscripts(m, 1) AS INTEGER) AS message_no, unnest(m) AS message
+FROM msgs WHERE len(m) > 0
+UNION ALL
+SELECT request_id, accepted, 0, NULL FROM msgs WHERE m IS NULL OR len(m) = 0
+"""
+
+SERIES_COVERAGE = "WITH " + _BLS_RESPONSES + r"""
+, days AS (SELECT DISTINCT run_date FROM bls),
+exp AS (SELECT d.run_date, c.dataset AS series_id FROM days d, dataset_catalog c WHERE c.source = 'bls'),
+ret AS (SELECT DISTINCT run_date, series_id FROM last_copy)
+SELECT coalesce(e.run_date, r.run_date) AS run_date, coalesce(e.series_id, r.series_id) AS series_id,
+  CASE WHEN e.series_id IS NOT NULL AND r.series_id IS NOT NULL THEN 'landed'
+       WHEN e.series_id IS NOT NULL THEN 'missing' ELSE 'dropped' END AS status
+FROM exp e FULL JOIN ret r ON e.run_date = r.run_date AND e.series_id = r.series_id
+"""
+
+FRED_PAYLOADS = r"""
+WITH f AS (
+  SELECT request_id, requested_ids[1] AS series_id, requested_at, body
+  FROM api_responses
+  WHERE source = 'fred' AND http_status = 200 AND coalesce(json_valid(body), false)
+    AND NOT regexp_matches(body, '[:\[,]\s*-?(NaN|Infinity)\s*[,\]\}]') AND regexp_matches(body, '^\s*\{')),
+d AS (
+  SELECT *, CASE WHEN json_type(body, '$.observations') = 'ARRAY'
+                 THEN list_transform(json_extract(body, '$.observations[*]'),
+                                     lambda o: CAST(try_strptime(json_extract_string(o, '$.date'), '%Y-%m-%d') AS DATE))
+            END AS dates
+  FROM f)
+SELECT request_id, series_id, requested_at,
+  CAST(CASE WHEN json_type(body, '$.observations') = 'ARRAY' THEN json_array_length(body, '$.observations') ELSE 0 END
+       AS BIGINT) AS n_observations,
+  list_min(dates) AS first_date, list_max(dates) AS last_date
+FROM d
+"""
+
 REFERENCE_SQL = {
     "stage_loans": STAGE_LOANS,
     "loan_csv_scan": LOAN_CSV_SCAN,
@@ -700,4 +909,16 @@ REFERENCE_SQL = {
     "loan_snapshot_changes": LOAN_SNAPSHOT_CHANGES,
     "late_reported_loans": LATE_REPORTED_LOANS,
     "census_dq_audit": CENSUS_DQ_AUDIT,
+    "snapshot_for_date": SNAPSHOT_FOR_DATE,
+    "missing_snapshots": MISSING_SNAPSHOTS,
+    "payload_checks": PAYLOAD_CHECKS,
+    "series_freshness": SERIES_FRESHNESS,
+    "stage_series": STAGE_SERIES,
+    "series_revisions": SERIES_REVISIONS,
+    "formation_vs_lending": FORMATION_VS_LENDING,
+    "formation_growth_yoy": FORMATION_GROWTH_YOY,
+    "bls_split_series": BLS_SPLIT_SERIES,
+    "bls_response_gate": BLS_RESPONSE_GATE,
+    "series_coverage": SERIES_COVERAGE,
+    "fred_payloads": FRED_PAYLOADS,
 }
