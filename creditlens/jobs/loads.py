@@ -113,8 +113,10 @@ def _staged_snapshots(t: Landing, chosen: list) -> DataFrame:
 
 
 def _load_current(spark: SparkSession, t: Landing, verdicts: DataFrame, path: str) -> LoanTable:
-    newest = _newest_passing(verdicts)
-    chosen = newest.collect()
+    # one small row per dataset: evaluate the audit once and reuse the result
+    chosen = _newest_passing(verdicts).collect()
+    newest = spark.createDataFrame([(r.dataset, r.asof, r.run_date) for r in chosen],
+                                   "dataset string, asof date, run_date date")
     table = LoanTable(spark, path)
     table.load(_staged_snapshots(t, chosen), newest)
     return table

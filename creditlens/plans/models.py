@@ -12,7 +12,7 @@ import datetime as dt
 import json
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer,
                                 VectorAssembler)
@@ -95,7 +95,8 @@ def charge_off_risk_model(staged: DataFrame, model_path: str, cutoff=dt.date(201
 def sector_imputation_model(staged: DataFrame, model_path: str, seed: int = 42) -> DataFrame:
     """Predict the two-digit sector of loans without a valid industry code.
 
-    Features: hashed borrower-name tokens, lender, state and log amount. 10% of
+    Features: hashed borrower-name tokens, lender, state and log amount, fed to
+    a multinomial naive Bayes classifier (one distributed pass to fit). 10% of
     training rows are held out for the reported accuracy.
     """
     spark = staged.sparkSession
@@ -113,8 +114,8 @@ def sector_imputation_model(staged: DataFrame, model_path: str, seed: int = 42)
     tf = HashingTF(inputCol="tokens", outputCol="name_vec", numFeatures=1 << 14)
     cat_stages, cat_vecs = _categorical_stages(["lender_f", "state_f"])
     assembler = VectorAssembler(inputCols=["name_vec"] + cat_vecs + ["log_amount"], outputCol="features")
-    lr = LogisticRegression(family="multinomial", maxIter=50, regParam=0.001)
-    model = Pipeline(stages=[label, tok, tf] + cat_stages + [assembler, lr]).fit(train)
+    nb = NaiveBayes(modelType="multinomial", smoothing=1.0)
+    model = Pipeline(stages=[label, tok, tf] + cat_stages + [assembler, nb]).fit(train)
     acc = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(model.transform(held)) \
         if held.limit(1).count() > 0 else None
     model.write().overwrite().save(f"{model_path}/pipeline")
