@@ -876,6 +876,206 @@ SELECT request_id, series_id, requested_at,
 FROM d
 """
 
+# ---------------------------------------------------------------- file headers and the loan-file audit
+
+_CELL_RE = r"""'(?:^|,)("(?:[^"]|"")*"|[^,]*)'"""
+
+_HEADERS = r"""
+heads AS (
+  SELECT object_key, size_bytes, regexp_matches(hex(head), '^(..)*0A') AS has_lf,
+         regexp_replace(regexp_replace(split_part(decode(head), chr(10), 1), '^\x{FEFF}', ''),
+                        '^\s+|\s+$', '', 'g') AS line
+  FROM landed_objects WHERE object_key LIKE '%.csv'),
+headers AS (
+  SELECT object_key, size_bytes, has_lf, line, NOT has_lf OR line <> '' AS readable,
+    CASE WHEN NOT has_lf THEN []::VARCHAR[]
+         WHEN line <> '' THEN list_transform(regexp_extract_all(line, """ + _CELL_RE + r""", 1),
+              lambda c: CASE WHEN c LIKE '"%"' AND length(c) >= 2 THEN replace(substr(c, 2, length(c) - 2), '""', '"')
+                             ELSE c END) END AS header
+  FROM heads)
+"""
+
+_REQUIRED = "['asofdate', 'program', 'borrname', 'borrstate', 'borrzip', 'grossapproval', 'approvaldate', " \
+            "'firstdisbursementdate', 'naicscode', 'naicsdescription', 'projectstate', 'projectcounty', " \
+            "'businesstype', 'loanstatus', 'jobssupported']"
+
+CSV_HEADERS = "WITH " + _HEADERS + r"""
+SELECT object_key, readable, header, CAST(CASE WHEN header IS NOT NULL THEN len(header) END AS INTEGER) AS n_columns
+FROM headers
+"""
+
+MISSING_COLUMNS = "WITH " + _HEADERS + r"""
+SELECT object_key, list_filter(""" + _REQUIRED + r""", lambda r: NOT list_contains(header, r)) AS missing,
+       len(list_filter(""" + _REQUIRED + r""", lambda r: NOT list_contains(header, r))) = 0 AS schema_ok
+FROM headers
+WHERE (object_key LIKE 'sba-7a-raw/%' OR object_key LIKE 'sba-504-raw/%') AND readable
+"""
+
+LOAN_FILE_AUDIT = "WITH " + _RELEASE + ", " + _HEADERS + r"""
+, cat AS (SELECT dataset, min_rows, min_mib, max_mib FROM dataset_catalog
+          WHERE source = 'sba' AND prefix IN ('sba-7a-raw', 'sba-504-raw')),
+pulls AS (SELECT "asof", run_date FROM loan_pulls WHERE "asof" = (SELECT "asof" FROM rel)),
+expected AS (SELECT c.*, p."asof", p.run_date FROM cat c, pulls p),
+lf AS (
+  SELECT object_key,
+    sum(CASE WHEN contains(eol, chr(10)) THEN 1 ELSE 0 END
+        + length(""" + "concat_ws(chr(1), " + ", ".join(LOAN_CELLS) + ")" + r""")
+        - length(replace(""" + "concat_ws(chr(1), " + ", ".join(LOAN_CELLS) + ")" + r""", chr(10), ''))) AS n_lf
+  FROM loan_records GROUP BY object_key),
+parts AS (
+  SELECT h.object_key, h.size_bytes, h.size_bytes = 0 AS empty, h.has_lf AND h.line = '' AS blank_first,
+    regexp_extract(h.object_key, 'dataset=([^/]+)', 1) AS dataset,
+    CAST(regexp_extract(h.object_key, 'asof=([0-9-]{10})', 1) AS DATE) AS "asof",
+    CAST(regexp_extract(h.object_key, 'run_date=([0-9-]{10})', 1) AS DATE) AS run_date,
+    CASE WHEN h.size_bytes = 0 OR NOT h.has_lf THEN 0 ELSE coalesce(lf.n_lf, 0) END AS n_lf,
+    len(h.header) AS n_cols,
+    list_filter(""" + _REQUIRED + r""", lambda r: NOT coalesce(list_contains(h.header, r), false)) AS missing
+  FROM headers h LEFT JOIN lf ON h.object_key = lf.object_key
+  WHERE h.object_key LIKE 'sba-7a-raw/%' OR h.object_key LIKE 'sba-504-raw/%'),
+part_totals AS (
+  SELECT dataset, "asof", run_date, count(*) AS n_parts, sum(size_bytes) AS size_bytes,
+    bool_or(NOT empty AND blank_first) AS any_blank, sum(n_lf) AS n_rows,
+    min(n_cols) FILTER (WHERE NOT empty) AS n_cols_nonempty, bool_and(empty) AS all_empty,
+    flatten(list(missing) FILTER (WHERE NOT empty)) AS missing_any
+  FROM parts GROUP BY ALL),
+j AS (
+  SELECT e.dataset, e.run_date, e.min_rows, e.min_mib, e.max_mib,
+    coalesce(s.n_parts, 0) > 0 AS present,
+    CASE WHEN coalesce(s.n_parts, 0) > 0 THEN s.size_bytes / 1048576.0 END AS size_mib,
+    coalesce(s.n_parts, 0) > 0 AND NOT s.any_blank AS readable,
+    s.n_rows, s.all_empty, s.n_cols_nonempty,
+    CASE WHEN s.all_empty THEN """ + _REQUIRED + r"""
+         ELSE list_filter(""" + _REQUIRED + r""", lambda r: list_contains(s.missing_any, r)) END AS miss
+  FROM expected e LEFT JOIN part_totals s ON e.dataset = s.dataset AND e."asof" = s."asof" AND e.run_date = s.run_date),
+checks AS (
+  SELECT j.*, unnest([
+    {'o': 1, 'n': 'file_exists', 'p': present},
+    {'o': 2, 'n': 'file_size', 'p': coalesce(size_mib BETWEEN min_mib AND max_mib, false)},
+    {'o': 3, 'n': 'readable', 'p': readable},
+    {'o': 4, 'n': 'row_count', 'p': coalesce(readable AND n_rows >= min_rows, false)},
+    {'o': 5, 'n': 'schema', 'p': coalesce(readable AND len(miss) = 0, false)}]) AS c
+  FROM j)
+SELECT dataset, run_date, CAST(c.o AS INTEGER) AS check_order, c.n AS check_name, c.p AS passed, size_mib,
+  CAST(CASE WHEN readable THEN n_rows END AS BIGINT) AS n_rows,
+  CAST(CASE WHEN readable THEN CASE WHEN all_empty THEN 0 ELSE n_cols_nonempty END END AS INTEGER) AS n_columns,
+  CASE WHEN readable THEN miss END AS missing_columns
+FROM checks
+WHERE c.o <= CASE WHEN NOT present THEN 1 WHEN NOT readable THEN 3 ELSE 5 END
+"""
+
+CHECK_ROLLUP = "WITH " + _cte("audit", LOAN_FILE_AUDIT) + r"""
+SELECT dataset, run_date, CAST(count(*) FILTER (WHERE passed) AS INTEGER) AS n_passed,
+       CAST(count(*) AS INTEGER) AS n_run,
+       CASE WHEN count(*) FILTER (WHERE passed) = count(*) THEN 'PASS' ELSE 'FAIL' END AS status
+FROM audit GROUP BY dataset, run_date
+"""
+
+SIZE_CHECKS = ("WITH " + _cte("inv", LANDING_INVENTORY) + r"""
+, loans AS (
+  SELECT i.dataset, i.run_date, sum(i.length) / 1048576.0 AS size_mib, NULL::BIGINT AS n_chars,
+         coalesce(sum(i.length) / 1048576.0 BETWEEN any_value(c.min_mib) AND any_value(c.max_mib), false) AS size_ok
+  FROM inv i JOIN dataset_catalog c ON i.dataset = c.dataset
+  WHERE i.object_key LIKE 'sba-7a-raw/%' OR i.object_key LIKE 'sba-504-raw/%'
+  GROUP BY i.dataset, i."asof", i.run_date),
+recs AS (
+  SELECT object_key, concat_ws('', week_id, geo, applications) AS txt FROM formation_records
+  UNION ALL SELECT object_key, concat_ws('', week_id, week_start, week_end) FROM formation_weeks),
+per AS (SELECT object_key, sum(octet_length(encode(txt)) - length(txt)) AS excess FROM recs GROUP BY object_key),
+objs AS (SELECT object_key, size_bytes, split_part(decode(head), chr(10), 1) AS first_line
+         FROM landed_objects WHERE object_key LIKE 'census-data-raw/%'),
+form AS (
+  SELECT nullif(regexp_extract(o.object_key, '^census-data-raw/(.+)_([0-9]{8})\.csv$', 1), '') AS dataset,
+    CAST(strptime(regexp_extract(o.object_key, '_([0-9]{8})\.csv$', 1), '%Y%m%d') AS DATE) AS run_date,
+    o.size_bytes / 1048576.0 AS size_mib,
+    CAST(o.size_bytes - (octet_length(encode(o.first_line)) - length(o.first_line)) - coalesce(p.excess, 0)
+         AS BIGINT) AS n_chars
+  FROM objs o LEFT JOIN per p ON o.object_key = p.object_key)
+SELECT dataset, run_date, size_mib, n_chars, size_ok FROM loans
+UNION ALL
+SELECT f.dataset, f.run_date, f.size_mib, f.n_chars, f.n_chars >= 100 FROM form f
+WHERE f.dataset IN (SELECT dataset FROM dataset_catalog)
+""")
+
+UNDERSERVED_MARKETS = "WITH " + _cte("fvl", FORMATION_VS_LENDING) + r"""
+, g AS (
+  SELECT a.state, a.year,
+    CASE WHEN p.applications <> 0 THEN a.applications / p.applications - 1 END AS app_growth,
+    CASE WHEN p.n_loans <> 0 THEN a.n_loans / p.n_loans - 1 END AS loan_growth
+  FROM fvl a LEFT JOIN fvl p ON a.state = p.state AND p.year = a.year - 1)
+SELECT state, year, app_growth, loan_growth, app_growth - loan_growth AS gap,
+  coalesce(app_growth - loan_growth > 0, false) AS underserved,
+  CAST(CASE WHEN app_growth - loan_growth IS NOT NULL THEN
+    rank() OVER (PARTITION BY year, app_growth - loan_growth IS NULL ORDER BY app_growth - loan_growth DESC) END
+    AS INTEGER) AS rank_in_year
+FROM g
+"""
+
+BLS_YEAR_WINDOW = "WITH " + _DOCS + r"""
+, arrs AS (
+  SELECT object_key, json_extract(body, '$.data[*]') AS entries,
+         year(CAST(strptime(regexp_extract(object_key, '_([0-9]{8})\.json$', 1), '%Y%m%d') AS DATE)) AS run_year
+  FROM docs WHERE is_object AND object_key LIKE 'bls-data-raw/%' AND json_type(body, '$.data') = 'ARRAY'),
+flat AS (SELECT object_key, run_year, generate_subscripts(entries, 1) AS entry_no, unnest(entries) AS e FROM arrs)
+SELECT object_key, CAST(entry_no AS INTEGER) AS entry_no,
+       CAST(json_extract_string(e, '$.year') AS INTEGER) AS year,
+       json_extract_string(e, '$.period') AS period, json_extract_string(e, '$.value') AS value
+FROM flat
+WHERE regexp_full_match(json_extract_string(e, '$.year'), '[0-9]{1,9}')
+  AND CAST(json_extract_string(e, '$.year') AS INTEGER) BETWEEN run_year - 19 AND run_year
+"""
+
+SERIES_VALUE_QUALITY = ("WITH " + _cte("fo", FRED_OBSERVATIONS) + ",\n" + _cte("bw", BLS_YEAR_WINDOW) + r"""
+, entries AS (
+  SELECT object_key, value, coalesce(CAST(obs_date AS VARCHAR), chr(0) || 'null') AS date_key FROM fo
+  UNION ALL SELECT object_key, value, CAST(year AS VARCHAR) || '|' || coalesce(period, chr(0) || 'null') FROM bw),
+per AS (
+  SELECT object_key, date_key, count(*) AS k,
+         count(*) FILTER (WHERE value IN ('.', '-')) AS m,
+         count(*) FILTER (WHERE value IS NULL OR (value NOT IN ('.', '-')
+           AND NOT regexp_full_match(trim(value), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))) AS nn
+  FROM entries GROUP BY object_key, date_key)
+SELECT object_key, sum(k) AS n_entries, sum(m) AS n_missing_marker, sum(nn) AS n_non_numeric,
+       sum(k - 1) AS n_repeated_dates
+FROM per GROUP BY object_key
+""")
+
+CATALOG_LANDING_DRIFT = ("WITH " + _RELEASE + ",\n" + _SERIES_RUN_DATES + ",\n" + _AUDIT_DATES + ",\n"
+                         + _cte("inv", LANDING_INVENTORY) + r"""
+, landed AS (
+  SELECT source, CASE WHEN source IN ('fred', 'bls') THEN lower(dataset) ELSE dataset END AS m,
+         min(dataset) AS landed_dataset, count(*) AS n_objects
+  FROM inv WHERE run_date BETWEEN (SELECT min(run_date) FROM audit_dates) AND (SELECT max(run_date) FROM audit_dates)
+  GROUP BY ALL),
+cat AS (SELECT source, dataset, CASE WHEN source IN ('fred', 'bls') THEN lower(dataset) ELSE dataset END AS m
+        FROM dataset_catalog)
+SELECT coalesce(c.source, l.source) AS source, coalesce(c.dataset, l.landed_dataset) AS dataset,
+  CASE WHEN c.dataset IS NULL THEN 'uncatalogued' ELSE 'never_landed' END AS kind,
+  CAST(coalesce(l.n_objects, 0) AS BIGINT) AS n_objects
+FROM landed l FULL JOIN cat c ON l.source = c.source AND l.m = c.m
+WHERE c.dataset IS NULL OR l.landed_dataset IS NULL
+""")
+
+INCREMENTAL_SERIES_LOAD = ("WITH " + _STAGE_SERIES_ROWS + ",\n" + _cte("fa", FRED_DQ_AUDIT) + ",\n"
+                           + _cte("ba", BLS_DQ_AUDIT) + r"""
+, passed AS (SELECT dataset AS series_id, run_date FROM fa WHERE passed
+             UNION ALL SELECT dataset, run_date FROM ba WHERE passed),
+last_entry AS (SELECT series_id, run_date, obs_date, arg_max(value, entry_no) AS value
+               FROM stage GROUP BY series_id, run_date, obs_date),
+ok AS (SELECT l.* FROM last_entry l JOIN passed p ON l.series_id = p.series_id AND l.run_date = p.run_date)
+SELECT series_id, obs_date, arg_max(value, run_date) AS value, max(run_date) AS run_date
+FROM ok GROUP BY series_id, obs_date
+""")
+
+SERIES_LATEST_VALUES = "WITH " + _cte("cur", INCREMENTAL_SERIES_LOAD) + r"""
+, v AS (SELECT * FROM cur WHERE value IS NOT NULL),
+latest AS (SELECT series_id, max(obs_date) AS obs_date FROM v GROUP BY series_id),
+l AS (SELECT v.* FROM v JOIN latest USING (series_id, obs_date)),
+p AS (SELECT v.series_id, arg_max(v.value, v.obs_date) AS prev_value FROM v JOIN latest t
+        ON v.series_id = t.series_id AND v.obs_date < t.obs_date GROUP BY v.series_id)
+SELECT l.series_id, l.obs_date, l.value, p.prev_value, l.value - p.prev_value AS change, l.run_date
+FROM l LEFT JOIN p ON l.series_id = p.series_id
+"""
+
 REFERENCE_SQL = {
     "stage_loans": STAGE_LOANS,
     "loan_csv_scan": LOAN_CSV_SCAN,
@@ -921,4 +1121,15 @@ REFERENCE_SQL = {
     "bls_response_gate": BLS_RESPONSE_GATE,
     "series_coverage": SERIES_COVERAGE,
     "fred_payloads": FRED_PAYLOADS,
+    "csv_headers": CSV_HEADERS,
+    "missing_columns": MISSING_COLUMNS,
+    "loan_file_audit": LOAN_FILE_AUDIT,
+    "check_rollup": CHECK_ROLLUP,
+    "size_checks": SIZE_CHECKS,
+    "underserved_markets": UNDERSERVED_MARKETS,
+    "bls_year_window": BLS_YEAR_WINDOW,
+    "series_value_quality": SERIES_VALUE_QUALITY,
+    "catalog_landing_drift": CATALOG_LANDING_DRIFT,
+    "incremental_series_load": INCREMENTAL_SERIES_LOAD,
+    "series_latest_values": SERIES_LATEST_VALUES,
 }
