@@ -132,10 +132,6 @@ def _matched_documents(series_docs: DataFrame, expected: DataFrame, source: str)
     return S.series_documents(docs.join(keys.select("object_key"), "object_key", "left_semi"), source)
 
 
-_AUDIT_COLUMNS = ["dataset", "run_date", "passed", "reason", "n_obs", "latest_date",
-                  "age_days", "max_age_days"]
-
-
 def fred_dq_audit(series_docs: DataFrame, catalog: DataFrame, run_dates: Iterable) -> DataFrame:
     """Per FRED catalog series and run date: the first failing check of the landed snapshot.
 

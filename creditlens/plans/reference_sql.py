@@ -1076,6 +1076,78 @@ SELECT l.series_id, l.obs_date, l.value, p.prev_value, l.value - p.prev_value AS
 FROM l LEFT JOIN p ON l.series_id = p.series_id
 """
 
+# ---------------------------------------------------------------- run reports over all four sources
+
+def _over_dates(dates: str) -> dict:
+    """The four audits with their run dates taken from the outer CTE ``dates`` (column run_date)."""
+    fred = FRED_DQ_AUDIT.replace("FROM dataset_catalog c, series_dates d", f"FROM dataset_catalog c, {dates} d")
+    bls = BLS_DQ_AUDIT.replace("FROM dataset_catalog c, series_dates d", f"FROM dataset_catalog c, {dates} d")
+    census = CENSUS_DQ_AUDIT.replace("FROM dataset_catalog c, run_dates d", f"FROM dataset_catalog c, {dates} d")
+    loans = LOAN_FILE_AUDIT.replace(
+        'pulls AS (SELECT "asof", run_date FROM loan_pulls WHERE "asof" = (SELECT "asof" FROM rel))',
+        f'pulls AS (SELECT (SELECT "asof" FROM rel) AS "asof", run_date FROM {dates})')
+    assert fred != FRED_DQ_AUDIT and bls != BLS_DQ_AUDIT and census != CENSUS_DQ_AUDIT and loans != LOAN_FILE_AUDIT
+    return {"fa": fred, "ba": bls, "ca": census, "la": loans}
+
+
+def _verdicts(dates: str) -> str:
+    audits = _over_dates(dates)
+    return ",\n".join(_cte(k, v) for k, v in audits.items()) + r"""
+, loan_verdicts AS (
+  SELECT dataset, run_date, bool_and(passed) AS passed,
+         coalesce(arg_min(check_name, check_order) FILTER (WHERE NOT passed), 'ok') AS reason
+  FROM la GROUP BY dataset, run_date),
+verdicts AS (
+  SELECT 'fred' AS source, dataset, run_date, passed, reason FROM fa
+  UNION ALL SELECT 'bls', dataset, run_date, passed, reason FROM ba
+  UNION ALL SELECT 'census', dataset, run_date, passed, reason FROM ca
+  UNION ALL SELECT 'sba', dataset, run_date, passed, reason FROM loan_verdicts)
+"""
+
+
+DQ_RUN_SUMMARY = ("WITH " + _RELEASE + ",\n" + _SERIES_RUN_DATES + ",\n" + _AUDIT_DATES + ",\n"
+                  + _verdicts("audit_dates") + r"""
+SELECT source, run_date, count(*) FILTER (WHERE passed) AS n_passed, count(*) AS n_total,
+       bool_and(passed) AS all_passed, CASE WHEN bool_and(passed) THEN 0 ELSE 1 END AS exit_code
+FROM verdicts GROUP BY source, run_date
+""")
+
+_ALL_DAYS = r"""
+all_days AS (
+  SELECT CAST(unnest(generate_series(CAST((SELECT min(run_date) FROM audit_dates) AS TIMESTAMP),
+                                     CAST((SELECT max(run_date) FROM audit_dates) AS TIMESTAMP),
+                                     INTERVAL 1 DAY)) AS DATE) AS run_date)
+"""
+
+DQ_ALL_SOURCES = ("WITH " + _RELEASE + ",\n" + _SERIES_RUN_DATES + ",\n" + _AUDIT_DATES + ",\n" + _ALL_DAYS + ",\n"
+                  + _verdicts("all_days") + r"""
+SELECT v.source, v.dataset, c.position, v.run_date, v.passed, v.reason
+FROM verdicts v JOIN dataset_catalog c ON v.dataset = c.dataset
+""")
+
+DQ_FAILURE_STREAKS = ("WITH " + _RELEASE + ",\n" + _SERIES_RUN_DATES + ",\n" + _AUDIT_DATES + ",\n" + _ALL_DAYS
+                      + ",\n" + _verdicts("all_days") + r"""
+, fails AS (
+  SELECT dataset, run_date, reason,
+         datediff('day', DATE '1970-01-01', run_date)
+           - row_number() OVER (PARTITION BY dataset ORDER BY run_date) AS island
+  FROM verdicts WHERE NOT passed),
+streaks AS (SELECT dataset, max(n) AS longest FROM (SELECT dataset, island, count(*) AS n FROM fails GROUP BY ALL)
+            GROUP BY dataset),
+top AS (SELECT dataset, reason AS top_reason FROM (
+          SELECT dataset, reason, row_number() OVER (PARTITION BY dataset ORDER BY k DESC, reason) AS rn
+          FROM (SELECT dataset, reason, count(*) AS k FROM fails GROUP BY ALL)) WHERE rn = 1),
+days AS (
+  SELECT dataset, CAST(count(DISTINCT run_date) AS INTEGER) AS n_days,
+         CAST(count(*) FILTER (WHERE passed) AS INTEGER) AS n_passed,
+         CAST(count(*) FILTER (WHERE NOT passed) AS INTEGER) AS n_failed,
+         max(run_date) FILTER (WHERE NOT passed) AS last_failed_date
+  FROM verdicts GROUP BY dataset)
+SELECT d.dataset, d.n_days, d.n_passed, d.n_failed, CAST(coalesce(s.longest, 0) AS INTEGER) AS longest_fail_streak,
+       d.last_failed_date, t.top_reason
+FROM days d LEFT JOIN streaks s ON d.dataset = s.dataset LEFT JOIN top t ON d.dataset = t.dataset
+""")
+
 REFERENCE_SQL = {
     "stage_loans": STAGE_LOANS,
     "loan_csv_scan": LOAN_CSV_SCAN,
@@ -1132,4 +1204,7 @@ REFERENCE_SQL = {
     "catalog_landing_drift": CATALOG_LANDING_DRIFT,
     "incremental_series_load": INCREMENTAL_SERIES_LOAD,
     "series_latest_values": SERIES_LATEST_VALUES,
+    "dq_run_summary": DQ_RUN_SUMMARY,
+    "dq_all_sources": DQ_ALL_SOURCES,
+    "dq_failure_streaks": DQ_FAILURE_STREAKS,
 }

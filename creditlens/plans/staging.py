@@ -15,11 +15,9 @@ from creditlens.functions import keys as K
 from creditlens.functions import text as T
 from creditlens.plans import series as S
 from creditlens.session import sized_broadcast
-from creditlens.sources.tables import LOAN_CELLS
 
 SEVEN_A_DATE = "MM/dd/yyyy"
 FIVE_O_FOUR_DATE = "yyyy-MM-dd"
-TYPED_LOAN_COLUMNS = ["grossapproval", "approvaldate", "firstdisbursementdate", "jobssupported"]
 ACCEPTED_STATUS = ["PIF", "CHGOFF", "EXEMPT", "COMMIT", "CANCLD"]
 # Column rules of the staged loan table, in reporting order.
 LOAN_RULES = [
