@@ -1148,6 +1148,181 @@ SELECT d.dataset, d.n_days, d.n_passed, d.n_failed, CAST(coalesce(s.longest, 0)
 FROM days d LEFT JOIN streaks s ON d.dataset = s.dataset LEFT JOIN top t ON d.dataset = t.dataset
 """)
 
+# ---------------------------------------------------------------- series marts, quarantine, landing manifests
+
+MACRO_MONTHLY_PANEL = ("WITH " + _RELEASE + ",\n" + _cte("cur", INCREMENTAL_SERIES_LOAD) + r"""
+, v AS (SELECT series_id, obs_date, value FROM cur WHERE value IS NOT NULL),
+months AS (
+  SELECT CAST(unnest(generate_series(CAST(make_date(year((SELECT "asof" FROM rel)) - 20, 1, 1) AS TIMESTAMP),
+                                     CAST(date_trunc('month', (SELECT "asof" FROM rel)) AS TIMESTAMP),
+                                     INTERVAL 1 MONTH)) AS DATE) AS month),
+grid AS (SELECT m.month, last_day(m.month) AS month_end, s.series_id
+         FROM months m, (SELECT DISTINCT series_id FROM v) s)
+SELECT g.month, g.series_id, v.value, v.obs_date
+FROM grid g ASOF LEFT JOIN v ON g.series_id = v.series_id AND g.month_end >= v.obs_date
+""")
+
+LENDING_BY_REGIME = (_STAGED_RELEASE + ", " + _cte("cur", INCREMENTAL_SERIES_LOAD) + r"""
+, v AS (
+  SELECT series_id, obs_date, value, lag(value) OVER (PARTITION BY series_id ORDER BY obs_date) AS prev
+  FROM cur WHERE value IS NOT NULL AND series_id IN ('FEDFUNDS', 'UNRATE', 'RECPROUSM156N')),
+rate AS (SELECT * FROM v WHERE series_id = 'FEDFUNDS'),
+unemp AS (SELECT * FROM v WHERE series_id = 'UNRATE'),
+rec AS (SELECT * FROM v WHERE series_id = 'RECPROUSM156N'),
+l AS (SELECT approvaldate, grossapproval FROM staged WHERE approvaldate IS NOT NULL),
+j AS (
+  SELECT l.grossapproval,
+    CASE WHEN r.value IS NULL OR r.prev IS NULL THEN 'UNKNOWN' WHEN r.value > r.prev THEN 'rising'
+         WHEN r.value < r.prev THEN 'falling' ELSE 'flat' END AS rate_regime,
+    CASE WHEN u.value IS NULL OR u.prev IS NULL THEN 'UNKNOWN' WHEN u.value > u.prev THEN 'rising'
+         WHEN u.value < u.prev THEN 'falling' ELSE 'flat' END AS unemployment_regime,
+    CASE WHEN c.value IS NULL THEN 'UNKNOWN' WHEN c.value >= 50 THEN 'yes' ELSE 'no' END AS recession
+  FROM l ASOF LEFT JOIN rate r ON l.approvaldate >= r.obs_date
+         ASOF LEFT JOIN unemp u ON l.approvaldate >= u.obs_date
+         ASOF LEFT JOIN rec c ON l.approvaldate >= c.obs_date)
+SELECT rate_regime, unemployment_regime, recession, count(*) AS n_loans,
+       CAST(sum(grossapproval) AS DECIMAL(38,2)) AS amount,
+       CAST(sum(grossapproval) AS DOUBLE) / count(grossapproval) AS mean_amount
+FROM j GROUP BY ALL
+""")
+
+RATE_VOLUME_CORRELATION = (_STAGED_RELEASE + ", " + _cte("cur", INCREMENTAL_SERIES_LOAD) + r"""
+, rates AS (SELECT CAST(date_trunc('month', obs_date) AS DATE) AS month, avg(value) AS mean
+            FROM cur WHERE series_id = 'FEDFUNDS' AND value IS NOT NULL GROUP BY ALL),
+chg AS (SELECT a.month, a.mean - b.mean AS change FROM rates a JOIN rates b ON b.month = a.month - INTERVAL 1 MONTH),
+lm AS (SELECT CAST(date_trunc('month', approvaldate) AS DATE) AS month, count(*) AS cnt, sum(grossapproval) AS amt
+       FROM staged WHERE approvaldate IS NOT NULL GROUP BY ALL),
+spine AS (
+  SELECT CAST(unnest(generate_series(CAST((SELECT min(month) FROM lm) AS TIMESTAMP),
+                                     CAST(date_trunc('month', (SELECT "asof" FROM rel)) AS TIMESTAMP),
+                                     INTERVAL 1 MONTH)) AS DATE) AS month),
+vol AS (SELECT s.month, CAST(coalesce(lm.cnt, 0) AS DOUBLE) AS count, CAST(coalesce(lm.amt, 0) AS DOUBLE) AS amount
+        FROM spine s LEFT JOIN lm ON s.month = lm.month),
+lags AS (SELECT unnest([0, 1, 3, 6]) AS lag_months),
+pairs AS (
+  SELECT g.lag_months, c.change, v.count, v.amount
+  FROM chg c, lags g JOIN vol v ON v.month = c.month + to_months(g.lag_months)),
+long AS (SELECT lag_months, 'count' AS measure, change, count AS y FROM pairs
+         UNION ALL SELECT lag_months, 'amount', change, amount FROM pairs),
+agg AS (SELECT lag_months, measure, count(*) AS n_months, covar_samp(change, y) AS cov,
+               stddev_samp(change) AS sx, stddev_samp(y) AS sy FROM long GROUP BY ALL)
+SELECT CAST(lag_months AS INTEGER) AS lag_months, measure, CAST(n_months AS BIGINT) AS n_months,
+  CASE WHEN n_months >= 3 AND sx > 0 AND sy > 0 THEN cov / (sx * sy) END AS correlation
+FROM agg
+""")
+
+SERIES_OBSERVATION_GAPS = "WITH " + _STAGE_SERIES_ROWS + r"""
+, latest AS (SELECT series_id, max(run_date) AS run_date FROM stage GROUP BY series_id),
+latest_obs AS (SELECT s.* FROM stage s JOIN latest l ON s.series_id = l.series_id AND s.run_date = l.run_date),
+per_date AS (SELECT series_id, run_date, obs_date, count(value) AS n_valued FROM latest_obs GROUP BY ALL),
+bounds AS (
+  SELECT p.series_id, p.run_date, min(obs_date) AS d0, max(obs_date) AS d1, any_value(c.frequency) AS frequency
+  FROM per_date p JOIN dataset_catalog c ON c.dataset = p.series_id GROUP BY p.series_id, p.run_date),
+expected AS (
+  SELECT series_id, run_date, frequency, d0, CAST(unnest(generate_series(
+      CAST(CASE frequency WHEN 'monthly' THEN date_trunc('month', d0)
+                          WHEN 'quarterly' THEN make_date(year(d0), ((month(d0) - 1) // 3) * 3 + 1, 1)
+                          ELSE d0 END AS TIMESTAMP),
+      CAST(d1 AS TIMESTAMP),
+      CASE frequency WHEN 'monthly' THEN INTERVAL 1 MONTH WHEN 'quarterly' THEN INTERVAL 3 MONTH
+                     ELSE INTERVAL 1 DAY END)) AS DATE) AS missing_date
+  FROM bounds WHERE frequency IN ('daily', 'monthly', 'quarterly'))
+SELECT e.series_id, e.run_date, e.missing_date,
+       CASE WHEN p.n_valued IS NULL THEN 'absent' ELSE 'null_value' END AS kind
+FROM expected e LEFT JOIN per_date p
+  ON e.series_id = p.series_id AND e.run_date = p.run_date AND e.missing_date = p.obs_date
+WHERE e.missing_date >= e.d0 AND (e.frequency <> 'daily' OR isodow(e.missing_date) <= 5)
+  AND (p.n_valued IS NULL OR p.n_valued = 0)
+"""
+
+LOAN_QUARANTINE = "WITH " + _RELEASE + r""",
+staged AS (SELECT """ + _STAGED_COLUMNS + ", " + _CAST_ERRORS + r""" FROM snap),
+r AS (
+  SELECT object_key, record_no,
+    list_concat(list_transform(cast_errors, lambda c: 'cast_' || c), list_filter([
+      CASE WHEN approvaldate IS NULL THEN 'not_null_approvaldate' END,
+      CASE WHEN grossapproval IS NULL THEN 'not_null_grossapproval' END,
+      CASE WHEN borrstate IS NULL THEN 'not_null_borrstate' END,
+      CASE WHEN loanstatus NOT IN ('PIF', 'CHGOFF', 'EXEMPT', 'COMMIT', 'CANCLD') THEN 'accepted_loanstatus' END,
+      CASE WHEN grossapproval <= 0 THEN 'range_grossapproval' END,
+      CASE WHEN jobssupported NOT BETWEEN 0 AND 5000 THEN 'range_jobssupported' END,
+      CASE WHEN NOT regexp_full_match(borrzip, '[0-9]{5}(-[0-9]{4})?') THEN 'pattern_borrzip' END,
+      CASE WHEN NOT regexp_full_match(naicscode, '[0-9]{6}') THEN 'pattern_naicscode' END,
+      CASE WHEN firstdisbursementdate < approvaldate THEN 'disbursed_after_approval' END],
+      lambda x: x IS NOT NULL)) AS reasons
+  FROM staged)
+SELECT object_key, record_no, reasons FROM r WHERE len(reasons) > 0
+"""
+
+CENSUS_LAND_SNAPSHOTS = r"""
+WITH recs AS (
+  SELECT object_key FROM formation_records UNION ALL SELECT object_key FROM formation_weeks),
+files AS (
+  SELECT regexp_extract(object_key, '^census-data-raw/(.+)_([0-9]{8})\.csv$', 1) AS dataset,
+         CAST(strptime(regexp_extract(object_key, '_([0-9]{8})\.csv$', 1), '%Y%m%d') AS DATE) AS run_date,
+         count(*) AS n_records
+  FROM recs GROUP BY ALL)
+SELECT f.dataset, f.run_date, f.n_records, true AS landed
+FROM files f JOIN dataset_catalog c ON c.dataset = f.dataset AND c.source = 'census'
+WHERE f.run_date = (SELECT max(CAST(strptime(regexp_extract(object_key, '_([0-9]{8})\.csv$', 1), '%Y%m%d') AS DATE))
+                    FROM landed_objects WHERE regexp_matches(object_key, '^census-data-raw/.+_[0-9]{8}\.csv$'))
+"""
+
+LOAN_LAND_SNAPSHOTS = "WITH " + _RELEASE + r"""
+SELECT regexp_extract(object_key, 'dataset=([^/]+)', 1) AS dataset,
+       regexp_extract(object_key, '^(sba-7a-raw|sba-504-raw)/', 1) AS prefix,
+       (SELECT "asof" FROM rel) AS "asof", (SELECT run_date FROM rel) AS run_date, count(*) AS n_records
+FROM snap GROUP BY ALL
+"""
+
+WEEKLY_FORMATION_REFRESH = ("WITH " + _cte("sfw", STAGE_FORMATION_WEEKLY) + ",\n"
+                            + _cte("audit", CENSUS_DQ_AUDIT) + r"""
+, day AS (SELECT max(run_date) AS run_date FROM audit),
+levels AS (SELECT * FROM (VALUES ('bfs_us_apps_weekly_nsa', 'us'), ('bfs_region_apps_weekly_nsa', 'region'),
+                                 ('bfs_state_apps_weekly_nsa', 'state')) t(dataset, geo_level)),
+a AS (SELECT * FROM audit WHERE run_date = (SELECT run_date FROM day)),
+staged AS (
+  SELECT l.dataset, count(*) AS n_staged, count(DISTINCT CASE WHEN s.week_start IS NULL THEN s.week_id END)
+           AS n_unmatched_weeks
+  FROM sfw s JOIN levels l ON s.geo_level = l.geo_level
+  WHERE s.run_date = (SELECT run_date FROM day)
+    AND l.dataset IN (SELECT dataset FROM a WHERE passed)
+  GROUP BY l.dataset)
+SELECT a.dataset, a.passed, a.reason, CAST(coalesce(s.n_staged, 0) AS BIGINT) AS n_staged,
+       CAST(coalesce(s.n_unmatched_weeks, 0) AS BIGINT) AS n_unmatched_weeks
+FROM a LEFT JOIN staged s ON a.dataset = s.dataset
+""")
+
+FRED_EXTRACT_LAND = r"""
+WITH f AS (
+  SELECT request_id, requested_ids[1] AS series_id, requested_at, CAST(timezone('UTC', requested_at) AS DATE) AS run_date,
+         body
+  FROM api_responses
+  WHERE source = 'fred' AND http_status = 200 AND coalesce(json_valid(body), false)
+    AND NOT regexp_matches(body, '[:\[,]\s*-?(NaN|Infinity)\s*[,\]\}]') AND regexp_matches(body, '^\s*\{')),
+w AS (SELECT series_id, run_date, arg_max(body, (requested_at, request_id)) AS body FROM f GROUP BY ALL)
+SELECT c.prefix || '/series_' || lower(c.dataset) || '_' || strftime(w.run_date, '%Y%m%d') || '.json' AS object_key,
+       w.series_id, w.run_date,
+       CAST(CASE WHEN json_type(w.body, '$.observations') = 'ARRAY' THEN json_array_length(w.body, '$.observations')
+                 ELSE 0 END AS BIGINT) AS n_observations
+FROM w JOIN dataset_catalog c ON c.dataset = w.series_id AND c.source = 'fred'
+"""
+
+BLS_EXTRACT_LAND = "WITH " + _BLS_RESPONSES + r"""
+, copies AS (
+  SELECT request_id, requested_at, run_date, json_extract_string(e, '$.seriesID') AS series_id,
+         arg_max(CASE WHEN json_type(e, '$.data') = 'ARRAY' THEN json_extract(e, '$.data[*]') ELSE [] END, pos) AS data
+  FROM series WHERE json_extract_string(e, '$.seriesID') IS NOT NULL
+  GROUP BY request_id, requested_at, run_date, json_extract_string(e, '$.seriesID')),
+w AS (SELECT series_id, run_date, arg_max(data, (requested_at, request_id)) AS data FROM copies GROUP BY ALL)
+SELECT c.prefix || '/series_' || lower(c.dataset) || '_' || strftime(w.run_date, '%Y%m%d') || '.json' AS object_key,
+       w.series_id, w.run_date,
+       CAST(len(list_filter(w.data, lambda d: TRY_CAST(json_extract_string(d, '$.year') AS INTEGER)
+                                              BETWEEN year(w.run_date) - 19 AND year(w.run_date))) AS BIGINT)
+         AS n_entries
+FROM w JOIN dataset_catalog c ON c.dataset = w.series_id AND c.source = 'bls'
+"""
+
 REFERENCE_SQL = {
     "stage_loans": STAGE_LOANS,
     "loan_csv_scan": LOAN_CSV_SCAN,
@@ -1207,4 +1382,14 @@ REFERENCE_SQL = {
     "dq_run_summary": DQ_RUN_SUMMARY,
     "dq_all_sources": DQ_ALL_SOURCES,
     "dq_failure_streaks": DQ_FAILURE_STREAKS,
+    "macro_monthly_panel": MACRO_MONTHLY_PANEL,
+    "lending_by_regime": LENDING_BY_REGIME,
+    "rate_volume_correlation": RATE_VOLUME_CORRELATION,
+    "series_observation_gaps": SERIES_OBSERVATION_GAPS,
+    "loan_quarantine": LOAN_QUARANTINE,
+    "census_land_snapshots": CENSUS_LAND_SNAPSHOTS,
+    "loan_land_snapshots": LOAN_LAND_SNAPSHOTS,
+    "weekly_formation_refresh": WEEKLY_FORMATION_REFRESH,
+    "fred_extract_land": FRED_EXTRACT_LAND,
+    "bls_extract_land": BLS_EXTRACT_LAND,
 }
