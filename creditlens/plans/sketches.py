@@ -11,10 +11,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.functions import text as T
+from creditlens.session import cut_lineage
 
 
 def borrower_identity(loan_records: DataFrame):
@@ -35,12 +36,11 @@ def approx_distinct_borrowers(loan_records: DataFrame, rsd: float = 0.01) -> Dat
 def approx_heavy_lenders(loan_records: DataFrame, share: float = 0.01) -> DataFrame:
     """Lenders holding at least ``share`` of all records that name a lender, with their counts."""
     lender = F.coalesce(T.upper_trim("bank_name"), T.upper_trim("cdc_name"))
-    counts = (loan_records.select(lender.alias("lender")).filter(F.col("lender").isNotNull())
-              .groupBy("lender").agg(F.count("*").alias("est_records")))
-    # one row per lender name: the total is a window over the merged counts, not a second scan
-    total = F.sum("est_records").over(Window.partitionBy())
-    return (counts.withColumn("n", total).filter(F.col("est_records") >= F.col("n") * share)
-            .select("lender", "est_records"))
+    counts = cut_lineage(loan_records.select(lender.alias("lender")).filter(F.col("lender").isNotNull())
+                         .groupBy("lender").agg(F.count("*").alias("est_records")))
+    # the merged counts are saved once; their total is one number, then a plain filter
+    n = counts.agg(F.sum("est_records")).first()[0] or 0
+    return counts.filter(F.col("est_records") >= F.lit(float(n) * share)).select("lender", "est_records")
 
 
 def approx_loan_amount_quantiles(staged: DataFrame, accuracy: int = 10_000) -> DataFrame:
