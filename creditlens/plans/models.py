@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
@@ -24,11 +25,16 @@ from pyspark.sql import functions as F
 from creditlens.functions import text as T
 from creditlens.session import cut_lineage
 
+log = logging.getLogger("creditlens.models")
+
 CHARGE_OFF_CATEGORICAL = ["program", "sector_f", "borrstate_f", "businesstype_f", "businessage_f"]
 CHARGE_OFF_NUMERIC = ["log_amount", "term", "jobs", "rate", "rate_missing", "approval_year", "same_state"]
 
 
 def _save_metrics(spark: SparkSession, path: str, metrics: dict) -> None:
+    """Report the metrics in the log and save them next to the model."""
+    for k, v in metrics.items():
+        log.info("%s: %s = %s", path, k, v)
     rows = [(k, float(v) if v is not None else None) for k, v in metrics.items()]
     spark.createDataFrame(rows, "metric string, value double").coalesce(1).write.mode("overwrite").parquet(path)
 
