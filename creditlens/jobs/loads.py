@@ -179,6 +179,7 @@ def weekly_formation_refresh(spark: SparkSession, root: str) -> DataFrame:
     audit = Q.census_dq_audit(t.landed_objects, t.formation_records, t.formation_weeks, t.catalog, [day])
     audit.write.mode("overwrite").parquet(f"{out}/audit")
     audit = spark.read.parquet(f"{out}/audit")
+    # three rows: one per formation file with weekly applications
     levels = spark.createDataFrame(list(G.FORMATION_LEVELS.items()), "dataset string, geo_level string")
     passing = audit.filter("passed").join(F.broadcast(levels), "dataset").select("geo_level")
     weekly = (G.stage_formation_weekly(t.formation_records, t.formation_weeks)

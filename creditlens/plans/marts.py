@@ -260,7 +260,7 @@ def geography_match_quality(staged: DataFrame, geo: DataFrame) -> DataFrame:
 
 def latest_state_formation(weekly: DataFrame) -> DataFrame:
     """State rows of the latest pull with a week date; exact repeats counted once."""
-    latest = weekly.agg(F.max("run_date").alias("_latest"))
+    latest = weekly.agg(F.max("run_date").alias("_latest"))  # a global aggregate: exactly one row
     rows = (weekly.filter((F.col("geo_level") == "state") & F.col("week_start").isNotNull())
             .join(F.broadcast(latest), F.col("run_date") == F.col("_latest"), "inner"))
     return (rows.groupBy("geo", "week_id", "applications")

@@ -1323,6 +1323,53 @@ SELECT c.prefix || '/series_' || lower(c.dataset) || '_' || strftime(w.run_date,
 FROM w JOIN dataset_catalog c ON c.dataset = w.series_id AND c.source = 'bls'
 """
 
+# ---------------------------------------------------------------- current loan table
+
+def _loan_checks_over(pulls_sql: str) -> str:
+    """The loan-file audit over the pulls selected by ``pulls_sql`` (columns asof, run_date), keeping asof."""
+    sql = LOAN_FILE_AUDIT.replace(
+        'pulls AS (SELECT "asof", run_date FROM loan_pulls WHERE "asof" = (SELECT "asof" FROM rel))',
+        f'pulls AS ({pulls_sql})')
+    sql = sql.replace("SELECT e.dataset, e.run_date, e.min_rows", 'SELECT e.dataset, e."asof", e.run_date, e.min_rows')
+    sql = sql.replace("SELECT dataset, run_date, CAST(c.o AS INTEGER) AS check_order",
+                      'SELECT dataset, "asof", run_date, CAST(c.o AS INTEGER) AS check_order')
+    assert sql.count('"asof", run_date, CAST(c.o') == 1
+    return sql
+
+
+_CURRENT_LOANS = r"""
+, verdicts AS (SELECT dataset, "asof", run_date, bool_and(passed) AS passed FROM checks_all GROUP BY ALL),
+newest AS (SELECT dataset, max(("asof", run_date)) AS s FROM verdicts WHERE passed GROUP BY dataset),
+counts AS (
+  SELECT regexp_extract(object_key, 'dataset=([^/]+)', 1) AS dataset,
+         CAST(regexp_extract(object_key, 'asof=([0-9-]{10})', 1) AS DATE) AS "asof",
+         CAST(regexp_extract(object_key, 'run_date=([0-9-]{10})', 1) AS DATE) AS run_date, count(*) AS n_records
+  FROM loan_records GROUP BY ALL),
+cur AS (
+  SELECT n.dataset, n.s[1] AS "asof", n.s[2] AS run_date, c.n_records
+  FROM newest n JOIN counts c ON c.dataset = n.dataset AND c."asof" = n.s[1] AND c.run_date = n.s[2])
+"""
+
+INCREMENTAL_LOAN_LOAD = ("WITH " + _cte("checks_all", _loan_checks_over(
+    'SELECT DISTINCT "asof", run_date FROM loan_pulls')) + _CURRENT_LOANS + r"""
+SELECT dataset, "asof", run_date, CAST(n_records AS BIGINT) AS n_records FROM cur
+""")
+
+QUARTERLY_LOAN_REFRESH = ("WITH " + _RELEASE + ",\n" + _cte("checks_all", _loan_checks_over(
+    'SELECT DISTINCT "asof", run_date FROM loan_pulls WHERE ("asof", run_date) <= '
+    '((SELECT "asof" FROM rel), (SELECT run_date FROM rel))')) + _CURRENT_LOANS + r"""
+, rollup AS (
+  SELECT dataset, CASE WHEN bool_and(passed) THEN 'PASS' ELSE 'FAIL' END AS audit_status
+  FROM checks_all WHERE "asof" = (SELECT "asof" FROM rel) AND run_date = (SELECT run_date FROM rel)
+  GROUP BY dataset)
+SELECT c.dataset, r.audit_status,
+  coalesce(r.audit_status = 'PASS' AND cur."asof" = (SELECT "asof" FROM rel)
+           AND cur.run_date = (SELECT run_date FROM rel), false) AS loaded,
+  cur."asof" AS current_asof, cur.run_date AS current_run_date, CAST(cur.n_records AS BIGINT) AS n_records
+FROM dataset_catalog c LEFT JOIN rollup r ON c.dataset = r.dataset LEFT JOIN cur ON c.dataset = cur.dataset
+WHERE c.source = 'sba' AND c.prefix IN ('sba-7a-raw', 'sba-504-raw')
+""")
+
 REFERENCE_SQL = {
     "stage_loans": STAGE_LOANS,
     "loan_csv_scan": LOAN_CSV_SCAN,
@@ -1392,4 +1439,6 @@ REFERENCE_SQL = {
     "weekly_formation_refresh": WEEKLY_FORMATION_REFRESH,
     "fred_extract_land": FRED_EXTRACT_LAND,
     "bls_extract_land": BLS_EXTRACT_LAND,
+    "incremental_loan_load": INCREMENTAL_LOAN_LOAD,
+    "quarterly_loan_refresh": QUARTERLY_LOAN_REFRESH,
 }
