@@ -1370,6 +1370,54 @@ FROM dataset_catalog c LEFT JOIN rollup r ON c.dataset = r.dataset LEFT JOIN cur
 WHERE c.source = 'sba' AND c.prefix IN ('sba-7a-raw', 'sba-504-raw')
 """)
 
+# ---------------------------------------------------------------- daily entry point
+
+DAILY_SERIES_REFRESH = (r"""
+WITH day AS (SELECT max(CAST(timezone('UTC', requested_at) AS DATE)) AS run_date FROM api_responses
+             WHERE source IN ('fred', 'bls')),
+""" + _BLS_RESPONSES + r"""
+, fred_usable AS (
+  SELECT request_id, requested_ids[1] AS series_id, requested_at, body
+  FROM api_responses
+  WHERE source = 'fred' AND http_status = 200 AND coalesce(json_valid(body), false)
+    AND NOT regexp_matches(body, '[:\[,]\s*-?(NaN|Infinity)\s*[,\]\}]') AND regexp_matches(body, '^\s*\{')
+    AND CAST(timezone('UTC', requested_at) AS DATE) = (SELECT run_date FROM day)),
+fred_new AS (
+  SELECT c.prefix || '/series_' || lower(c.dataset) || '_' || strftime((SELECT run_date FROM day), '%Y%m%d')
+           || '.json' AS object_key,
+         CAST(json_merge_patch(arg_max(f.body, (f.requested_at, f.request_id)),
+                               json_object('series_id', f.series_id)) AS VARCHAR) AS body
+  FROM fred_usable f JOIN dataset_catalog c ON c.dataset = f.series_id AND c.source = 'fred'
+  GROUP BY c.prefix, c.dataset, f.series_id),
+bls_copies AS (
+  SELECT request_id, requested_at, run_date, json_extract_string(e, '$.seriesID') AS series_id,
+         arg_max(CASE WHEN json_type(e, '$.data') = 'ARRAY' THEN json_extract(e, '$.data[*]') ELSE [] END, pos) AS data
+  FROM series WHERE json_extract_string(e, '$.seriesID') IS NOT NULL AND run_date = (SELECT run_date FROM day)
+  GROUP BY request_id, requested_at, run_date, json_extract_string(e, '$.seriesID')),
+bls_win AS (SELECT series_id, run_date, arg_max(data, (requested_at, request_id)) AS data FROM bls_copies GROUP BY ALL),
+bls_new AS (
+  SELECT c.prefix || '/series_' || lower(c.dataset) || '_' || strftime(w.run_date, '%Y%m%d') || '.json' AS object_key,
+         CAST(json_object('series_id', w.series_id, 'data',
+              to_json(list_filter(w.data, lambda d: TRY_CAST(json_extract_string(d, '$.year') AS INTEGER)
+                                                   BETWEEN year(w.run_date) - 19 AND year(w.run_date))))
+              AS VARCHAR) AS body
+  FROM bls_win w JOIN dataset_catalog c ON c.dataset = w.series_id AND c.source = 'bls'),
+new_docs AS (SELECT * FROM fred_new UNION ALL SELECT * FROM bls_new),
+store AS (
+  SELECT object_key, body FROM series_docs WHERE object_key NOT IN (SELECT object_key FROM new_docs)
+  UNION ALL SELECT object_key, body FROM new_docs),
+""" + ",\n".join([
+    _cte("fa", FRED_DQ_AUDIT.replace("FROM series_docs", "FROM store")
+         .replace("FROM dataset_catalog c, series_dates d", "FROM dataset_catalog c, day d")),
+    _cte("ba", BLS_DQ_AUDIT.replace("FROM series_docs", "FROM store")
+         .replace("FROM dataset_catalog c, series_dates d", "FROM dataset_catalog c, day d")),
+]) + r"""
+, verdicts AS (SELECT 'fred' AS source, run_date, passed FROM fa UNION ALL SELECT 'bls', run_date, passed FROM ba)
+SELECT source, run_date, count(*) FILTER (WHERE passed) AS n_passed, count(*) AS n_total,
+       bool_and(passed) AS all_passed, CASE WHEN bool_and(passed) THEN 0 ELSE 1 END AS exit_code
+FROM verdicts GROUP BY source, run_date
+""")
+
 REFERENCE_SQL = {
     "stage_loans": STAGE_LOANS,
     "loan_csv_scan": LOAN_CSV_SCAN,
@@ -1441,4 +1489,5 @@ REFERENCE_SQL = {
     "bls_extract_land": BLS_EXTRACT_LAND,
     "incremental_loan_load": INCREMENTAL_LOAN_LOAD,
     "quarterly_loan_refresh": QUARTERLY_LOAN_REFRESH,
+    "daily_series_refresh": DAILY_SERIES_REFRESH,
 }
