@@ -1418,6 +1418,39 @@ SELECT source, run_date, count(*) FILTER (WHERE passed) AS n_passed, count(*) AS
 FROM verdicts GROUP BY source, run_date
 """)
 
+# ---------------------------------------------------------------- stream results and seasonal adjustment
+
+STREAMING_FILE_AUDIT = "WITH " + _HEADERS + r"""
+SELECT object_key, size_bytes AS length, readable,
+  CAST(CASE WHEN header IS NOT NULL THEN len(header) END AS INTEGER) AS n_columns,
+  CASE WHEN (object_key LIKE 'sba-7a-raw/%' OR object_key LIKE 'sba-504-raw/%') AND readable
+       THEN list_filter(""" + _REQUIRED + r""", lambda r: NOT list_contains(header, r)) END AS missing,
+  CASE WHEN (object_key LIKE 'sba-7a-raw/%' OR object_key LIKE 'sba-504-raw/%') AND readable
+       THEN len(list_filter(""" + _REQUIRED + r""", lambda r: NOT list_contains(header, r))) = 0 END AS schema_ok
+FROM headers
+"""
+
+STREAMING_SERIES_LATEST = "WITH " + _cte("sf", SERIES_FRESHNESS) + r"""
+, ranked AS (SELECT dataset, latest_date, run_date, max(latest_date) OVER (PARTITION BY dataset) AS top FROM sf)
+SELECT dataset AS series_id, max(latest_date) AS latest_date,
+       min(run_date) FILTER (WHERE latest_date = top) AS first_seen_run_date, count(*) AS n_documents
+FROM ranked GROUP BY dataset
+"""
+
+SEASONALLY_ADJUSTED_FORMATION = "WITH " + _STATE_FORMATION + r"""
+, w AS (SELECT state, week_start, sum(applications) AS applications FROM latest_state GROUP BY ALL),
+r AS (
+  SELECT state, week_start, applications, weekofyear(week_start) AS woy,
+    CASE WHEN count(applications) OVER win = 52 THEN avg(applications) OVER win END AS trend
+  FROM w WHERE applications IS NOT NULL
+  WINDOW win AS (PARTITION BY state ORDER BY week_start ROWS BETWEEN 26 PRECEDING AND 25 FOLLOWING)),
+raw AS (SELECT state, woy, avg(applications / trend) AS raw FROM r GROUP BY state, woy),
+f AS (SELECT state, woy, raw / avg(raw) OVER (PARTITION BY state) AS factor FROM raw)
+SELECT r.state, r.week_start, CAST(r.applications AS BIGINT) AS applications, f.factor AS seasonal_factor,
+       r.applications / f.factor AS adjusted
+FROM r LEFT JOIN f ON r.state = f.state AND r.woy = f.woy
+"""
+
 REFERENCE_SQL = {
     "stage_loans": STAGE_LOANS,
     "loan_csv_scan": LOAN_CSV_SCAN,
@@ -1490,4 +1523,7 @@ REFERENCE_SQL = {
     "incremental_loan_load": INCREMENTAL_LOAN_LOAD,
     "quarterly_loan_refresh": QUARTERLY_LOAN_REFRESH,
     "daily_series_refresh": DAILY_SERIES_REFRESH,
+    "streaming_file_audit": STREAMING_FILE_AUDIT,
+    "streaming_series_latest": STREAMING_SERIES_LATEST,
+    "seasonally_adjusted_formation": SEASONALLY_ADJUSTED_FORMATION,
 }
