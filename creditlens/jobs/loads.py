@@ -104,12 +104,8 @@ def _newest_passing(verdicts: DataFrame) -> DataFrame:
 
 def _staged_snapshots(t: Landing, chosen: list) -> DataFrame:
     """Staged loans of the chosen (asof, run_date) pulls; the key filter reaches the scan."""
-    cond = None
-    for asof, run_date in sorted({(r.asof, r.run_date) for r in chosen}):
-        c = F.col("object_key").contains(f"/asof={asof.isoformat()}/run_date={run_date.isoformat()}/")
-        cond = c if cond is None else cond | c
-    recs = t.loan_records.filter(cond if cond is not None else F.lit(False))
-    return G.stage_loans(recs)
+    recs = t.loan_records
+    return G.stage_loans(recs.filter(G.pulls_condition(recs, [(r.asof, r.run_date) for r in chosen])))
 
 
 def _load_current(spark: SparkSession, t: Landing, verdicts: DataFrame, path: str) -> LoanTable:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from creditlens.functions import keys as K
 from creditlens.functions.csvtext import csv_cells, decoded_text, has_line_feed, header_line_text
 from creditlens.plans import series as S
+from creditlens.plans.staging import pulls_condition
 from creditlens.session import sized_broadcast
 from creditlens.sources.tables import LOAN_CELLS, REQUIRED_LOAN_COLUMNS
 
@@ -293,11 +294,7 @@ def loan_snapshot_checks(landed_objects: DataFrame, loan_records: DataFrame, cat
     expected = cat.select("*", F.inline(pair_col))
     parts = (_loan_parts(landed_objects)
              .filter(F.array_contains(pair_col, F.struct(F.col("asof"), F.col("run_date")))))
-    folder = None
-    for a, r in pairs:
-        c = F.col("object_key").contains(f"/asof={a.isoformat()}/run_date={r.isoformat()}/")
-        folder = c if folder is None else folder | c
-    records = loan_records.filter(folder if folder is not None else F.lit(False))
+    records = loan_records.filter(pulls_condition(loan_records, pairs))
     counts = loan_object_line_feeds(records.join(parts.select("object_key"), "object_key", "left_semi"))
     parts = (parts.join(counts, "object_key", "left")
              .withColumn("n_lf", F.when(F.col("empty") | ~F.col("has_lf"), 0)

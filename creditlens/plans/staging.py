@@ -31,10 +31,26 @@ def _iso(d) -> str:
     return d.isoformat() if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)).isoformat()
 
 
+def pulls_condition(loan_records: DataFrame, pulls) -> Column:
+    """Rows of the given (asof, run_date) pulls.
+
+    The key text test is pushed into the Parquet scan; when the raw table is
+    stored partitioned by ``asof`` and ``run_date`` the same pulls also prune
+    partitions, so only their files are listed and read.
+    """
+    partitioned = {"asof", "run_date"} <= set(loan_records.columns)
+    cond = None
+    for asof, run_date in sorted({(_iso(a), _iso(r)) for a, r in pulls}):
+        c = F.col("object_key").contains(f"/asof={asof}/run_date={run_date}/")
+        if partitioned:
+            c = c & (F.col("asof") == F.lit(asof).cast("date")) & (F.col("run_date") == F.lit(run_date).cast("date"))
+        cond = c if cond is None else cond | c
+    return cond if cond is not None else F.lit(False)
+
+
 def loan_snapshot(loan_records: DataFrame, asof, run_date) -> DataFrame:
-    """Records of one release pull; the key filter is pushed into the Parquet scan."""
-    folder = f"/asof={_iso(asof)}/run_date={_iso(run_date)}/"
-    return loan_records.filter(F.col("object_key").contains(folder))
+    """Records of one release pull (see :func:`pulls_condition`)."""
+    return loan_records.filter(pulls_condition(loan_records, [(asof, run_date)]))
 
 
 def loan_dates(c, key="object_key") -> Column:

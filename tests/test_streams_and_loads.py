@@ -106,3 +106,17 @@ def test_loan_table_replaces_dataset_partitions(spark):
     assert table.load(staged, newer) == 0  # replay adds nothing
     got = sorted((r.dataset, r.asof, r.record_no) for r in table.current().collect())
     assert got == [("d1", a2, 1), ("d1", a2, 2), ("d2", a1, 1)]
+
+
+def test_partitioned_raw_table_prunes_pulls(spark, sf0001):
+    from creditlens.plans.staging import loan_snapshot
+    flat = read_table(spark, sf0001, "loan_records")
+    out = _scratch()
+    (flat.withColumn("asof", K.loan_asof()).withColumn("run_date", K.loan_run_date())
+     .write.partitionBy("asof", "run_date").parquet(f"{out}/loan_records.parquet"))
+    part = read_table(spark, out, "loan_records")
+    pull = (dt.date(2025, 12, 31), dt.date(2026, 1, 12))
+    a, b = loan_snapshot(flat, *pull), loan_snapshot(part, *pull)
+    assert a.count() == b.count() > 0
+    plan = b._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "asof" in plan.split("PartitionFilters: [")[1].split("]")[0]
