@@ -174,3 +174,8 @@ def lender_cluster_market_share(spark: SparkSession, root: str) -> DataFrame:
     from creditlens.plans.entities import lender_name_clusters
     t = Landing(spark, root)
     return M.lender_cluster_market_share(_release_loans(t), t.geo_areas, lender_name_clusters(t.loan_records))
+
+
+def loan_payoff_curves(spark: SparkSession, root: str) -> DataFrame:
+    t = Landing(spark, root)
+    return M.loan_payoff_curves(_release_records(t), P.latest_release(t).asof)

@@ -315,3 +315,46 @@ def formation_growth_yoy(weekly: DataFrame) -> DataFrame:
             .select("state", "week_start", F.col("applications").cast("bigint"),
                     F.avg("applications").over(w).alias("ma4"),
                     (_ratio(F.col("applications"), F.col("prev")) - 1).alias("yoy")))
+
+
+def loan_payoff_curves(snapshot_records: DataFrame, asof) -> DataFrame:
+    """Cumulative share of each vintage paid in full or charged off by whole years since approval.
+
+    A vintage is a program and approval fiscal year. For each year k from 0
+    to the years between the vintage and the release, the share of its loans
+    with a payoff (or charge-off) date less than k + 1 years after approval.
+    Loans are reduced to a histogram per vintage and year before the running
+    sums, so no vintage's loans are gathered in one task.
+    """
+    d = snapshot_records.select(
+        T.upper_trim("program").alias("program"),
+        loan_dates("approvaldate").alias("appr"),
+        loan_dates("paidinfulldate").alias("pif"),
+        loan_dates("chargeoffdate").alias("co"))
+    d = d.filter(F.col("appr").isNotNull()).withColumn("fiscal_year", T.fiscal_year("appr"))
+
+    def years_to(c):
+        # whole years: the year difference, less one before the anniversary is reached
+        before = (F.month(c) < F.month("appr")) | ((F.month(c) == F.month("appr")) & (F.dayofmonth(c) < F.dayofmonth("appr")))
+        years = F.year(c) - F.year("appr") - F.when(before, 1).otherwise(0)
+        return F.when(F.col(c) >= F.col("appr"), years.cast("int"))
+
+    hist = (d.select("program", "fiscal_year", years_to("pif").alias("k_pif"), years_to("co").alias("k_co"))
+            .groupBy("program", "fiscal_year", "k_pif", "k_co").agg(F.count("*").alias("n")))
+    totals = hist.groupBy("program", "fiscal_year").agg(F.sum("n").alias("n_loans"))
+    asof_year = F.year(F.lit(asof).cast("date"))
+    grid = totals.select("program", "fiscal_year", "n_loans",
+                         F.explode(F.sequence(F.lit(0), F.greatest(asof_year - F.col("fiscal_year") + 1, F.lit(0))))
+                         .alias("years_since_approval"))
+    pif = hist.filter(F.col("k_pif").isNotNull()).groupBy("program", "fiscal_year", F.col("k_pif").alias("k")) \
+        .agg(F.sum("n").alias("n_pif"))
+    co = hist.filter(F.col("k_co").isNotNull()).groupBy("program", "fiscal_year", F.col("k_co").alias("k")) \
+        .agg(F.sum("n").alias("n_co"))
+    j = (grid.join(pif.withColumnRenamed("k", "years_since_approval"), ["program", "fiscal_year", "years_since_approval"], "left")
+         .join(co.withColumnRenamed("k", "years_since_approval"), ["program", "fiscal_year", "years_since_approval"], "left"))
+    w = (Window.partitionBy("program", "fiscal_year").orderBy("years_since_approval")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return j.select("program", F.col("fiscal_year").cast("int"), F.col("years_since_approval").cast("int"),
+                    F.col("n_loans").cast("bigint"),
+                    (F.sum(F.coalesce("n_pif", F.lit(0))).over(w) / F.col("n_loans")).alias("share_paid_in_full"),
+                    (F.sum(F.coalesce("n_co", F.lit(0))).over(w) / F.col("n_loans")).alias("share_charged_off"))

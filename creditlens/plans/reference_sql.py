@@ -1451,6 +1451,37 @@ SELECT r.state, r.week_start, CAST(r.applications AS BIGINT) AS applications, f.
 FROM r LEFT JOIN f ON r.state = f.state AND r.woy = f.woy
 """
 
+# ---------------------------------------------------------------- vintage curves
+
+LOAN_PAYOFF_CURVES = "WITH " + _RELEASE + r"""
+, d AS (
+  SELECT upper(nullif(trim(program), '')) AS program,
+    CAST(CASE WHEN object_key LIKE 'sba-7a-raw/%' THEN try_strptime(trim(approvaldate), '%m/%d/%Y')
+              ELSE try_strptime(trim(approvaldate), '%Y-%m-%d') END AS DATE) AS appr,
+    CAST(CASE WHEN object_key LIKE 'sba-7a-raw/%' THEN try_strptime(trim(paidinfulldate), '%m/%d/%Y')
+              ELSE try_strptime(trim(paidinfulldate), '%Y-%m-%d') END AS DATE) AS pif,
+    CAST(CASE WHEN object_key LIKE 'sba-7a-raw/%' THEN try_strptime(trim(chargeoffdate), '%m/%d/%Y')
+              ELSE try_strptime(trim(chargeoffdate), '%Y-%m-%d') END AS DATE) AS co
+  FROM snap),
+v AS (
+  SELECT program, CAST(year(appr) + CASE WHEN month(appr) >= 10 THEN 1 ELSE 0 END AS INTEGER) AS fiscal_year,
+    CASE WHEN pif >= appr THEN year(pif) - year(appr)
+      - CASE WHEN (month(pif), day(pif)) < (month(appr), day(appr)) THEN 1 ELSE 0 END END AS k_pif,
+    CASE WHEN co >= appr THEN year(co) - year(appr)
+      - CASE WHEN (month(co), day(co)) < (month(appr), day(appr)) THEN 1 ELSE 0 END END AS k_co
+  FROM d WHERE appr IS NOT NULL),
+totals AS (SELECT program, fiscal_year, count(*) AS n_loans FROM v GROUP BY ALL),
+grid AS (SELECT program, fiscal_year, n_loans,
+                unnest(range(0, greatest(year((SELECT "asof" FROM rel)) - fiscal_year + 1, 0) + 1)) AS k
+         FROM totals)
+SELECT g.program, g.fiscal_year, CAST(g.k AS INTEGER) AS years_since_approval, g.n_loans,
+  (SELECT count(*) FROM v WHERE v.program IS NOT DISTINCT FROM g.program AND v.fiscal_year = g.fiscal_year
+                             AND v.k_pif <= g.k) / g.n_loans AS share_paid_in_full,
+  (SELECT count(*) FROM v WHERE v.program IS NOT DISTINCT FROM g.program AND v.fiscal_year = g.fiscal_year
+                             AND v.k_co <= g.k) / g.n_loans AS share_charged_off
+FROM grid g
+"""
+
 REFERENCE_SQL = {
     "stage_loans": STAGE_LOANS,
     "loan_csv_scan": LOAN_CSV_SCAN,
@@ -1526,4 +1557,5 @@ REFERENCE_SQL = {
     "streaming_file_audit": STREAMING_FILE_AUDIT,
     "streaming_series_latest": STREAMING_SERIES_LATEST,
     "seasonally_adjusted_formation": SEASONALLY_ADJUSTED_FORMATION,
+    "loan_payoff_curves": LOAN_PAYOFF_CURVES,
 }
