@@ -832,7 +832,8 @@ last_copy AS (
 """
 
 BLS_SPLIT_SERIES = "WITH " + _BLS_RESPONSES + r"""
-SELECT request_id, series_id, requested_at AS extracted_at, CAST(n_entries AS BIGINT) AS n_entries FROM last_copy
+SELECT request_id, series_id, timezone('UTC', requested_at) AS extracted_at, CAST(n_entries AS BIGINT) AS n_entries
+FROM last_copy
 """
 
 BLS_RESPONSE_GATE = "WITH " + _BLS_RESPONSES + r"""
@@ -869,7 +870,7 @@ d AS (
                                      lambda o: CAST(try_strptime(json_extract_string(o, '$.date'), '%Y-%m-%d') AS DATE))
             END AS dates
   FROM f)
-SELECT request_id, series_id, requested_at,
+SELECT request_id, series_id, timezone('UTC', requested_at) AS requested_at,
   CAST(CASE WHEN json_type(body, '$.observations') = 'ARRAY' THEN json_array_length(body, '$.observations') ELSE 0 END
        AS BIGINT) AS n_observations,
   list_min(dates) AS first_date, list_max(dates) AS last_date
