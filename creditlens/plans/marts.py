@@ -350,8 +350,13 @@ def loan_payoff_curves(snapshot_records: DataFrame, asof) -> DataFrame:
         .agg(F.sum("n").alias("n_pif"))
     co = hist.filter(F.col("k_co").isNotNull()).groupBy("program", "fiscal_year", F.col("k_co").alias("k")) \
         .agg(F.sum("n").alias("n_co"))
-    j = (grid.join(pif.withColumnRenamed("k", "years_since_approval"), ["program", "fiscal_year", "years_since_approval"], "left")
-         .join(co.withColumnRenamed("k", "years_since_approval"), ["program", "fiscal_year", "years_since_approval"], "left"))
+    def attach(left: DataFrame, right: DataFrame, value: str) -> DataFrame:
+        # a missing program is a vintage of its own: match it null-safely
+        r = right.select(F.col("program").alias("_p"), F.col("fiscal_year").alias("_y"), F.col("k").alias("_k"), value)
+        cond = (left.program.eqNullSafe(r._p) & (left.fiscal_year == r._y) & (left.years_since_approval == r._k))
+        return left.join(r, cond, "left").drop("_p", "_y", "_k")
+
+    j = attach(attach(grid, pif, "n_pif"), co, "n_co")
     w = (Window.partitionBy("program", "fiscal_year").orderBy("years_since_approval")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return j.select("program", F.col("fiscal_year").cast("int"), F.col("years_since_approval").cast("int"),
