@@ -294,7 +294,9 @@ def loan_snapshot_checks(landed_objects: DataFrame, loan_records: DataFrame, cat
     expected = cat.select("*", F.inline(pair_col))
     parts = (_loan_parts(landed_objects)
              .filter(F.array_contains(pair_col, F.struct(F.col("asof"), F.col("run_date")))))
-    records = loan_records.filter(pulls_condition(loan_records, pairs))
+    # only pulls that have listed objects can have records: keep the pushed filter short
+    listed = {(r.asof, r.run_date) for r in parts.select("asof", "run_date").distinct().collect()}
+    records = loan_records.filter(pulls_condition(loan_records, [p for p in pairs if p in listed]))
     counts = loan_object_line_feeds(records.join(parts.select("object_key"), "object_key", "left_semi"))
     parts = (parts.join(counts, "object_key", "left")
              .withColumn("n_lf", F.when(F.col("empty") | ~F.col("has_lf"), 0)
