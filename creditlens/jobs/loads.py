@@ -17,7 +17,7 @@ from creditlens.plans import marts as M
 from creditlens.plans import quality as Q
 from creditlens.plans import staging as G
 from creditlens.plans.loads import LoanTable, SeriesTable
-from creditlens.session import work_dir
+from creditlens.session import cut_lineage, work_dir
 from creditlens.sources.tables import Landing
 
 
@@ -139,15 +139,17 @@ def quarterly_loan_refresh(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
     release = P.latest_release(t)
     out = work_dir(spark, "quarterly_loan_refresh")
-    checks = Q.loan_file_audit(t.landed_objects, t.loan_records, t.catalog, [release.run_date], release.asof)
-    rollup = Q.check_rollup(checks).select("dataset", F.col("status").alias("audit_status"))
+    # every pull up to this release is checked once; the release's own rows give its roll-up
+    pulls = [p for p in P.loan_snapshots(t) if p <= (release.asof, release.run_date)]
+    checks = cut_lineage(Q.loan_snapshot_checks(t.landed_objects, t.loan_records, t.catalog, pulls))
+    release_checks = checks.filter((F.col("asof") == F.lit(release.asof)) & (F.col("run_date") == F.lit(release.run_date)))
+    rollup = Q.check_rollup(release_checks).select("dataset", F.col("status").alias("audit_status"))
     staged = G.loan_quarantine_reasons(G.stage_loans(G.loan_snapshot(t.loan_records, release.asof,
                                                                      release.run_date)))
     staged.filter(F.size("reasons") > 0).write.mode("overwrite").partitionBy("dataset").parquet(f"{out}/quarantine")
     staged.filter(F.size("reasons") == 0).drop("reasons").write.mode("overwrite") \
         .partitionBy("dataset").parquet(f"{out}/clean")
-    verdicts = _all_loan_verdicts(t, until=(release.asof, release.run_date))
-    table = _load_current(spark, t, verdicts, f"{out}/loans")
+    table = _load_current(spark, t, Q.loan_verdicts(checks), f"{out}/loans")
     current = table.current()
     if current is not None:
         M.industry_region_funding(current, t.geo_areas).write.mode("overwrite").parquet(f"{out}/marts/industry_region_funding")
