@@ -179,3 +179,10 @@ def lender_cluster_market_share(spark: SparkSession, root: str) -> DataFrame:
 def loan_payoff_curves(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
     return M.loan_payoff_curves(_release_records(t), P.latest_release(t).asof)
+
+
+def lender_charge_off_rates(spark: SparkSession, root: str) -> DataFrame:
+    from creditlens.plans.entities import lender_name_clusters
+    t = Landing(spark, root)
+    staged = G.stage_loans(_release_records(t), extra=("grosschargeoffamount",))
+    return M.lender_charge_off_rates(staged, lender_name_clusters(t.loan_records))

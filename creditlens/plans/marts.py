@@ -363,3 +363,26 @@ def loan_payoff_curves(snapshot_records: DataFrame, asof) -> DataFrame:
                     F.col("n_loans").cast("bigint"),
                     (F.sum(F.coalesce("n_pif", F.lit(0))).over(w) / F.col("n_loans")).alias("share_paid_in_full"),
                     (F.sum(F.coalesce("n_co", F.lit(0))).over(w) / F.col("n_loans")).alias("share_charged_off"))
+
+
+def lender_charge_off_rates(staged: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Charge-off rate per lender (name variants merged into clusters) and approval fiscal year.
+
+    ``staged`` needs the raw ``grosschargeoffamount`` cell (``stage_loans(extra=...)``).
+    One row per lender and fiscal year with loans: n_loans, n_chargeoff, chargeoff_rate and
+    amount_rate (charged-off amount over approved amount; null when nothing was approved).
+    """
+    names = sized_broadcast(clusters.select(F.trim("raw_name").alias("_raw"), "cluster")
+                            .groupBy("_raw").agg(F.min("cluster").alias("cluster")), 2_000_000)
+    loans = (staged.filter(F.col("lender").isNotNull() & F.col("approvaldate").isNotNull())
+             .join(names, F.col("lender") == F.col("_raw"), "left")
+             .select(F.coalesce("cluster", T.lender_key("lender")).alias("lender"),
+                     T.fiscal_year("approvaldate").alias("fiscal_year"),
+                     (F.upper("loanstatus") == "CHGOFF").alias("co"),
+                     T.parse_amount("grosschargeoffamount").alias("gco"), F.col("grossapproval").alias("ga")))
+    agg = (loans.groupBy("lender", "fiscal_year")
+           .agg(F.count("*").alias("n_loans"), F.count_if(F.coalesce("co", F.lit(False))).alias("n_chargeoff"),
+                F.sum("gco").alias("gco"), F.sum("ga").alias("ga")))
+    return agg.select("lender", F.col("fiscal_year").cast("int"), "n_loans", "n_chargeoff",
+                      (F.col("n_chargeoff") / F.col("n_loans")).alias("chargeoff_rate"),
+                      _ratio(F.coalesce("gco", F.lit(0)), F.col("ga")).alias("amount_rate"))

@@ -87,3 +87,14 @@ def test_inventory_does_not_read_object_contents(spark, sf001):
     schemas = [line for line in plan.split("\n") if "landed_objects" in line or "ReadSchema" in line]
     assert all("head:binary" not in s for s in schemas)
     assert t.landed_objects.count() > 0
+
+
+def test_lender_charge_off_rates_cover_every_dated_named_loan(spark, sf001):
+    staged = _release_loans(spark, sf001)
+    n = staged.filter(F.col("lender").isNotNull() & F.col("approvaldate").isNotNull()).count()
+    rates = lending.lender_charge_off_rates(spark, sf001)
+    assert rates.agg(F.sum("n_loans")).first()[0] == n
+    assert rates.filter((F.col("chargeoff_rate") < 0) | (F.col("chargeoff_rate") > 1)).count() == 0
+    # name variants of one lender count together: one row per fiscal year for the merged name
+    harbor = rates.filter(F.col("lender").contains("HARBORLINE"))
+    assert harbor.count() == harbor.select("fiscal_year").distinct().count()
