@@ -98,3 +98,29 @@ def test_lender_charge_off_rates_cover_every_dated_named_loan(spark, sf001):
     # name variants of one lender count together: one row per fiscal year for the merged name
     harbor = rates.filter(F.col("lender").contains("HARBORLINE"))
     assert harbor.count() == harbor.select("fiscal_year").distinct().count()
+
+
+def test_approximate_queries_within_stated_error(spark, sf001):
+    from creditlens.jobs import analytics
+    from creditlens.plans.sketches import borrower_identity
+    t = Landing(spark, sf001)
+    recs = t.loan_records.filter(F.col("borrname").isNotNull())
+    exact = {r.state: r.n for r in recs.groupBy(F.upper(F.trim("borrstate")).alias("state"))
+             .agg(F.countDistinct(borrower_identity(recs)).alias("n")).collect()}
+    est = {r.state: r.est_borrowers for r in analytics.approx_distinct_borrowers(spark, sf001).collect()}
+    assert set(est) == set(exact)
+    for state, n in exact.items():
+        tolerance = 0.05 * n if n >= 1000 else 50
+        assert abs(est[state] - n) <= tolerance, state
+    staged = _release_loans(spark, sf001).filter(F.col("grossapproval").isNotNull())
+    amounts = {}
+    for r in staged.select("program", "dataset", "grossapproval").collect():
+        amounts.setdefault((r.program, r.dataset), []).append(r.grossapproval)
+    for r in analytics.approx_loan_amount_quantiles(spark, sf001).collect():
+        values = sorted(amounts[(r.program, r.dataset)])
+        n = len(values)
+        assert r.n == n
+        for q, got in ((0.1, r.p10), (0.5, r.p50), (0.9, r.p90)):
+            target = max(1, -(-int(q * n * 1000) // 1000))  # ceil(q * n) without float drift
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
