@@ -143,3 +143,31 @@ def test_rank_within_groups_splits_hot_group_exactly(spark):
     for g, members in by_group.items():
         for pos, (key, no) in enumerate(sorted(members), start=1):
             assert got[(g, key, no)] == pos
+
+
+def test_lender_clusters_on_landed_names_match_brute_force(spark, sf0001):
+    recs = read_table(spark, sf0001, "loan_records")
+    got = {r.raw_name: (r.cluster, r.cluster_size) for r in E.lender_name_clusters(recs).collect()}
+    raw = (recs.select(F.explode(F.array("bank_name", "cdc_name", "thirdpartylender_name")).alias("raw_name"))
+           .filter("raw_name is not null").distinct().withColumn("nf", E.lender_normal_form("raw_name")))
+    nf = {r.raw_name: r.nf for r in raw.collect()}
+    assert set(got) == set(nf)
+    forms = sorted(set(nf.values()))
+    uf = UnionFind()
+    for f in forms:
+        uf.find(f)
+    by_len = {}
+    for f in forms:
+        by_len.setdefault(len(f), []).append(f)
+    for f in forms:
+        if len(f) < 8:
+            continue
+        same = [o for o in by_len.get(len(f), []) if o > f]
+        for other in same + by_len.get(len(f) + 1, []):
+            if _edit1(f, other):
+                uf.union(f, other)
+    sizes = {}
+    for r, f in nf.items():
+        sizes.setdefault(uf.find(f), set()).add(r)
+    for r, f in nf.items():
+        assert got[r] == (uf.find(f), len(sizes[uf.find(f)])), r
