@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from creditlens.operators.components import connected_components
@@ -85,8 +88,9 @@ def test_lender_clusters_match_pairwise_edit_distance(spark):
     assert got["SHORT"][0] != got["SHORX"][0]  # under 8 characters: not linked
 
 
-def test_borrower_entities_match_union_find(spark, sf0001):
-    recs = read_table(spark, sf0001, "loan_records")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_borrower_entities_match_union_find(spark, data_dir, scale):
+    recs = read_table(spark, os.path.join(data_dir, scale), "loan_records")
     got = {(r.object_key, r.record_no): (r.entity, r.entity_size)
            for r in E.borrower_entity_resolution(recs).collect()}
     keys = recs.select("object_key", "record_no", E.borrower_key("borrname", "borrzip").alias("n"),
