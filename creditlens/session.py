@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +35,18 @@ def build_session(master: str | None = None, app: str = "creditlens",
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors' Python workers, unless the session has done so.
+
+    Functions that run in Python workers are found there by module name.
+    """
+    package = Path(__file__).resolve().parent
+    name = f"{package.name}.zip"
+    if package.suffix != ".zip" and name not in spark.sparkContext._python_includes:
+        base = Path(tempfile.mkdtemp()) / package.name
+        spark.sparkContext.addPyFile(shutil.make_archive(str(base), "zip", package.parent, package.name))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job scratch data.
 
