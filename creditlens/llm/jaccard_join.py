@@ -11,9 +11,11 @@ with a common prefix element need comparing. The steps:
 3. Elements of few nodes give pairs of nodes. Pairs that can't overlap enough, by their
    sizes and the number of elements in common, go; the others are verified on their whole sets.
 4. Elements of many nodes would give too many pairs. There each node is first compared with a few
-   leaders only, and the links found so far join nodes to components. What is left are
-   pairs from different components, and these are verified like the others. So each link that
-   would join two components is found, but the pairs within a large one aren't made.
+   leaders only, and the links found so far join nodes to components. Nodes outside an element's
+   largest component are then compared with all its nodes, in blocks of limited size that
+   give links only. So each link that would join two components is found, and no pairs are
+   made within a large one. The comparisons, not the rows, can still grow with the square of a
+   group whose texts are all just too different to link.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ COUNT_BITS = 20
 PAGES = 64
 #: Elements of more nodes than this have leaders.
 FEW = 8
+LEADERS = 8
+#: Nodes compared at once with as many others.
+BLOCK = 256
 
 
 def _saved(df: DataFrame, name: str) -> DataFrame:
@@ -116,10 +121,9 @@ def _can_link(percent: int) -> Column:
         (100 + percent) * (F.least("a.shared", "b.shared") + rest) >= percent * (small + large))
 
 
-def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes that are similar, by their whole sets."""
-    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-              .select("node", F.col("first_doc").alias("d")))
+def _node_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """(node, set): the whole sets of the wanted nodes, from one document of each."""
+    wanted = wanted.select("node").distinct().join(nodes, "node").select("node", F.col("first_doc").alias("d"))
     ids = wanted.select("d").distinct()
     texts = docs.join(ids, docs["doc_id"].eqNullSafe(ids["d"]), "left_semi")
 
@@ -131,7 +135,12 @@ def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, perc
 
     # rows may share an id, so the node is computed again
     sets = texts.mapInArrow(build, "node long, set binary").join(wanted.select("node"), "node", "left_semi")
-    sets = _saved(sets.dropDuplicates(["node"]), "sets")
+    return _saved(sets.dropDuplicates(["node"]), "sets")
+
+
+def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes that are similar, by their whole sets."""
+    sets = _node_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs, size)
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("set").alias("y")), "b").select("a", "b", "x", "y"))
 
@@ -147,6 +156,50 @@ def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, perc
     return _saved(both.mapInArrow(compare, "a long, b long"), "links")
 
 
+def _between(members: DataFrame, percent: int, verify: bool) -> DataFrame:
+    """Links (a, b) between different components of each hub's members; without ``verify`` the
+    nodes that could have any, as links (a, a).
+
+    ``members``: hub, node, root, n, shared and, to verify, set.
+    """
+    parts = members.groupBy("hub", "root").agg(F.count("*").alias("k"))
+    hubs = parts.groupBy("hub").agg(F.sum("k").alias("k"), F.max_by("root", F.struct("k", "root")).alias("main"))
+    placed = members.join(hubs, "hub").withColumn(
+        "block", F.pmod(F.xxhash64("node"), F.ceil(F.col("k") / BLOCK))).withColumn("outside", F.col("root") != F.col("main"))
+    held = F.collect_list(F.struct("node", "root", "n", "shared", *(["set"] if verify else [])))
+    every = placed.groupBy("hub", "block").agg(held.alias("y"))
+    outside = placed.filter("outside").groupBy("hub", F.col("block").alias("own")).agg(held.alias("x"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.empty((0, 2), np.int64)]
+            for k in range(batch.num_rows):
+                x, y = (batch.column(c)[k].values for c in (0, 1))
+                (a, ra, na, sa), (b, rb, nb, sb) = ([v.field(f).to_numpy() for f in range(4)] for v in (x, y))
+                small, large = np.minimum.outer(na, nb), np.maximum.outer(na, nb)
+                rest = (percent * large + 99) // 100 - 1
+                may = (ra[:, None] != rb) & (100 * small >= percent * large) & (
+                    (100 + percent) * (np.minimum.outer(sa, sb) + rest) >= percent * (small + large))
+                if not verify:
+                    some = np.concatenate([a[may.any(axis=1)], b[may.any(axis=0)]])
+                    found.append(np.column_stack([some, some]))
+                    continue
+                sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in y.field(4)]
+                starts = np.concatenate([[0], np.cumsum([len(v) for v in sets])])[:-1]
+                joined = np.concatenate(sets)
+                for i in np.flatnonzero(may.any(axis=1)):
+                    own = np.frombuffer(x.field(4)[int(i)].as_buffer(), np.uint64)
+                    at = np.minimum(np.searchsorted(own, joined), len(own) - 1)
+                    common = np.add.reduceat(own[at] == joined, starts, dtype=np.int64)
+                    links = np.flatnonzero(may[i] & (100 * common >= percent * (na[i] + nb - common)))
+                    _, first = np.unique(rb[links], return_index=True)  # one for each component
+                    found.append(np.column_stack([np.full(len(first), a[i]), b[links[first]]]))
+            out = np.unique(np.concatenate(found), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(out[:, 0]), pa.array(out[:, 1])], ["a", "b"])
+
+    return outside.join(every, "hub").select("x", "y").mapInArrow(compare, "a long, b long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of links (a, b): the smallest node that it reaches.
 
@@ -208,28 +261,23 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: st
     near = few.alias("a").join(few.alias("b"), (F.col("a.element") == F.col("b.element"))
                                & (F.col("a.node") < F.col("b.node")) & can_link)
     leader = F.struct("node", "n", "shared")
-    leaders = many.groupBy("element").agg(F.min(leader).alias("x"), F.max(leader).alias("y"), F.min_by(
-        leader, F.xxhash64("node")).alias("z")).select("element", F.inline(F.array_distinct(F.array("x", "y", "z"))))
+    chosen = [F.min_by(leader, F.xxhash64("node", F.lit(k))).alias(f"l{k}") for k in range(LEADERS)]
+    leaders = many.groupBy("element").agg(*chosen).select(
+        "element", F.inline(F.array_distinct(F.array(*(f"l{k}" for k in range(LEADERS))))))
     led = many.alias("a").join(leaders.alias("b"), (F.col("a.element") == F.col("b.element"))
                                & (F.col("a.node") != F.col("b.node")) & can_link)
     ends = [F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")]
     tried = _saved(near.select(*ends).unionByName(led.select(*ends)).distinct(), "tried")
     links = _verify(tried, nodes, docs, size, percent)
 
-    # of elements with many nodes: pairs of nodes from different components
+    # elements with many nodes mostly come from one passage, and then have the same first leader: their hub
     joined = many.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    joined = _saved(joined, "joined")
-    parts = joined.groupBy("element", "root").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    apart = parts.alias("a").join(parts.alias("b"), (F.col("a.element") == F.col("b.element"))
-                                  & (F.col("a.root") < F.col("b.root"))
-                                  & (100 * F.col("a.most") >= percent * F.col("b.least"))
-                                  & (100 * F.col("b.most") >= percent * F.col("a.least")))
-    apart = apart.select(F.col("a.element").alias("element"), F.col("a.root").alias("root"), F.col("b.root").alias("other"))
-    rest = (apart.join(joined, ["element", "root"])
-            .select("element", F.col("other").alias("root"), "node", "n", "shared").alias("a")
-            .join(joined.alias("b"), (F.col("a.element") == F.col("b.element")) & (F.col("a.root") == F.col("b.root"))
-                  & can_link).select(*ends).distinct().join(tried, ["a", "b"], "left_anti"))
-    links = links.unionByName(_verify(_saved(rest, "rest"), nodes, docs, size, percent))
+    hubs = joined.groupBy("element").agg(F.min_by("node", F.xxhash64("node", F.lit(0))).alias("hub"),
+                                         F.min("root").alias("x"), F.max("root").alias("y")).filter("x != y")
+    members = _saved(joined.join(hubs, "element").select("hub", "node", "root", "n", "shared").distinct(), "members")
+    open_nodes = _saved(_between(members, percent, False).select(F.col("a").alias("node")).distinct(), "open")
+    sets = _node_sets(open_nodes, nodes, docs, size)
+    links = links.unionByName(_saved(_between(members.join(sets, "node"), percent, True), "late"))
 
     roots = components(links)
     named = nodes.join(roots, "node").groupBy("root").agg(F.min("first_doc").alias("component"))
