@@ -96,9 +96,9 @@ def presence(pairs: np.ndarray, rows: np.ndarray, buckets: np.ndarray) -> np.nda
 def fit(pairs: np.ndarray, rows: np.ndarray, truth: np.ndarray, earlier: np.ndarray, features: int = 600,
         steps: int = 300, penalty: float = 1e-4) -> Linear:
     """Logistic regression on the buckets most associated with the category, by gradient descent."""
-    category = np.full(max(int(pairs[-1] >> BUCKET_BITS) if len(pairs) else 0, int(rows.max())) + 1, -1)
+    category = np.full(max(int(pairs[-1] >> BUCKET_BITS) if len(pairs) else 0, int(rows.max())) + 1, -1, np.int8)
     category[rows] = truth
-    owner, bucket = category[pairs >> BUCKET_BITS], pairs & ((1 << BUCKET_BITS) - 1)
+    owner, bucket = category[pairs >> BUCKET_BITS], (pairs & ((1 << BUCKET_BITS) - 1)).astype(np.int32)
     yes = np.bincount(bucket[owner == 1], minlength=1 << BUCKET_BITS)
     every = np.bincount(bucket[owner >= 0], minlength=1 << BUCKET_BITS)
     share = truth.mean()
@@ -158,7 +158,7 @@ def predict(texts: pa.Array, models: list[Linear]) -> np.ndarray:
     return 1 / (1 + np.exp(-earlier))
 
 
-def learn(labelled: DataFrame, categories: list[str], max_rows: int = 4000, max_chars: int = 10000,
+def learn(labelled: DataFrame, categories: list[str], max_rows: int = 3000, max_chars: int = 5000,
           text: str = "text") -> list[Linear]:
     """Fit a chain over ``categories``, columns with 0 or 1, in their order.
 
