@@ -6,7 +6,6 @@ job live in a fresh folder under the shared checkpoint root.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +56,9 @@ def series_latest_values(spark: SparkSession, root: str) -> DataFrame:
 def macro_monthly_panel(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
     current = _current_series(t)
-    release = P.latest_release(t)
-    first = dt.date(release.asof.year - 20, 1, 1)
-    return I.macro_monthly_panel(current, first, release.asof.replace(day=1))
+    last = P.latest_release(t).asof.replace(day=1)
+    first = current.filter("value is not null").agg(F.min("obs_date")).first()[0] or last
+    return I.macro_monthly_panel(current, first.replace(day=1), last)
 
 
 def series_revisions(spark: SparkSession, root: str) -> DataFrame:

@@ -7,30 +7,18 @@ scheduler would, and returns the table the stream maintains.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from creditlens.functions import keys as K
-from creditlens.jobs import params as P
-from creditlens.plans.staging import loan_snapshot
 from creditlens.session import work_dir
-from creditlens.sources import sinks
-from creditlens.sources.tables import LANDED_OBJECTS, SERIES_DOCS, Landing
+from creditlens.sources.tables import LANDED_OBJECTS, LOAN_RECORDS, SERIES_DOCS, Landing
 from creditlens.streaming import ingest
 
 
 def auto_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Land each loan pull in turn and let the ingest stream pick up only the new files."""
-    t = Landing(spark, root)
+    """Stream the landed loan records into the raw table; a second run finds nothing new."""
     out = work_dir(spark, "auto_ingest_stream")
-    landing, table, ckpt = f"{out}/landing", f"{out}/raw", f"{out}/_checkpoint"
-    for asof, run_date in P.loan_snapshots(t):
-        recs = (loan_snapshot(t.loan_records, asof, run_date)
-                .withColumn("dataset", K.loan_dataset()).withColumn("asof", K.loan_asof())
-                .withColumn("run_date", K.loan_run_date()).withColumn("prefix", K.loan_prefix()))
-        for prefix in sinks.LOAN_FILE_COLUMNS:
-            sinks.write_loan_snapshot(recs.filter(F.col("prefix") == prefix), prefix, landing)
-        ingest.auto_ingest_stream(spark, landing, table, ckpt)
-    return ingest.auto_ingest_stream(spark, landing, table, ckpt)
+    records = f"{root.rstrip('/')}/{LOAN_RECORDS}.parquet"
+    ingest.loan_record_stream(spark, records, f"{out}/raw", f"{out}/_checkpoint")
+    return ingest.loan_record_stream(spark, records, f"{out}/raw", f"{out}/_checkpoint")
 
 
 def streaming_file_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from creditlens.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node of an undirected graph.
 
     ``edges`` has string columns ``src`` and ``dst``. Returns (node, component)
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")) \
         .select(F.col("a").alias("node"), "label")
     labels = cut_lineage(labels)
-    for _ in range(max_rounds):
+    while True:
         # neighbour step: the smallest label among a node's neighbours
         hop = (both.join(labels.withColumnRenamed("node", "b"), "b")
                .groupBy("a").agg(F.min("label").alias("nl"))

@@ -28,13 +28,13 @@ def _col(c) -> Column:
 
 
 def lender_normal_form(name) -> Column:
-    """Upper case, '&' as 'AND', punctuation as space, 'NATL' as 'NATIONAL', trailing 'N A' dropped."""
+    """Upper case, '&' as 'AND', no punctuation, 'NATL' as 'NATIONAL', a trailing 'NA' or 'N A' dropped."""
     s = F.upper(_col(name))
     s = F.regexp_replace(s, "&", "AND")
-    s = F.regexp_replace(s, r"[^\p{L}\p{N}\s]", " ")
+    s = F.regexp_replace(s, r"[^\p{L}\p{N}\s]", "")
     s = F.trim(F.regexp_replace(s, r"\s+", " "))
     s = F.regexp_replace(s, r"\bNATL\b", "NATIONAL")
-    s = F.regexp_replace(s, r"(^|\s)N A$", "")
+    s = F.regexp_replace(s, r"(^|\s)N ?A$", "")
     return F.trim(F.regexp_replace(s, r"\s+", " "))
 
 
@@ -60,7 +60,7 @@ def lender_name_clusters(loan_records: DataFrame) -> DataFrame:
                  .select(F.concat(F.lit("0|"), "nf").alias("src"), F.concat(F.lit("0|"), "rest").alias("dst")))
     comps = connected_components(sub_edges.unionByName(ins_edges))
     comps = comps.filter(F.col("node").startswith("0|")).select(
-        F.substring("node", 3, 1_000_000).alias("nf"), F.substring("component", 3, 1_000_000).alias("cluster"))
+        F.col("node").substr(F.lit(3), F.length("node")).alias("nf"), F.col("component").substr(F.lit(3), F.length("component")).alias("cluster"))
     j = names.join(comps, "nf", "left").withColumn("cluster", F.coalesce("cluster", "nf"))
     sizes = j.groupBy("cluster").agg(F.count_distinct("raw_name").alias("cluster_size"))
     return j.join(sizes, "cluster").select("raw_name", "cluster", F.col("cluster_size").cast("bigint"))
@@ -69,7 +69,7 @@ def lender_name_clusters(loan_records: DataFrame) -> DataFrame:
 def borrower_key(text, zip_code) -> Column:
     """Normalised text (suffixes such as LLC or INC dropped at the end) plus the first five ZIP characters."""
     s = F.upper(_col(text))
-    s = F.regexp_replace(s, r"[^\p{L}\p{N}\s]", " ")
+    s = F.regexp_replace(s, r"[^\p{L}\p{N}\s]", "")
     s = F.trim(F.regexp_replace(s, r"\s+", " "))
     s = F.trim(F.regexp_replace(s, r"(\s+(" + "|".join(BORROWER_SUFFIXES) + r"))+$", ""))
     z = F.substring(F.trim(_col(zip_code)), 1, 5)
@@ -95,7 +95,7 @@ def borrower_entity_resolution(loan_records: DataFrame) -> DataFrame:
     comps = connected_components(edges).filter(F.col("node").startswith("0|"))
     j = recs.join(comps, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = j.groupBy("component").agg(F.count("*").alias("entity_size"))
-    label = F.substring("component", 3, 1_000_000)
+    label = F.col("component").substr(F.lit(3), F.length("component"))
     entity = F.concat(F.substring_index(label, "\u0001", 1), F.lit("#"),
                       F.substring_index(label, "\u0001", -1).cast("bigint").cast("string"))
     return j.join(sizes, "component").select("object_key", "record_no", entity.alias("entity"),

@@ -346,6 +346,9 @@ def loan_payoff_curves(snapshot_records: DataFrame, asof) -> DataFrame:
     grid = totals.select("program", "fiscal_year", "n_loans",
                          F.explode(F.sequence(F.lit(0), F.greatest(asof_year - F.col("fiscal_year") + 1, F.lit(0))))
                          .alias("years_since_approval"))
+    # only years that the vintage's last loan, of 30 September, has completed
+    complete = F.make_date(F.col("fiscal_year") + F.col("years_since_approval") + 1, F.lit(9), F.lit(30))
+    grid = grid.filter(complete <= F.lit(asof).cast("date"))
     pif = hist.filter(F.col("k_pif").isNotNull()).groupBy("program", "fiscal_year", F.col("k_pif").alias("k")) \
         .agg(F.sum("n").alias("n_pif"))
     co = hist.filter(F.col("k_co").isNotNull()).groupBy("program", "fiscal_year", F.col("k_co").alias("k")) \

@@ -53,7 +53,7 @@ def charge_off_features(staged: DataFrame) -> DataFrame:
         F.coalesce("borrstate", F.lit("?")).alias("borrstate_f"),
         F.coalesce(T.upper_trim("businesstype"), F.lit("?")).alias("businesstype_f"),
         F.coalesce(T.upper_trim("businessage"), F.lit("?")).alias("businessage_f"),
-        F.log1p(F.coalesce(F.col("grossapproval").cast("double"), F.lit(0.0))).alias("log_amount"),
+        F.log1p(F.greatest(F.col("grossapproval").cast("double"), F.lit(0.0))).alias("log_amount"),
         F.coalesce(T.parse_integer("terminmonths").cast("double"), F.lit(0.0)).alias("term"),
         F.coalesce(F.when(F.col("jobssupported") >= 0, F.col("jobssupported")).cast("double"), F.lit(0.0)).alias("jobs"),
         F.coalesce(T.parse_double("initialinterestrate"), F.lit(0.0)).alias("rate"),
@@ -111,7 +111,7 @@ def sector_imputation_model(staged: DataFrame, model_path: str, seed: int = 42)
         F.coalesce(F.upper("borrname"), F.lit("")).alias("name"),
         F.coalesce(T.lender_key("lender"), F.lit("?")).alias("lender_f"),
         F.coalesce("borrstate", F.lit("?")).alias("state_f"),
-        F.log1p(F.coalesce(F.col("grossapproval").cast("double"), F.lit(0.0))).alias("log_amount"))
+        F.log1p(F.greatest(F.col("grossapproval").cast("double"), F.lit(0.0))).alias("log_amount"))
     rows = cut_lineage(rows)
     known = rows.filter(F.col("sector").isNotNull())
     train, held = known.randomSplit([0.9, 0.1], seed=seed)
@@ -214,10 +214,10 @@ def seasonally_adjusted_formation(state_weekly: DataFrame, window_weeks: int = 5
     trend = F.avg("applications").over(w.rowsBetween(-half, half - 1))
     full = F.count("applications").over(w.rowsBetween(-half, half - 1)) == window_weeks
     r = rows.withColumn("trend", F.when(full, trend)).withColumn("woy", F.weekofyear("week_start"))
-    r = r.withColumn("ratio", F.col("applications") / F.col("trend"))
+    r = r.withColumn("ratio", F.try_divide(F.col("applications"), F.col("trend")))
     raw = r.groupBy("state", "woy").agg(F.avg("ratio").alias("raw"))
-    norm = raw.withColumn("factor", F.col("raw") / F.avg("raw").over(Window.partitionBy("state")))
+    norm = raw.withColumn("factor", F.try_divide(F.col("raw"), F.avg("raw").over(Window.partitionBy("state"))))
     return (r.join(norm.select("state", "woy", "factor"), ["state", "woy"], "left")
             .select("state", "week_start", F.col("applications").cast("bigint"),
                     F.col("factor").alias("seasonal_factor"),
-                    (F.col("applications") / F.col("factor")).alias("adjusted")))
+                    F.try_divide(F.col("applications"), F.col("factor")).alias("adjusted")))

@@ -297,7 +297,7 @@ def loan_snapshot_checks(landed_objects: DataFrame, loan_records: DataFrame, cat
     # only pulls that have listed objects can have records: keep the pushed filter short
     listed = {(r.asof, r.run_date) for r in parts.select("asof", "run_date").distinct().collect()}
     records = loan_records.filter(pulls_condition(loan_records, [p for p in pairs if p in listed]))
-    counts = loan_object_line_feeds(records.join(parts.select("object_key"), "object_key", "left_semi"))
+    counts = loan_object_line_feeds(records)
     parts = (parts.join(counts, "object_key", "left")
              .withColumn("n_lf", F.when(F.col("empty") | ~F.col("has_lf"), 0)
                          .otherwise(F.coalesce("n_lf", F.lit(0))))
@@ -379,8 +379,7 @@ def csv_record_counts(formation_records: DataFrame, formation_weeks: DataFrame,
 
 def _formation_chars(objs: DataFrame, per_object: DataFrame) -> DataFrame:
     """Characters of each formation file: bytes less the multibyte excess of head and cells."""
-    head_text = decoded_text("head")
-    head_excess = F.octet_length(F.substring_index(head_text, "\n", 1)) - F.length(F.substring_index(head_text, "\n", 1))
+    head_excess = F.octet_length("head") - F.length(decoded_text("head"))
     return (objs.join(per_object, "object_key", "left")
             .withColumn("n_chars", (F.col("size_bytes") - head_excess
                                     - F.coalesce("excess", F.lit(0))).cast("bigint")))

@@ -624,7 +624,7 @@ SELECT dataset, CAST(year(appr) + CASE WHEN month(appr) >= 10 THEN 1 ELSE 0 END
        CAST(sum(added) AS BIGINT) AS n_added,
        CAST(sum(CASE WHEN late THEN added ELSE 0 END) AS BIGINT) AS n_late,
        CAST(sum(CASE WHEN late THEN amt * added END) AS DECIMAL(38,2)) AS late_amount
-FROM j WHERE added > 0 GROUP BY ALL
+FROM j WHERE added > 0 AND dataset IN (SELECT dataset FROM ca) GROUP BY ALL
 """
 
 CENSUS_DQ_AUDIT = r"""
@@ -1154,7 +1154,7 @@ FROM days d LEFT JOIN streaks s ON d.dataset = s.dataset LEFT JOIN top t ON d.da
 MACRO_MONTHLY_PANEL = ("WITH " + _RELEASE + ",\n" + _cte("cur", INCREMENTAL_SERIES_LOAD) + r"""
 , v AS (SELECT series_id, obs_date, value FROM cur WHERE value IS NOT NULL),
 months AS (
-  SELECT CAST(unnest(generate_series(CAST(make_date(year((SELECT "asof" FROM rel)) - 20, 1, 1) AS TIMESTAMP),
+  SELECT CAST(unnest(generate_series(CAST((SELECT date_trunc('month', min(obs_date)) FROM v) AS TIMESTAMP),
                                      CAST(date_trunc('month', (SELECT "asof" FROM rel)) AS TIMESTAMP),
                                      INTERVAL 1 MONTH)) AS DATE) AS month),
 grid AS (SELECT m.month, last_day(m.month) AS month_end, s.series_id
@@ -1480,7 +1480,7 @@ SELECT g.program, g.fiscal_year, CAST(g.k AS INTEGER) AS years_since_approval, g
                              AND v.k_pif <= g.k) / g.n_loans AS share_paid_in_full,
   (SELECT count(*) FROM v WHERE v.program IS NOT DISTINCT FROM g.program AND v.fiscal_year = g.fiscal_year
                              AND v.k_co <= g.k) / g.n_loans AS share_charged_off
-FROM grid g
+FROM grid g WHERE make_date(CAST(g.fiscal_year + g.k + 1 AS INTEGER), 9, 30) <= (SELECT "asof" FROM rel)
 """
 
 REFERENCE_SQL = {

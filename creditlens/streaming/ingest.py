@@ -14,12 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creditlens.functions import keys as K
 from creditlens.plans import quality as Q
 from creditlens.plans import series as S
 from creditlens.session import path_exists, sized_broadcast
 from creditlens.sources.sinks import LOAN_FILE_COLUMNS
 
 LANDED_OBJECTS_SCHEMA = "object_key string, size_bytes bigint, last_modified timestamp, etag string, head binary"
+LOAN_RECORDS_SCHEMA = "object_key string, record_no bigint, borrname string, grossapproval string"
 SERIES_DOCS_SCHEMA = "object_key string, last_modified timestamp, body string"
 
 
@@ -39,11 +41,11 @@ def _batch_writer(table_path: str):
     return write
 
 
-def _run(stream: DataFrame, table_path: str, checkpoint: str, transform=None) -> None:
+def _run(stream: DataFrame, table_path: str, checkpoint: str, transform) -> None:
     writer = _batch_writer(table_path)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        writer(transform(batch) if transform else batch, batch_id)
+        writer(transform(batch, batch_id), batch_id)
 
     q = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -70,7 +72,7 @@ def _loan_file_stream(spark: SparkSession, landing_root: str) -> DataFrame:
 
 
 def _with_lineage():
-    def transform(batch: DataFrame) -> DataFrame:
+    def transform(batch: DataFrame, batch_id: int) -> DataFrame:
         # a multi-line CSV file is read whole by one task, in order, so the
         # increasing id gives each record its position within its file
         ordered = batch.withColumn("_seq", F.monotonically_increasing_id())
@@ -91,16 +93,30 @@ def auto_ingest_stream(spark: SparkSession, landing_root: str, table_path: str,
     return read_table(spark, table_path)
 
 
+def loan_record_stream(spark: SparkSession, records_path: str, table_path: str, checkpoint: str) -> DataFrame:
+    """Move the loan records of newly arrived Parquet files into the raw table once each, keys and text unchanged."""
+    stream = parquet_stream(spark, records_path, LOAN_RECORDS_SCHEMA)
+
+    def transform(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.select("object_key", "record_no", K.loan_dataset().alias("dataset"), K.loan_asof().alias("asof"),
+                            K.loan_run_date().alias("run_date"), "borrname", "grossapproval")
+
+    _run(stream, table_path, checkpoint, transform)
+    return read_table(spark, table_path)
+
+
 # ---------------------------------------------------------------- landed objects
 
 def streaming_file_audit(spark: SparkSession, listing_path: str, table_path: str, checkpoint: str) -> DataFrame:
     """Audit each arriving CSV object once: header, column count, size and missing loan columns."""
     stream = parquet_stream(spark, listing_path, LANDED_OBJECTS_SCHEMA)
 
-    def transform(batch: DataFrame) -> DataFrame:
+    def transform(batch: DataFrame, batch_id: int) -> DataFrame:
         objs = batch.dropDuplicates(["object_key"])
-        if path_exists(spark, table_path):
-            objs = objs.join(read_table(spark, table_path).select("object_key"), "object_key", "left_anti")
+        if batch_id and path_exists(spark, table_path):
+            # a batch that runs again after a stop replaces what it wrote before, so that doesn't count as seen
+            seen = spark.read.parquet(table_path).filter(F.col("batch_id") != batch_id)
+            objs = objs.join(seen.select("object_key"), "object_key", "left_anti")
         headers = Q.csv_headers(objs)
         missing = Q.missing_columns(headers)
         return (headers.join(objs.select("object_key", F.col("size_bytes").alias("length")), "object_key")
