@@ -17,6 +17,10 @@ from creditlens.llm import (bpe, chat_windows, decontamination, jaccard_join, la
 from creditlens.session import ship_package, work_dir
 
 
+#: Labels, chosen by a hash of the id, from which toxic documents are learnt.
+LABELLED_ROWS = 4000
+
+
 def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -89,7 +93,9 @@ def toxic_documents(spark: SparkSession, root: str, threshold: float = 0.3) -> D
     """
     docs = documents(spark, root).select("doc_id", "text")
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
-    models = toxicity.learn(docs.join(labels, "doc_id"), ["junk", "toxic"])
+    # a bounded sample of labels, so that only their texts are gathered
+    sample = labels.dropna().orderBy(F.xxhash64("doc_id"), "doc_id", "junk", "toxic").limit(LABELLED_ROWS)
+    models = toxicity.learn(docs.join(F.broadcast(sample), "doc_id"), ["junk", "toxic"])
     found = toxicity.score(docs, models, ["p_junk", "p_toxic"])
     return found.filter(F.col("p_toxic") >= threshold).select("doc_id", "p_toxic", "p_junk")
 
