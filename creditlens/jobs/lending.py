@@ -83,7 +83,7 @@ def industry_region_funding(spark: SparkSession, root: str) -> DataFrame:
 
 def dominant_lenders(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return M.dominant_lenders(_release_loans(t), t.geo_areas, by="metro", k=5)
+    return M.dominant_lenders(_release_loans(t), t.geo_areas)
 
 
 def monthly_lending_volume(spark: SparkSession, root: str) -> DataFrame:

@@ -33,7 +33,7 @@ def _passing(t: Landing, run_dates=None) -> DataFrame:
     return I.passing_observations(G.stage_series(t.series_docs, t.catalog), _series_verdicts(t, dates))
 
 
-def _current_series(t: Landing) -> DataFrame:
+def current_series(t: Landing) -> DataFrame:
     return I.merge_series(None, _passing(t))
 
 
@@ -50,12 +50,12 @@ def incremental_series_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def series_latest_values(spark: SparkSession, root: str) -> DataFrame:
-    return I.series_latest_values(_current_series(Landing(spark, root)))
+    return I.series_latest_values(current_series(Landing(spark, root)))
 
 
 def macro_monthly_panel(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    current = _current_series(t)
+    current = current_series(t)
     last = P.latest_release(t).asof.replace(day=1)
     first = current.filter("value is not null").agg(F.min("obs_date")).first()[0] or last
     return I.macro_monthly_panel(current, first.replace(day=1), last)
@@ -78,12 +78,12 @@ def _release_loans(t: Landing) -> DataFrame:
 
 def lending_by_regime(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return I.lending_by_regime(_release_loans(t), _current_series(t), threshold=50.0)
+    return I.lending_by_regime(_release_loans(t), current_series(t), threshold=50.0)
 
 
 def rate_volume_correlation(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return I.rate_volume_correlation(_current_series(t), _release_loans(t), P.latest_release(t).asof)
+    return I.rate_volume_correlation(current_series(t), _release_loans(t), P.latest_release(t).asof)
 
 
 # ---------------------------------------------------------------- loans

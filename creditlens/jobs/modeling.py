@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.jobs import params as P
-from creditlens.jobs.loads import _current_series
+from creditlens.jobs.loads import current_series
 from creditlens.operators.asof import monthly_in_force
 from creditlens.plans import marts as M
 from creditlens.plans import models as ML
@@ -42,7 +42,7 @@ def loan_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     release = P.latest_release(t)
     monthly = M.monthly_lending_volume(_release_loans(t)).select("program", "month", "n_loans")
     first = monthly.agg(F.min("month")).first()[0]
-    current = _current_series(t).filter((F.col("series_id") == "FEDFUNDS") & F.col("value").isNotNull())
+    current = current_series(t).filter((F.col("series_id") == "FEDFUNDS") & F.col("value").isNotNull())
     rates = monthly_in_force(current, "series_id", "obs_date", "value", first, release.asof.replace(day=1))
     return ML.loan_volume_forecast(monthly, rates.select("month", "value"), release.asof,
                                    work_dir(spark, "loan_volume_forecast"))

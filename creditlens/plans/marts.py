@@ -70,26 +70,24 @@ def industry_region_funding(staged: DataFrame, geo: DataFrame) -> DataFrame:
                       F.rank().over(region.orderBy(F.desc("amount"))).cast("int").alias("rank_in_region"))
 
 
-def dominant_lenders(staged: DataFrame, geo: DataFrame, by: str = "metro", k: int = 5) -> DataFrame:
-    """Top ``k`` named lenders by amount per metro or sector, with market share."""
-    lender = T.lender_key("lender")
-    if by == "metro":
-        metros = sized_broadcast(geo.filter(F.col("metro").isNotNull())
-                                 .select(F.col("state").alias("_st"), F.upper("county").alias("_cty"), "metro"))
-        loans = staged.join(metros, (staged.projectstate == metros._st)
-                            & (F.upper(F.trim(staged.projectcounty)) == metros._cty), "inner")
-        market = F.col("metro")
-    elif by == "sector":
-        loans, market = staged, F.col("sector")
-    else:
-        raise ValueError("by must be 'metro' or 'sector'")
-    agg = (loans.filter(market.isNotNull() & lender.isNotNull())
-           .groupBy(market.alias("market"), lender.alias("lender"))
+def dominant_lenders(staged: DataFrame, geo: DataFrame, k: int = 5) -> DataFrame:
+    """Top ``k`` named lenders by amount in each metro and in each sector, with market share.
+
+    Each loan counts in the metro of its project county and in its sector, if it has one.
+    """
+    metros = sized_broadcast(geo.filter(F.col("metro").isNotNull())
+                             .groupBy(F.col("state").alias("_st"), F.upper("county").alias("_cty"))
+                             .agg(F.min("metro").alias("metro")))
+    loans = staged.join(metros, (staged.projectstate == metros._st)
+                        & (F.upper(F.trim(staged.projectcounty)) == metros._cty), "left")
+    markets = F.array(*[F.struct(F.lit(kind).alias("market_type"), F.col(kind).alias("market")) for kind in ("metro", "sector")])
+    agg = (loans.select(T.lender_key("lender").alias("lender"), "grossapproval", F.inline(markets))
+           .filter("market is not null and lender is not null").groupBy("market_type", "market", "lender")
            .agg(F.count("*").alias("n_loans"), F.coalesce(_money_sum(), F.lit(0).cast(MONEY)).alias("amount")))
-    w = Window.partitionBy("market")
+    w = Window.partitionBy("market_type", "market")
     ranked = agg.select("*", _ratio(F.col("amount"), F.sum("amount").over(w)).alias("share"),
                         F.row_number().over(w.orderBy(F.desc("amount"), F.asc("lender"))).alias("rank"))
-    return ranked.filter(F.col("rank") <= k).select("market", F.col("rank").cast("int"), "lender",
+    return ranked.filter(F.col("rank") <= k).select("market_type", "market", F.col("rank").cast("int"), "lender",
                                                     "n_loans", "amount", "share")
 
 

@@ -192,18 +192,22 @@ GROUP BY p.lender, t.top_state, t.top_k
 
 DOMINANT_LENDERS = _STAGED_RELEASE + r"""
 , metros AS (SELECT state, upper(county) AS county, metro FROM geo_areas WHERE metro IS NOT NULL),
-agg AS (
-  SELECT m.metro AS market, upper(trim(regexp_replace(s.lender, '\s+', ' ', 'g'))) AS lender, count(*) AS n_loans,
-         coalesce(CAST(sum(s.grossapproval) AS DECIMAL(38,2)), 0) AS amount
+loans AS (
+  SELECT 'metro' AS market_type, m.metro AS market, s.lender, s.grossapproval
   FROM staged s JOIN metros m ON s.projectstate = m.state AND upper(trim(s.projectcounty)) = m.county
-  WHERE s.lender IS NOT NULL GROUP BY ALL),
+  UNION ALL
+  SELECT 'sector', sector, lender, grossapproval FROM staged WHERE sector IS NOT NULL),
+agg AS (
+  SELECT market_type, market, upper(trim(regexp_replace(lender, '\s+', ' ', 'g'))) AS lender, count(*) AS n_loans,
+         coalesce(CAST(sum(grossapproval) AS DECIMAL(38,2)), 0) AS amount
+  FROM loans WHERE lender IS NOT NULL GROUP BY ALL),
 ranked AS (
-  SELECT market, lender, n_loans, amount,
-         CASE WHEN sum(amount) OVER (PARTITION BY market) <> 0
-              THEN CAST(amount AS DOUBLE) / CAST(sum(amount) OVER (PARTITION BY market) AS DOUBLE) END AS share,
-         row_number() OVER (PARTITION BY market ORDER BY amount DESC, lender) AS rank
+  SELECT market_type, market, lender, n_loans, amount,
+         CASE WHEN sum(amount) OVER (PARTITION BY market_type, market) <> 0
+              THEN CAST(amount AS DOUBLE) / CAST(sum(amount) OVER (PARTITION BY market_type, market) AS DOUBLE) END AS share,
+         row_number() OVER (PARTITION BY market_type, market ORDER BY amount DESC, lender) AS rank
   FROM agg)
-SELECT market, CAST(rank AS INTEGER) AS rank, lender, n_loans, CAST(amount AS DECIMAL(38,2)) AS amount, share
+SELECT market_type, market, CAST(rank AS INTEGER) AS rank, lender, n_loans, CAST(amount AS DECIMAL(38,2)) AS amount, share
 FROM ranked WHERE rank <= 5
 """
 

@@ -111,7 +111,8 @@ def test_dominant_lenders_ranks_and_ties(spark):
         ("72", "C BANK", Decimal("10")), ("72", None, Decimal("1000")), (None, "A BANK", Decimal("5")),
     ], "sector string, lender string, grossapproval decimal(18,2)")
     rows = M.dominant_lenders(staged.withColumn("projectstate", F.lit(None).cast("string"))
-                              .withColumn("projectcounty", F.lit(None).cast("string")), None, by="sector", k=2)
+                              .withColumn("projectcounty", F.lit(None).cast("string")),
+                              spark.createDataFrame([], "state string, county string, metro string"), k=2)
     got = [(r.rank, r.lender, r.n_loans, float(r.amount)) for r in rows.orderBy("rank").collect()]
     assert got == [(1, "A BANK", 1, 100.0), (2, "B BANK", 1, 100.0)]
     share = rows.filter("rank = 1").first().share
