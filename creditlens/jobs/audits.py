@@ -9,10 +9,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditlens.jobs import params as P
 from creditlens.plans import quality as Q
 from creditlens.plans import series as S
+from creditlens.session import cut_lineage, work_dir
 from creditlens.sources.tables import Landing
 
 _AUDIT = ["dataset", "run_date", "passed", "reason", "n_obs", "latest_date", "age_days", "max_age_days"]
@@ -73,14 +75,23 @@ def series_value_quality(spark: SparkSession, root: str) -> DataFrame:
     return S.series_value_quality(Landing(spark, root).series_docs)
 
 
+def _reported(audit: DataFrame, source: str) -> DataFrame:
+    """Save the audit and beside it the run report: datasets passed and exit code for each run date."""
+    out = work_dir(audit.sparkSession, f"{source}_dq_audit")
+    audit.select(*_AUDIT).write.parquet(f"{out}/audit")
+    saved = audit.sparkSession.read.parquet(f"{out}/audit")
+    Q.dq_run_summary(saved.withColumn("source", F.lit(source))).write.parquet(f"{out}/run_report")
+    return saved
+
+
 def fred_dq_audit(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return Q.fred_dq_audit(t.series_docs, t.catalog, P.series_run_dates(t)).select(*_AUDIT)
+    return _reported(Q.fred_dq_audit(t.series_docs, t.catalog, P.series_run_dates(t)), "fred")
 
 
 def bls_dq_audit(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return Q.bls_dq_audit(t.series_docs, t.catalog, P.series_run_dates(t)).select(*_AUDIT)
+    return _reported(Q.bls_dq_audit(t.series_docs, t.catalog, P.series_run_dates(t)), "bls")
 
 
 def csv_headers(spark: SparkSession, root: str) -> DataFrame:
@@ -152,4 +163,4 @@ def dq_all_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def dq_failure_streaks(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return Q.dq_failure_streaks(_verdicts(t, _range_dates(t)))
+    return Q.dq_failure_streaks(cut_lineage(_verdicts(t, _range_dates(t))))

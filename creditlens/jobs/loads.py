@@ -1,7 +1,8 @@
 """Incremental loads, series marts and the daily / weekly / quarterly entry points.
 
-``job(spark, root) -> DataFrame`` over a landing zone; tables maintained by a
-job live in a fresh folder under the shared checkpoint root.
+``job(spark, root) -> DataFrame`` over a landing zone. Jobs that maintain a table keep it and its
+ledger in ``target``, so that later runs load only what is new; without a target they start
+afresh in a folder under the shared checkpoint root.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from creditlens.plans import marts as M
 from creditlens.plans import quality as Q
 from creditlens.plans import staging as G
 from creditlens.plans.loads import LoanTable, SeriesTable
-from creditlens.session import cut_lineage, work_dir
+from creditlens.session import cut_lineage, landing_dir, work_dir
 from creditlens.sources.tables import Landing
 
 
@@ -37,11 +38,11 @@ def current_series(t: Landing) -> DataFrame:
     return I.merge_series(None, _passing(t))
 
 
-def incremental_series_load(spark: SparkSession, root: str) -> DataFrame:
+def incremental_series_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Load passing pulls in two batches (the second replays the first) into a ledgered table."""
     t = Landing(spark, root)
     dates = P.series_run_dates(t)
-    table = SeriesTable(spark, work_dir(spark, "incremental_series_load"))
+    table = SeriesTable(spark, target or work_dir(spark, "incremental_series_load"))
     passing = _passing(t, dates)
     half = dates[: max(1, len(dates) // 2)]
     table.load(passing.filter(F.col("run_date").isin(half)))
@@ -124,20 +125,24 @@ def _current_counts(table: LoanTable) -> DataFrame:
     return current.groupBy("dataset", "asof", "run_date").agg(F.count("*").alias("n_records"))
 
 
-def incremental_loan_load(spark: SparkSession, root: str) -> DataFrame:
+def incremental_loan_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     t = Landing(spark, root)
-    table = _load_current(spark, t, _all_loan_verdicts(t), work_dir(spark, "incremental_loan_load"))
+    table = _load_current(spark, t, _all_loan_verdicts(t), target or work_dir(spark, "incremental_loan_load"))
     counts = _current_counts(table)
     if counts is None:
         return spark.createDataFrame([], "dataset string, asof date, run_date date, n_records bigint")
     return counts.select("dataset", "asof", "run_date", F.col("n_records").cast("bigint"))
 
 
-def quarterly_loan_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Audit the newest release, stage and quarantine it, load passing datasets, rebuild marts."""
+def quarterly_loan_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Audit the newest release, stage and quarantine it, load passing datasets, rebuild the lending marts.
+
+    ``target`` holds the loan table of all runs. The run's folder also gets ``run_report``, with an
+    exit code of 1 if any dataset failed.
+    """
     t = Landing(spark, root)
     release = P.latest_release(t)
-    out = work_dir(spark, "quarterly_loan_refresh")
+    out = landing_dir(spark, "quarterly_loan_refresh", target)
     # every pull up to this release is checked once; the release's own rows give its roll-up
     pulls = [p for p in P.loan_snapshots(t) if p <= (release.asof, release.run_date)]
     checks = cut_lineage(Q.loan_snapshot_checks(t.landed_objects, t.loan_records, t.catalog, pulls))
@@ -145,14 +150,14 @@ def quarterly_loan_refresh(spark: SparkSession, root: str) -> DataFrame:
     rollup = Q.check_rollup(release_checks).select("dataset", F.col("status").alias("audit_status"))
     staged = G.loan_quarantine_reasons(G.stage_loans(G.loan_snapshot(t.loan_records, release.asof,
                                                                      release.run_date)))
-    staged.filter(F.size("reasons") > 0).write.mode("overwrite").partitionBy("dataset").parquet(f"{out}/quarantine")
-    staged.filter(F.size("reasons") == 0).drop("reasons").write.mode("overwrite") \
-        .partitionBy("dataset").parquet(f"{out}/clean")
-    table = _load_current(spark, t, Q.loan_verdicts(checks), f"{out}/loans")
+    staged.withColumn("quarantined", F.size("reasons") > 0).write.partitionBy("quarantined", "dataset").parquet(f"{out}/staged")
+    table = _load_current(spark, t, Q.loan_verdicts(checks), f"{target.rstrip('/') if target else out}/loans")
     current = table.current()
     if current is not None:
-        M.industry_region_funding(current, t.geo_areas).write.mode("overwrite").parquet(f"{out}/marts/industry_region_funding")
-        M.monthly_lending_volume(current).write.mode("overwrite").parquet(f"{out}/marts/monthly_lending_volume")
+        for mart in (M.industry_region_funding, M.dominant_lenders, M.county_funding_by_metro):
+            mart(current, t.geo_areas).write.parquet(f"{out}/marts/{mart.__name__}")
+        for mart in (M.monthly_lending_volume, M.sector_funding_trend, M.lender_concentration_index):
+            mart(current).write.parquet(f"{out}/marts/{mart.__name__}")
     counts = _current_counts(table)
     cat = t.catalog.filter((F.col("source") == "sba") & Q.is_loan_dataset()).select("dataset", "position")
     j = cat.join(rollup, "dataset", "left")
@@ -163,6 +168,10 @@ def quarterly_loan_refresh(spark: SparkSession, root: str) -> DataFrame:
                      F.lit(None).cast("bigint").alias("n_records"))
     loaded = ((F.col("audit_status") == "PASS") & (F.col("asof") == F.lit(release.asof))
               & (F.col("run_date") == F.lit(release.run_date)))
+    passed = F.coalesce(F.col("audit_status") == "PASS", F.lit(False))
+    Q.dq_run_summary(cat.join(rollup, "dataset", "left").select(
+        F.lit("sba").alias("source"), F.lit(release.run_date).alias("run_date"), passed.alias("passed"))) \
+        .write.parquet(f"{out}/run_report")
     return j.select("dataset", "audit_status", F.coalesce(loaded, F.lit(False)).alias("loaded"),
                     F.col("asof").alias("current_asof"), F.col("run_date").alias("current_run_date"),
                     F.col("n_records").cast("bigint"))

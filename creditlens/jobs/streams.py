@@ -1,7 +1,8 @@
 """Streaming jobs over a landing zone: ``job(spark, root) -> DataFrame``.
 
 Each job runs its stream more than once against the same checkpoint, as a
-scheduler would, and returns the table the stream maintains.
+scheduler would, and returns the table the stream maintains. With a ``target`` folder the
+table and checkpoint stay there, and the next call goes on from them.
 """
 
 from __future__ import annotations
@@ -13,24 +14,24 @@ from creditlens.sources.tables import LANDED_OBJECTS, LOAN_RECORDS, SERIES_DOCS,
 from creditlens.streaming import ingest
 
 
-def auto_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+def auto_ingest_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Stream the landed loan records into the raw table; a second run finds nothing new."""
-    out = work_dir(spark, "auto_ingest_stream")
+    out = target or work_dir(spark, "auto_ingest_stream")
     records = f"{root.rstrip('/')}/{LOAN_RECORDS}.parquet"
     ingest.loan_record_stream(spark, records, f"{out}/raw", f"{out}/_checkpoint")
     return ingest.loan_record_stream(spark, records, f"{out}/raw", f"{out}/_checkpoint")
 
 
-def streaming_file_audit(spark: SparkSession, root: str) -> DataFrame:
-    out = work_dir(spark, "streaming_file_audit")
+def streaming_file_audit(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    out = target or work_dir(spark, "streaming_file_audit")
     listing = f"{root.rstrip('/')}/{LANDED_OBJECTS}.parquet"
     ingest.streaming_file_audit(spark, listing, f"{out}/audit", f"{out}/_checkpoint")
     return ingest.streaming_file_audit(spark, listing, f"{out}/audit", f"{out}/_checkpoint")
 
 
-def streaming_series_latest(spark: SparkSession, root: str) -> DataFrame:
+def streaming_series_latest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     t = Landing(spark, root)
-    out = work_dir(spark, "streaming_series_latest")
+    out = target or work_dir(spark, "streaming_series_latest")
     docs = f"{root.rstrip('/')}/{SERIES_DOCS}.parquet"
     ingest.streaming_series_latest(spark, docs, t.catalog, f"{out}/latest", f"{out}/_checkpoint")
     return ingest.streaming_series_latest(spark, docs, t.catalog, f"{out}/latest", f"{out}/_checkpoint")

@@ -15,7 +15,7 @@ import logging
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
-from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer,
+from pyspark.ml.feature import (FeatureHasher, HashingTF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer,
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -118,10 +118,12 @@ def sector_imputation_model(staged: DataFrame, model_path: str, seed: int = 42)
     label = StringIndexer(inputCol="sector", outputCol="label", handleInvalid="keep")
     tok = RegexTokenizer(inputCol="name", outputCol="tokens", pattern=r"[^A-Z0-9]+", toLowercase=False)
     tf = HashingTF(inputCol="tokens", outputCol="name_vec", numFeatures=1 << 14)
-    cat_stages, cat_vecs = _categorical_stages(["lender_f", "state_f"])
-    assembler = VectorAssembler(inputCols=["name_vec"] + cat_vecs + ["log_amount"], outputCol="features")
+    # hashed, so that neither the model nor the driver grows with the number of lenders
+    lender = FeatureHasher(inputCols=["lender_f"], outputCol="lender_vec", numFeatures=1 << 14)
+    cat_stages, cat_vecs = _categorical_stages(["state_f"])
+    assembler = VectorAssembler(inputCols=["name_vec", "lender_vec"] + cat_vecs + ["log_amount"], outputCol="features")
     nb = NaiveBayes(modelType="multinomial", smoothing=1.0)
-    model = Pipeline(stages=[label, tok, tf] + cat_stages + [assembler, nb]).fit(train)
+    model = Pipeline(stages=[label, tok, tf, lender] + cat_stages + [assembler, nb]).fit(train)
     acc = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(model.transform(held)) \
         if held.limit(1).count() > 0 else None
     model.write().overwrite().save(f"{model_path}/pipeline")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+import time
 import uuid
 from pathlib import Path
 
@@ -71,6 +72,21 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "creditlens", *parts, uuid.uuid4().hex])
 
 
+def landing_dir(spark: SparkSession, job: str, target: str | None = None) -> str:
+    """Where one run of a landing job writes: a new version under ``target``, or else a fresh work folder.
+
+    Runs never remove what is there. Readers take the newest version of each snapshot, so
+    landing a day again replaces that day.
+    """
+    return f"{target.rstrip('/')}/version={time.time_ns()}" if target else work_dir(spark, job)
+
+
+def newest_version(df: DataFrame, keys: list[str], version: str = "version") -> DataFrame:
+    """Rows of the greatest version of each combination of ``keys`` (few: one for each snapshot or batch)."""
+    newest = df.groupBy(*keys).agg(F.max(version).alias(version))
+    return df.join(newest, [*keys, version], "left_semi").drop(version)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint to the shared checkpoint folder (survives executor loss)."""
     checkpoint_root(df.sparkSession)
@@ -88,6 +104,6 @@ def sized_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system the session can reach."""
+    """Whether a file or folder exists, or any that a glob pattern names, on any file system the session can reach."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+    return bool(jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(jvm_path))

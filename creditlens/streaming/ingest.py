@@ -11,13 +11,15 @@ continuously.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions import keys as K
 from creditlens.plans import quality as Q
 from creditlens.plans import series as S
-from creditlens.session import path_exists, sized_broadcast
+from creditlens.session import newest_version, path_exists, sized_broadcast
 from creditlens.sources.sinks import LOAN_FILE_COLUMNS
 
 LANDED_OBJECTS_SCHEMA = "object_key string, size_bytes bigint, last_modified timestamp, etag string, head binary"
@@ -37,7 +39,8 @@ def parquet_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def _batch_writer(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        # a batch that runs again after a stop becomes a newer attempt, which readers take
+        batch.write.parquet(f"{table_path}/batch_id={batch_id}/attempt={time.time_ns()}")
     return write
 
 
@@ -54,7 +57,7 @@ def _run(stream: DataFrame, table_path: str, checkpoint: str, transform) -> None
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
     """Everything the stream has written so far (batch folders are an implementation detail)."""
-    return spark.read.parquet(table_path).drop("batch_id")
+    return newest_version(spark.read.parquet(table_path), ["batch_id"], "attempt").drop("batch_id")
 
 
 # ---------------------------------------------------------------- loan records
@@ -150,10 +153,9 @@ def streaming_series_latest(spark: SparkSession, docs_path: str, catalog: DataFr
                    F.date_add(F.lit("1970-01-01"), -F.col("b.neg_run")).alias("first_seen_run_date"),
                    F.col("n_documents").cast("bigint")))
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/latest")
-
-    q = (agg.writeStream.outputMode("complete").foreachBatch(each)
+    q = (agg.writeStream.outputMode("complete").foreachBatch(_batch_writer(table_path))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(f"{table_path}/latest")
+    written = spark.read.parquet(table_path)  # every batch holds all series
+    last = written.agg(F.max(F.struct("batch_id", "attempt")).alias("last"))
+    return written.join(F.broadcast(last), F.struct("batch_id", "attempt") == F.col("last"), "left_semi").drop("batch_id", "attempt")
