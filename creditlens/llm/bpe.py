@@ -67,22 +67,44 @@ class Recent(dict):
         return found
 
 
-class Codec:
+def _read(path: str) -> dict:
+    with open(path, encoding="utf-8") as f:
+        return json.load(f)
+
+
+class Decoder:
+    """The tokens of one vocabulary file as a string of bytes with offsets."""
+
+    def __init__(self, spec: dict):
+        letters = _byte_letters()
+        texts = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items()}
+        texts |= {t["id"]: t["content"].encode() for t in spec.get("added_tokens", [])}
+        pieces = [texts.get(i, b"") for i in range(max(texts) + 1)]
+        self.offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
+        self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of token ids; bytes that are no UTF-8 become replacement characters."""
+        out = []
+        for at in range(0, len(ids), 1 << 18):  # bounds the index below
+            part = ids[at:at + (1 << 18)].astype(np.int64)
+            start, length = self.offsets[part], self.offsets[part + 1] - self.offsets[part]
+            ends = np.cumsum(length)
+            index = np.repeat(start - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)
+            out.append(self.bytes[index].tobytes())
+        return b"".join(out).decode("utf-8", "replace")
+
+class Codec(Decoder):
     """Encoder and decoder of one vocabulary file."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
+        spec = _read(path)
+        super().__init__(spec)
         letters = _byte_letters()
-        as_bytes = {t: bytes(letters[c] for c in t) for t in spec["model"]["vocab"]}
-        ids = {t: i for t, i in spec["model"]["vocab"].items()}
+        ids = spec["model"]["vocab"]
+        as_bytes = {t: bytes(letters[c] for c in t) for t in ids}
         special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        size = max([*ids.values(), *special.values()]) + 1
-        self.pieces = [b""] * size
-        for t, i in ids.items():
-            self.pieces[i] = as_bytes[t]
-        for t, i in special.items():
-            self.pieces[i] = t.encode()
+        size = len(self.offsets) - 1
         self.special = {t: np.uint32(i).astype("<u4").tobytes() for t, i in special.items()}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
 
@@ -109,9 +131,7 @@ class Codec:
         self.words = Recent(lambda word: array("I", self.encode_word(word.encode())).tobytes())
         self.spaced = Recent(lambda rest: b"".join(map(self.words.__getitem__, WORDS.findall(" " + rest))))
 
-        self.lengths = [len(p) for p in self.pieces]
-        self.offsets = np.concatenate([[0], np.cumsum(self.lengths)])
-        self.bytes = np.frombuffer(b"".join(self.pieces), np.uint8)
+        self.lengths = np.diff(self.offsets).tolist()
 
     def _compatible(self, left: int, right: int) -> bool:
         """Whether merging the two tokens' joined bytes leaves these two tokens.
@@ -119,7 +139,7 @@ class Codec:
         Undoes their merges from the last to the first. At each step the tokens
         that then touched must not have had a merge that came before the one undone.
         """
-        before = len(self.pieces) + len(self.merged)  # the merge undone last
+        before = len(self.lengths) + len(self.merged)  # the merge undone last
         while True:
             across = self.merged.get((left, right))
             if across is not None:
@@ -187,17 +207,6 @@ class Codec:
             return self._plain(text)
         return b"".join(self.special.get(part) or self._plain(part) for part in self.split_special.split(text))
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of token ids; bytes that are no UTF-8 become replacement characters."""
-        out = []
-        for at in range(0, len(ids), 1 << 18):  # bounds the index below
-            part = ids[at:at + (1 << 18)].astype(np.int64)
-            start, length = self.offsets[part], self.offsets[part + 1] - self.offsets[part]
-            ends = np.cumsum(length)
-            index = np.repeat(start - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)
-            out.append(self.bytes[index].tobytes())
-        return b"".join(out).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def codec(path: str) -> Codec:
@@ -205,6 +214,12 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
+@lru_cache(maxsize=2)
+def decoder(path: str) -> Decoder:
+    """The vocabulary's decoder; workers that only decode do without the encoder's tables."""
+    return Decoder(_read(path))
+
+
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", tokens: str = "tokens") -> DataFrame:
     """Adds ``tokens``, the binary token ids (little-endian, 4 bytes each) of every whole text.
 
@@ -229,7 +244,7 @@ def decode(encoded: DataFrame, vocabulary: str, tokens: str = "tokens", text: st
     schema = encoded.drop(text).withColumn(text, F.lit("")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(vocabulary)
+        own = decoder(vocabulary)
         for batch in batches:
             texts = [own.decode(np.frombuffer(x.as_py() or b"", "<u4")) for x in batch[tokens]]
             kept = [c for c in batch.schema.names if c != text]
