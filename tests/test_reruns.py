@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from creditlens.jobs import extraction, loads, streams
+from creditlens.jobs import extraction, loads, streams, warehouse
 from creditlens.plans.extract import read_series_documents
 from creditlens.sources import sinks
 
@@ -49,3 +49,10 @@ def test_quarterly_refresh_reports_its_exit_code(spark, sf0001, target):
     report = spark.read.parquet(*glob.glob(f"{target}/version=*/run_report")).first()
     assert report.n_total == len(rows)
     assert report.exit_code == (0 if all(r.audit_status == "PASS" for r in rows) else 1)
+
+
+def test_warehouse_passes_its_tests(spark, sf0001, target):
+    sizes = {r.table_name: r.n_rows for r in warehouse.warehouse_build(spark, sf0001, target).collect()}
+    report = spark.read.parquet(*glob.glob(f"{target}/version=*/run_report")).collect()
+    assert set(sizes) == set(warehouse.TABLE_KEYS) and all(sizes.values())
+    assert [r.test for r in report if r.exit_code] == []
