@@ -15,13 +15,17 @@ SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "[^#*$%&|<>]+"
 #: A mark that ends a sentence or clause, before white space or the line's end.
 SENTENCE_END = r"""[.!?;:…。！？]["'”’»)\]]*(\s|$)"""
-#: Marks in a row, three times or more in a line: shouting or noise.
-MARKED_WORDS = r"([!?#*$%&@^~=+]{2,}[^!?#*$%&@^~=+]+){2}[!?#*$%&@^~=+]{2,}"
-#: Items of a menu, a path or a table row.
-NAVIGATION = r"([|»›•→][^|»›•→]*){3}"
-BOILERPLATE = (r"(?i)\b(all rights reserved|terms of (use|service)|privacy policy|cookie policy|uses? cookies|"
-               r"enable javascript|click here|sign (in|up)|log in|subscribe|read more|share this|"
-               r"licensed under|released under the|lorem ipsum)\b")
+#: Marks in a row, as in shouting or noise.
+MARKS = r"[!?#*$%&@^~=+]{2,}"
+#: Marks between the items of a menu, a path or a table row. Quotation marks such as » are none: prose has them too.
+SEPARATORS = r"[|›•→]"
+BOILERPLATE = (r"(?i)\b(all rights reserved|terms of (use|service)|privacy policy|cookie policy|(we )?uses? cookies|"
+               r"enable javascript|click here|sign (in|up)|log in|subscribe( to (our|the|this) \w+)?|read more|share this|"
+               r"(this work is )?licensed under|released under the|lorem ipsum)\b")
+#: A line is noise or a menu if it has three marks or more, and one for every so many words.
+WORDS_PER_MARK = 6
+#: A line is boilerplate if such phrases make up this share of its characters.
+BOILERPLATE_SHARE = 0.2
 _POSITION_BITS = 26
 
 
@@ -48,9 +52,23 @@ def _repeat_words(words: Column, keys: Column) -> Column:
         lambda acc: acc["n"])
 
 
+def _dense(line: Column, marks: str) -> Column:
+    """Whether the marks are three or more, and many for the line's words."""
+    n = F.regexp_count(line, F.lit(marks))
+    return line.rlike(marks) & (n >= 3) & (n * WORDS_PER_MARK >= F.regexp_count(line, F.lit(r"\S+")))
+
+
 def line_fails(line: Column) -> Column:
-    """Whether a line that has a word is no prose: no sentence ends in it, or it is a menu, noise or boilerplate."""
-    return ~line.rlike(SENTENCE_END) | line.rlike(MARKED_WORDS) | line.rlike(NAVIGATION) | line.rlike(BOILERPLATE)
+    """Whether a line that has a word is no prose: no sentence ends in it, or it is a menu, noise or boilerplate.
+
+    Marks and phrases count relative to the line's length, as a whole text can stand on one line.
+    """
+    phrases = F.length(line) - F.length(F.regexp_replace(line, BOILERPLATE, ""))
+    boilerplate = line.rlike(BOILERPLATE) & (phrases >= BOILERPLATE_SHARE * F.length(F.btrim(line, F.lit(SPACES))))
+    # of three marks or more, none counts as the end of a sentence
+    shouted = (line.rlike(MARKS) & (F.regexp_count(line, F.lit(MARKS)) >= 3)
+               & ~F.regexp_replace(line, MARKS, "").rlike(SENTENCE_END))
+    return ~line.rlike(SENTENCE_END) | _dense(line, MARKS) | shouted | _dense(line, SEPARATORS) | boilerplate
 
 
 def apply_quality_rules(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50,

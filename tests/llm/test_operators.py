@@ -123,6 +123,21 @@ def test_quality_rules(spark, odd):
     assert {r.kept for r in result.filter("text is null or trim(text) = ''").collect()} == {False}
 
 
+def test_quality_rules_judge_a_line_by_its_length(spark):
+    # made-up prose on one line, with phrases and marks that short lines fail for
+    phrases = ["read more", "log in", "subscribe", "privacy policy"]
+    whole = [f"{prose(40)} They {p} at home. {prose(40)}" for p in phrases]
+    whole += [" ".join(f"Il dit « {prose(3)} » puis sort. {prose(12)}" for _ in range(4)),
+              " ".join(f"« {w} »" for w in WORDS[:60]) + ".",
+              " ".join(f"What?! {prose(20)} a | b." for _ in range(4))]
+    cut = ["Read more.", "Please log in to comment.", "This work is licensed under the GNU General Public License, version 3.",
+           "Subscribe to our newsletter for weekly updates.", "Home | Latest news | Our shop | Help.", "BUY!! IT!! NOW!! OK."]
+    rows = [(i, x) for i, x in enumerate(whole)] + [(100 + i, f"{whole[0]}\n{x}") for i, x in enumerate(cut)]
+    found = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.clean_text for r in found} == {i: whole[0] if i >= 100 else x for i, x in rows}
+    assert all(r.kept for r in found)
+
+
 def test_reordered_benchmark_passages(spark, odd):
     a, b, c = prose(12), prose(12), prose(12)
     items = spark.createDataFrame([(1, f"{a} {b} {c}"), (1, f"{a} {b} {c}"), (2, "too short"), (3, None)], "item_id long, text string")
