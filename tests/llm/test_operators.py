@@ -2,6 +2,7 @@
 
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -217,3 +218,18 @@ def test_licenses(spark, odd):
     found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted((r.doc_id, r.line, r.license) for r in found.collect()) == [(1, 1, "Apache-2.0"), (3, -1, "MIT")]
     assert license_scan.scan_licenses(odd).count() == 0
+
+
+def test_licenses_over_lines_and_within_paragraphs(spark):
+    texts = dict(license_scan.TEXTS[:4])
+    wrapped = {k: "Copyright (c) 2020 A. Person\n\n" + "\n".join(f" * {x}" for x in textwrap.wrap(t, 70)) for k, t in texts.items()}
+    header = next(t for k, t in license_scan.TEXTS if k == "GPL-3.0")
+    rows = [*wrapped.items(), ("GPL-3.0", "\n".join(["#!/bin/sh", "", *(f"# {x}" for x in textwrap.wrap(header, 60)), prose(90)])),
+            ("MPL-2.0", f"{prose(40)}\nThis work is subject to the terms of\nthe Mozilla Public License, version 2.0.\n{prose(40)}"),
+            ("CC-BY-4.0", f"{prose(40)}\n\n{prose(40)} Licensed under CC BY 4.0. {prose(40)}")]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.line) for r in found) == sorted(
+        [(k, k, 2) for k in texts] + [("GPL-3.0", "GPL-3.0", 2), ("MPL-2.0", "MPL-2.0", 1), ("CC-BY-4.0", "CC-BY-4.0", 2)])
+    two = f"{prose(20)} Released under the MIT License. Released under the BSD 3-Clause License. {prose(20)}"
+    found = license_scan.scan_licenses(spark.createDataFrame([(1, two)], "doc_id long, text string")).collect()
+    assert sorted((r.line, r.license) for r in found) == [(0, "BSD-3-Clause"), (0, "MIT")]
