@@ -30,22 +30,25 @@ def learn(labelled: DataFrame, rows: int = 100, dictionary_bytes: int = 32768,
           text: str = "text", lang: str = "lang") -> dict[str, bytes]:
     """A raw-content dictionary for each language, the most frequent language first.
 
-    Fitted on a bounded sample: of each language about ``rows`` rows (three times
+    Fitted on a bounded sample: of each language about ``rows`` different texts (three times
     as many at most), each of which gives an equal share of ``dictionary_bytes``.
-    Rows are chosen by a hash of their text. Rows without a language or a letter
-    are left out. Raises ValueError if nothing is left.
+    Texts are chosen by their hash, at least one of each language; copies count once. Rows without a
+    language or a letter are left out. Raises ValueError if nothing is left.
     """
     known = labelled.select(F.col(lang).alias("lang"), F.lower(text).alias("text")).filter(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not counts:
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("h", F.xxhash64("text"))
+    draw = F.pmod("h", F.lit(1 << 30)) / float(1 << 30)
+    # copies are merged first, so that the languages' totals come from different texts
+    texts = known.groupBy("lang", "h").agg(F.count("*").alias("n"))
+    found = texts.groupBy("lang").agg(F.sum("n").alias("n"), F.count("*").alias("texts"), F.min(draw).alias("least")).collect()
+    if not found:
         raise ValueError("no labelled text to learn from")
-    # with more rows than needed each has a chance to be taken; with fewer each gives more text
-    chance = F.create_map([F.lit(x) for k, n in counts.items() for x in (k, min(1.0, 2 * rows / n))])
-    share = F.create_map([F.lit(x) for k, n in counts.items() for x in (k, dictionary_bytes // min(rows, n))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    taken = (known.filter(draw < chance[F.col("lang")])
-             .select("lang", F.xxhash64("text").alias("h"), F.substring("text", F.lit(1), share[F.col("lang")]).alias("part"))
+    counts = {r["lang"]: r["n"] for r in found}
+    # with more texts than needed each has a chance to be taken; with fewer each gives more text
+    chance = F.create_map([F.lit(x) for r in found for x in (r["lang"], max(r["least"], min(1.0, 2 * rows / r["texts"])))])
+    share = F.create_map([F.lit(x) for r in found for x in (r["lang"], dictionary_bytes // min(rows, r["texts"]))])
+    taken = (known.filter(draw <= chance[F.col("lang")])
+             .select("lang", "h", F.substring("text", F.lit(1), share[F.col("lang")]).alias("part"))
              .distinct().collect())
     parts: dict[str, list] = {}
     for r in sorted(taken, key=lambda r: (r["h"], r["part"])):

@@ -74,6 +74,16 @@ def test_languages(spark, odd):
         language_id.learn(docs.limit(0))
 
 
+def test_languages_learn_from_different_texts(spark):
+    texts = [f"{w} {i}" for i, w in enumerate(WORDS[:30])]
+    # copies make up nearly all of each language
+    rows = [(t, "x") for t in texts] + [(texts[0], "x")] * 20000 + [("only this one", "y")] * 20000 + [("or that one", "z")] * 20000
+    model = language_id.learn(spark.createDataFrame(rows, "text string, lang string"), rows=20)
+    assert list(model) == ["x", "y", "z"]
+    assert set(model["x"].decode().split("\n")) == set(texts)
+    assert model["y"] == b"only this one" and model["z"] == b"or that one"
+
+
 def test_similar_groups_equal_brute_force(spark, odd):
     rng, texts = random.Random(3), []
     for size in (3, 30, 60, 60):  # families of near copies; the last ones are just about similar
