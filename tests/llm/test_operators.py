@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from creditlens.llm import (bpe, chat_windows, decontamination, jaccard_join, language_id, license_scan, line_dedup,
                             quality_rules, token_counts, toxicity)
 from creditlens.session import ship_package, work_dir
@@ -120,6 +121,15 @@ def test_similar_groups_equal_brute_force(spark, odd):
     assert jaccard_join.similar_groups(odd.limit(0)).count() == 0
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    a, b, c, d = (prose(60) for _ in range(4))
+    rows = [(1, a), (1, b), (1, b), (2, f"{a} end"), (None, c), (None, f"{c} end"), (None, f"{b} end"), (3, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 4 and {(1, a), (1, b), (3, d)} < set(kept)
+    assert [t.startswith(c) for i, t in kept if i is None] == [True]
+
+
 def test_quality_rules(spark, odd):
     good = "\n".join(prose(12) for _ in range(8))
     menu, shout = "\n".join("a | b | c | d" for _ in range(40)), "BUY!! " * 3 + " ".join(WORDS[:60])
