@@ -26,26 +26,22 @@ BOILERPLATE = (r"(?i)\b(all rights reserved|terms of (use|service)|privacy polic
 WORDS_PER_MARK = 6
 #: A line is boilerplate if such phrases make up this share of its characters.
 BOILERPLATE_SHARE = 0.2
-_POSITION_BITS = 26
 
 
 def _repeat_words(words: Column, keys: Column) -> Column:
     """Words within three-word runs that occur twice or more.
 
-    ``keys`` holds for every run its hash, then its position in the low bits, sorted: equal
-    runs are neighbours. Neighbours' words are compared, so equal hashes alone don't count.
+    ``keys`` holds for every run its hash and position, sorted: equal runs are
+    neighbours. Neighbours' words are compared, so equal hashes alone don't count.
     """
-    mask = (1 << _POSITION_BITS) - 1
-
     def same(x: Column, y: Column) -> Column:
-        a, b = x.bitwiseAND(F.lit(mask)).cast("int"), y.bitwiseAND(F.lit(mask)).cast("int")
-        equal = F.shiftright(x, _POSITION_BITS) == F.shiftright(y, _POSITION_BITS)
+        equal = x["hash"] == y["hash"]
         for k in range(3):
-            equal = equal & (F.get(words, a + k) == F.get(words, b + k))
+            equal = equal & (F.get(words, x["at"] + k) == F.get(words, y["at"] + k))
         return F.coalesce(equal, F.lit(False))
 
     repeated = F.filter(keys, lambda x, i: same(x, F.get(keys, i + 1)) | same(x, F.get(keys, i - 1)))
-    places = F.array_sort(F.transform(repeated, lambda x: x.bitwiseAND(F.lit(mask))))
+    places = F.array_sort(F.transform(repeated, lambda x: x["at"].cast("long")))
     return F.aggregate(
         places, F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("n")),
         lambda acc, p: F.struct(p.alias("last"), (acc["n"] + F.least(F.lit(3), p - acc["last"])).alias("n")),
@@ -87,14 +83,13 @@ def apply_quality_rules(docs: DataFrame, min_words: int = 50, max_repeat_percent
     """
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "clean_text", "kept"]
     own, words, keys, lines, good = ("_quality_" + x for x in ("text", "words", "keys", "lines", "good"))
-    mask = (1 << _POSITION_BITS) - 1
     spaces = F.lit(SPACES)
     found = docs.drop(*(c for c in added if c != text)).withColumn(own, F.coalesce(F.col(text), F.lit("")))
     trimmed = F.btrim(own, spaces)
     found = found.withColumn(words, F.when(trimmed == "", F.array().cast("array<string>"))
                              .otherwise(F.split(trimmed, "[ \\t\\n\\x0B\\f\\r]+")))
-    runs = F.transform(F.col(words), lambda x, i: F.xxhash64(x, F.get(F.col(words), i + 1), F.get(F.col(words), i + 2))
-                       .bitwiseAND(F.lit(~mask)).bitwiseOR(i.cast("long")))
+    runs = F.transform(F.col(words), lambda x, i: F.struct(
+        F.xxhash64(x, F.get(F.col(words), i + 1), F.get(F.col(words), i + 2)).alias("hash"), i.alias("at")))
     found = found.withColumn(keys, F.sort_array(F.slice(runs, 1, F.greatest(F.size(words) - 2, F.lit(0)))))
     found = found.withColumn(lines, F.filter(F.split(own, "\n", -1), lambda x: F.btrim(x, spaces) != ""))
     found = found.withColumn(good, F.filter(F.split(own, "\n", -1), lambda x: (F.btrim(x, spaces) == "") | ~line_fails(x)))

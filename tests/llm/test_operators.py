@@ -159,6 +159,13 @@ def test_quality_rules_judge_a_line_by_its_length(spark):
     assert all(r.kept for r in found)
 
 
+def test_repeated_runs_with_nearly_equal_hashes(spark):
+    # the hashes of both runs begin with the same 38 bits
+    text = "x553001 b c p x1125184 b c q x553001 b c r x1125184 b c s"
+    found = quality_rules.apply_quality_rules(spark.createDataFrame([(text,)], "text string")).first()
+    assert found.n_repeat_words == 12
+
+
 def test_reordered_benchmark_passages(spark, odd):
     a, b, c = prose(12), prose(12), prose(12)
     items = spark.createDataFrame([(1, f"{a} {b} {c}"), (1, f"{a} {b} {c}"), (2, "too short"), (3, None)], "item_id long, text string")
