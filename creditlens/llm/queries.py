@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import (bpe, chat_windows, decontamination, jaccard_join, language_id, license_scan, line_dedup,
-                            quality_rules, token_counts, toxicity)
+from creditlens.llm import (bpe, chat_windows, decontamination, filter_audit, importance_resampling, jaccard_join,
+                            language_id, license_scan, line_dedup, multiset_hash, quality_rules, token_counts, toxicity)
 from creditlens.session import ship_package, work_dir
 
 
@@ -103,3 +103,29 @@ def toxic_documents(spark: SparkSession, root: str, threshold: float = 0.3) -> D
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in all documents."""
     return license_scan.scan_licenses(documents(spark, root))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each source at every step of every order."""
+    return filter_audit.audit_filters(documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
+
+
+def edited_fingerprints(edits: DataFrame) -> DataFrame:
+    """How well fingerprints tell an edited text from another one.
+
+    ``edits`` has ``doc_id``, ``text``, ``edited`` (the text after an edit) and ``other`` (another document's text).
+    """
+    ship_package(edits.sparkSession)
+    texts = {"text": "own_print", "edited": "edited_print", "other": "other_print"}
+    prints = multiset_hash.add_fingerprints(edits, texts).select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"),
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), *texts.values())
+    alike = multiset_hash.add_likeness(prints, {"near_edited": ("own_print", "edited_print"),
+                                                "near_next": ("own_print", "other_print")})
+    return alike.select("doc_id", "n_chars", "edited_sha256", F.lower(F.hex("own_print")).alias("fingerprint"),
+                        F.lower(F.hex("edited_print")).alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are more like those of the benchmark."""
+    return importance_resampling.resample(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
