@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.jobs import params as P
+from creditlens.plans import formation as B
 from creditlens.plans import marts as M
 from creditlens.plans import releases as R
 from creditlens.plans import staging as G
@@ -132,6 +133,11 @@ def _weekly(t: Landing) -> DataFrame:
     return G.stage_formation_weekly(t.formation_records, t.formation_weeks)
 
 
+def completed_formation_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = Landing(spark, root)
+    return B.completed_formation_counts(t.formation_records, t.geo_areas)
+
+
 def formation_vs_lending(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
     return M.formation_vs_lending(_weekly(t), _release_loans(t))

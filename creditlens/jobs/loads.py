@@ -16,6 +16,7 @@ from creditlens.plans import incremental as I
 from creditlens.plans import marts as M
 from creditlens.plans import quality as Q
 from creditlens.plans import staging as G
+from creditlens.plans.history import LoanHistory
 from creditlens.plans.loads import LoanTable, SeriesTable
 from creditlens.session import cut_lineage, landing_dir, work_dir
 from creditlens.sources.tables import Landing
@@ -200,3 +201,10 @@ def weekly_formation_refresh(spark: SparkSession, root: str) -> DataFrame:
             .select("dataset", "passed", "reason",
                     F.coalesce("n_staged", F.lit(0)).cast("bigint").alias("n_staged"),
                     F.coalesce("n_unmatched_weeks", F.lit(0)).cast("bigint").alias("n_unmatched_weeks")))
+
+
+def loan_status_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Take newly landed loan snapshots into the status history and return all its versions."""
+    history = LoanHistory(spark, target or work_dir(spark, "loan_status_history"))
+    history.load(Landing(spark, root).loan_records)
+    return history.versions()

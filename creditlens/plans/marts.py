@@ -98,11 +98,10 @@ def lender_cluster_market_share(staged: DataFrame, geo: DataFrame, clusters: Dat
     :func:`creditlens.plans.entities.lender_name_clusters`); loans whose lender
     has no cluster keep their own name.
     """
-    names = sized_broadcast(clusters.select(F.trim("raw_name").alias("_raw"), "cluster")
-                            .groupBy("_raw").agg(F.min("cluster").alias("cluster")), 2_000_000)
+    names = clusters.groupBy(F.trim("raw_name").alias("_raw")).agg(F.min("cluster").alias("cluster"))
     merged = (staged.join(names, staged.lender == names._raw, "left")
               .withColumn("lender", F.coalesce("cluster", "lender")).drop("_raw", "cluster"))
-    return dominant_lenders(merged, geo, by="metro", k=k)
+    return dominant_lenders(merged, geo, k).filter("market_type = 'metro'").drop("market_type")
 
 
 def monthly_lending_volume(staged: DataFrame) -> DataFrame:
@@ -373,8 +372,7 @@ def lender_charge_off_rates(staged: DataFrame, clusters: DataFrame) -> DataFrame
     One row per lender and fiscal year with loans: n_loans, n_chargeoff, chargeoff_rate and
     amount_rate (charged-off amount over approved amount; null when nothing was approved).
     """
-    names = sized_broadcast(clusters.select(F.trim("raw_name").alias("_raw"), "cluster")
-                            .groupBy("_raw").agg(F.min("cluster").alias("cluster")), 2_000_000)
+    names = clusters.groupBy(F.trim("raw_name").alias("_raw")).agg(F.min("cluster").alias("cluster"))
     loans = (staged.filter(F.col("lender").isNotNull() & F.col("approvaldate").isNotNull())
              .join(names, F.col("lender") == F.col("_raw"), "left")
              .select(F.coalesce("cluster", T.lender_key("lender")).alias("lender"),

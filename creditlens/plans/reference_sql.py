@@ -523,8 +523,8 @@ f AS (
   SELECT *,
     data_type IS NOT NULL AND data_type <> 'NULL' AND (data_type <> 'ARRAY' OR n_arr > 0) AS obs_present,
     data_type <> 'ARRAY' OR coalesce(list_bool_or(list_transform(entries, lambda x:
-        (regexp_full_match(x.p, 'M[0-9]+') AND (TRY_CAST(substr(x.p, 2) AS INTEGER) IS NULL
-                                                OR TRY_CAST(substr(x.p, 2) AS INTEGER) NOT BETWEEN 1 AND 13))
+        (x.p LIKE 'M%' AND (NOT regexp_full_match(x.p, 'M[0-9]+') OR TRY_CAST(substr(x.p, 2) AS INTEGER) IS NULL
+                            OR TRY_CAST(substr(x.p, 2) AS INTEGER) NOT BETWEEN 1 AND 13))
         OR x.y IS NULL OR NOT regexp_full_match(x.y, '[0-9]+'))), false) AS malformed_entry,
     list_transform(list_filter(entries, lambda x: regexp_full_match(x.p, 'M(0[1-9]|1[0-2])')
                                                   AND regexp_full_match(x.y, '[0-9]{1,4}')
@@ -1487,6 +1487,81 @@ SELECT g.program, g.fiscal_year, CAST(g.k AS INTEGER) AS years_since_approval, g
 FROM grid g WHERE make_date(CAST(g.fiscal_year + g.k + 1 AS INTEGER), 9, 30) <= (SELECT "asof" FROM rel)
 """
 
+LOAN_STATUS_HISTORY = f"""
+WITH recs AS (
+  SELECT object_key, record_no, regexp_extract(object_key, 'dataset=([^/]+)', 1) AS dataset, loanstatus,
+    CAST(regexp_extract(object_key, 'asof=([0-9-]{{10}})', 1) AS DATE) AS "asof",
+    CAST(regexp_extract(object_key, 'run_date=([0-9-]{{10}})', 1) AS DATE) AS run_date,
+    row({", ".join(_STABLE_CELLS)}) AS identity,
+    row(loanstatus, paidinfulldate, chargeoffdate, grosschargeoffamount) AS outcome
+  FROM (SELECT DISTINCT * FROM loan_records)),
+snaps AS (
+  SELECT *, row_number() OVER w AS position, lead(run_date) OVER w AS next_pull
+  FROM (SELECT DISTINCT dataset, "asof", run_date FROM recs) WINDOW w AS (PARTITION BY dataset ORDER BY "asof", run_date)),
+numbered AS (
+  SELECT r.*, s.position, s.next_pull,
+    row_number() OVER (PARTITION BY r.dataset, s.position, r.identity ORDER BY r.object_key, r.record_no) AS copy
+  FROM recs r JOIN snaps s USING (dataset, "asof", run_date)),
+marked AS (
+  SELECT *, CASE WHEN lag(position) OVER w = position - 1 AND lag(outcome) OVER w IS NOT DISTINCT FROM outcome
+                 THEN 0 ELSE 1 END AS begins
+  FROM numbered WINDOW w AS (PARTITION BY dataset, identity, copy ORDER BY position)),
+runs AS (
+  SELECT *, sum(begins) OVER (PARTITION BY dataset, identity, copy ORDER BY position) AS run FROM marked)
+SELECT arg_min(object_key, position) AS object_key, arg_min(record_no, position) AS record_no, dataset,
+  first(loanstatus ORDER BY position) AS loanstatus, arg_min(run_date, position) AS valid_from,
+  last(next_pull ORDER BY position) AS valid_to
+FROM runs GROUP BY dataset, identity, copy, run
+"""
+
+_SHARED = r"""
+  SELECT c.place, c.area, c.week_id, c.applications,
+    coalesce(CAST(c.applications AS DOUBLE),
+             CASE WHEN t.total - coalesce(sum(c.applications) OVER a, 0) >= 0 AND sum(c.usual) OVER a > 0
+                   AND count(*) FILTER (c.applications IS NULL AND c.usual IS NULL) OVER a = 0
+                  THEN (t.total - coalesce(sum(c.applications) OVER a, 0)) * c.usual / sum(c.usual) OVER a END) AS completed
+  FROM (SELECT *, CASE WHEN applications IS NULL THEN CAST(coalesce(
+          last_value(applications IGNORE NULLS) OVER (PARTITION BY place ORDER BY week_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+          first_value(applications IGNORE NULLS) OVER (PARTITION BY place ORDER BY week_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+        ) AS DOUBLE) END AS usual FROM cells) c
+  LEFT JOIN totals t ON t.area = c.area AND t.week_id = c.week_id
+  WINDOW a AS (PARTITION BY c.area, c.week_id)
+"""
+
+COMPLETED_FORMATION_COUNTS = r"""
+WITH recs AS (
+  SELECT regexp_extract(object_key, 'bfs_(us|region|state)_apps', 1) AS geo_level, upper(trim(geo)) AS place,
+    CASE WHEN regexp_full_match(trim(week_id), '[0-9]+') THEN TRY_CAST(trim(week_id) AS BIGINT) END AS week_id, record_no,
+    CASE WHEN regexp_full_match(replace(trim(applications), ',', ''), '[0-9]+')
+         THEN TRY_CAST(replace(trim(applications), ',', '') AS BIGINT) END AS applications
+  FROM formation_records
+  WHERE right(object_key, 12) = (SELECT max(right(object_key, 12)) FROM formation_records)),
+counts AS (
+  SELECT geo_level, CASE WHEN geo_level = 'us' THEN 'US' ELSE place END AS place, week_id,
+    arg_max(applications, record_no) FILTER (applications IS NOT NULL) AS applications
+  FROM recs WHERE week_id IS NOT NULL AND geo_level <> '' GROUP BY 1, 2, 3),
+weeks AS (SELECT week_id, bool_or(geo_level = 'state') AS in_state_file FROM counts GROUP BY 1),
+areas AS (SELECT upper(trim(state)) AS state, min(upper(trim(region))) AS region FROM geo_areas GROUP BY 1),
+regions AS (
+  WITH cells AS (
+    SELECT r.region AS place, 'US' AS area, w.week_id, c.applications
+    FROM (SELECT DISTINCT region FROM areas) r CROSS JOIN weeks w
+    LEFT JOIN counts c ON c.geo_level = 'region' AND c.place = r.region AND c.week_id = w.week_id),
+  totals AS (SELECT place AS area, week_id, applications AS total FROM counts WHERE geo_level = 'us')
+""" + _SHARED + r"""),
+states AS (
+  WITH cells AS (
+    SELECT r.state AS place, r.region AS area, w.week_id, c.applications
+    FROM areas r CROSS JOIN weeks w
+    LEFT JOIN counts c ON c.geo_level = 'state' AND c.place = r.state AND c.week_id = w.week_id
+    WHERE w.in_state_file),
+  totals AS (SELECT place AS area, week_id, completed AS total FROM regions)
+""" + _SHARED + r""")
+SELECT place AS state, week_id, completed AS applications,
+  CASE WHEN applications IS NOT NULL THEN 'reported' WHEN completed IS NOT NULL THEN 'completed' ELSE 'unresolved' END AS status
+FROM states
+"""
+
 REFERENCE_SQL = {
     "stage_loans": STAGE_LOANS,
     "loan_csv_scan": LOAN_CSV_SCAN,
@@ -1563,4 +1638,6 @@ REFERENCE_SQL = {
     "streaming_series_latest": STREAMING_SERIES_LATEST,
     "seasonally_adjusted_formation": SEASONALLY_ADJUSTED_FORMATION,
     "loan_payoff_curves": LOAN_PAYOFF_CURVES,
+    "loan_status_history": LOAN_STATUS_HISTORY,
+    "completed_formation_counts": COMPLETED_FORMATION_COUNTS,
 }

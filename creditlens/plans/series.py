@@ -82,8 +82,8 @@ def _bls_month_date(e: Column) -> Column:
 def _bls_malformed(e: Column) -> Column:
     year = J.field_string(e, "$.year")
     period = J.field_string(e, "$.period")
-    month = period.substr(F.lit(2), F.length(period)).try_cast("int")
-    bad_period = period.rlike(M_NUMBER) & ((month < 1) | (month > 13) | month.isNull())
+    month = F.when(period.rlike(M_NUMBER), period.substr(F.lit(2), F.length(period)).try_cast("int"))
+    bad_period = period.startswith("M") & ~F.coalesce(month.between(1, 13), F.lit(False))
     bad_year = F.coalesce(~year.rlike(YEAR_TEXT), F.lit(True))
     return F.coalesce(bad_period, F.lit(False)) | bad_year
 

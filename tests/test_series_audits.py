@@ -59,6 +59,10 @@ BLS_CASES = {
             "ok", 3, 75),
     "BM14": ('{"series_id":"BM14","data":[%s]}' % _entries(("2026", "M03"), ("2026", "M14")),
              "malformed", 2, None),
+    "BM1X": ('{"series_id":"BM1X","data":[%s]}' % _entries(("2026", "M03"), ("2026", "M1x")), "malformed", 2, None),
+    "BM": ('{"series_id":"BM","data":[%s]}' % _entries(("2026", "M03"), ("2026", "M")), "malformed", 2, None),
+    "BMAB": ('{"series_id":"BMAB","data":[%s]}' % _entries(("2026", "Mab"), ("2026", "M03")), "malformed", 2, None),
+    "BM0": ('{"series_id":"BM0","data":[%s]}' % _entries(("2026", "M00"), ("2026", "M03")), "malformed", 2, None),
     "BYEAR": ('{"series_id":"BYEAR","data":[%s]}' % _entries(("20x6", "M03")), "malformed", 1, None),
     "BSTALE": ('{"series_id":"BSTALE","data":[%s]}' % _entries(("2026", "M02")), "stale", 1, 103),
 }
