@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.jobs import params as P
+from creditlens.plans import corrections as C
 from creditlens.plans import formation as B
 from creditlens.plans import marts as M
 from creditlens.plans import releases as R
@@ -169,6 +170,14 @@ def loan_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     return R.loan_snapshot_changes(t.loan_records, (old.asof, old.run_date), (new.asof, new.run_date))
 
 
+def corrected_loan_records(spark: SparkSession, root: str) -> DataFrame:
+    """Corrections between the newest release and the one before; none if there is only one."""
+    t = Landing(spark, root)
+    new = P.latest_release(t)
+    old = P.previous_release(t) or new
+    return C.corrected_loan_records(t.loan_records, (old.asof, old.run_date), (new.asof, new.run_date))
+
+
 def late_reported_loans(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
     new = P.latest_release(t)
