@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.session import work_dir
 from creditlens.sources.tables import LANDED_OBJECTS, LOAN_RECORDS, SERIES_DOCS, Landing
-from creditlens.streaming import ingest
+from creditlens.streaming import ingest, overdue
 
 
 def auto_ingest_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -35,3 +35,10 @@ def streaming_series_latest(spark: SparkSession, root: str, target: str | None =
     docs = f"{root.rstrip('/')}/{SERIES_DOCS}.parquet"
     ingest.streaming_series_latest(spark, docs, t.catalog, f"{out}/latest", f"{out}/_checkpoint")
     return ingest.streaming_series_latest(spark, docs, t.catalog, f"{out}/latest", f"{out}/_checkpoint")
+
+
+def overdue_snapshots(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Watch all landed objects for datasets that didn't land again in time."""
+    folder = target or work_dir(spark, "overdue_snapshots")
+    docs, objects = (f"{root.rstrip('/')}/{name}.parquet" for name in (SERIES_DOCS, LANDED_OBJECTS))
+    return overdue.overdue_snapshots(spark, docs, objects, Landing(spark, root).catalog, folder)

@@ -1562,6 +1562,24 @@ SELECT place AS state, week_id, completed AS applications,
 FROM states
 """
 
+OVERDUE_SNAPSHOTS = r"""
+WITH objects AS (
+  SELECT object_key, CAST(last_modified AS DATE) AS day FROM series_docs
+  UNION ALL SELECT object_key, CAST(last_modified AS DATE) FROM landed_objects),
+landings AS (
+  SELECT DISTINCT c.source, c.dataset, o.day, CASE WHEN c.source = 'sba' THEN 92 ELSE 7 END AS gap
+  FROM objects o JOIN dataset_catalog c ON
+    lower(regexp_extract(o.object_key, '^(fred|bls)-data-raw/series_(.+)_[0-9]{8}\.json$', 2)) = lower(c.dataset)
+      AND starts_with(o.object_key, c.source) AND c.source IN ('fred', 'bls')
+    OR regexp_extract(o.object_key, '^census-data-raw/(.+)_[0-9]{8}\.csv$', 1) = c.dataset AND c.source = 'census'
+    OR regexp_extract(o.object_key, '^sba-(7a|504)-raw/dataset=([^/]+)/', 2) = c.dataset AND c.source = 'sba'),
+cases AS (
+  SELECT *, day + CAST(gap AS INTEGER) AS due_date, lead(day) OVER (PARTITION BY source, dataset ORDER BY day) AS again
+  FROM landings)
+SELECT source, dataset, day AS last_landed, due_date, again AS landed_again
+FROM cases WHERE (again IS NULL OR again > due_date) AND (SELECT max(day) FROM objects) > due_date
+"""
+
 REFERENCE_SQL = {
     "stage_loans": STAGE_LOANS,
     "loan_csv_scan": LOAN_CSV_SCAN,
@@ -1639,5 +1657,6 @@ REFERENCE_SQL = {
     "seasonally_adjusted_formation": SEASONALLY_ADJUSTED_FORMATION,
     "loan_payoff_curves": LOAN_PAYOFF_CURVES,
     "loan_status_history": LOAN_STATUS_HISTORY,
+    "overdue_snapshots": OVERDUE_SNAPSHOTS,
     "completed_formation_counts": COMPLETED_FORMATION_COUNTS,
 }

@@ -27,11 +27,13 @@ LOAN_RECORDS_SCHEMA = "object_key string, record_no bigint, borrname string, gro
 SERIES_DOCS_SCHEMA = "object_key string, last_modified timestamp, body string"
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of a table: a folder of files, or a single file watched in its folder."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isFile():
         return reader.option("pathGlobFilter", jvm_path.getName()).parquet(str(jvm_path.getParent()))
     return reader.parquet(path)
