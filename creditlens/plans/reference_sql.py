@@ -1580,6 +1580,80 @@ SELECT source, dataset, day AS last_landed, due_date, again AS landed_again
 FROM cases WHERE (again IS NULL OR again > due_date) AND (SELECT max(day) FROM objects) > due_date
 """
 
+LOAN_OUTCOME_INCIDENCE = r"""
+WITH keyed AS (
+  SELECT *, regexp_extract(object_key, 'dataset=([^/]+)', 1) AS dataset, regexp_extract(object_key, 'asof=([0-9-]{10})', 1) AS a,
+    regexp_extract(object_key, 'run_date=([0-9-]{10})', 1) AS p, starts_with(object_key, 'sba-7a') AS is7a,
+    upper(trim(loanstatus)) AS status FROM loan_records),
+newest AS (SELECT dataset, max((a, p)) AS s FROM keyed GROUP BY dataset),
+dated AS (
+  SELECT nullif(upper(trim(program)), '') AS program,
+    CASE WHEN regexp_full_match(trim(naicscode), '[0-9]{6}') THEN substr(trim(naicscode), 1, 2) END AS sector, status,
+    CASE WHEN is7a THEN TRY_STRPTIME(trim(approvaldate), '%m/%d/%Y') ELSE TRY_STRPTIME(trim(approvaldate), '%Y-%m-%d') END AS approved,
+    CASE status WHEN 'CHGOFF' THEN CASE WHEN is7a THEN TRY_STRPTIME(trim(chargeoffdate), '%m/%d/%Y') ELSE TRY_STRPTIME(trim(chargeoffdate), '%Y-%m-%d') END
+      WHEN 'PIF' THEN CASE WHEN is7a THEN TRY_STRPTIME(trim(paidinfulldate), '%m/%d/%Y') ELSE TRY_STRPTIME(trim(paidinfulldate), '%Y-%m-%d') END
+      WHEN 'EXEMPT' THEN CAST(a AS TIMESTAMP) WHEN 'COMMIT' THEN CAST(a AS TIMESTAMP) END AS last_day
+  FROM keyed JOIN newest USING (dataset) WHERE (a, p) = s),
+loans AS (
+  SELECT program, sector, status, 12 * (year(last_day) - year(approved)) + month(last_day) - month(approved) AS age
+  FROM dated WHERE last_day >= approved),
+grid AS (SELECT program, sector, unnest(range(CAST(max(age) + 1 AS BIGINT))) AS age FROM loans GROUP BY program, sector),
+counts AS (
+  SELECT g.program, g.sector, g.age, count(l.age) AS n, count(*) FILTER (l.status = 'CHGOFF') AS co, count(*) FILTER (l.status = 'PIF') AS po
+  FROM grid g LEFT JOIN loans l ON g.program IS NOT DISTINCT FROM l.program AND g.sector IS NOT DISTINCT FROM l.sector AND g.age = l.age
+  GROUP BY 1, 2, 3),
+risk AS (
+  SELECT *, sum(n) OVER (PARTITION BY program, sector ORDER BY age DESC) AS at_risk FROM counts),
+surviving AS (
+  SELECT *, coalesce(product(1 - (co + po) / at_risk) OVER
+    (PARTITION BY program, sector ORDER BY age ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS surviving FROM risk)
+SELECT program, sector, CAST(age AS INTEGER) AS age_months, CAST(at_risk AS BIGINT) AS n_at_risk, co AS n_charged_off, po AS n_paid_off,
+  sum(surviving * co / at_risk) OVER w AS charge_off_incidence, sum(surviving * po / at_risk) OVER w AS pay_off_incidence
+FROM surviving WINDOW w AS (PARTITION BY program, sector ORDER BY age)
+"""
+
+FUNDING_CUBE = _STAGED_RELEASE + r"""
+, regions AS (SELECT state, min(region) AS region FROM geo_areas GROUP BY state),
+loans AS (
+  SELECT coalesce(r.region, 'UNKNOWN') AS region, coalesce(s.borrstate, 'UNKNOWN') AS state, coalesce(s.sector, 'UNKNOWN') AS sector,
+    coalesce(s.program, 'UNKNOWN') AS program,
+    coalesce(CAST(year(s.approvaldate) + CASE WHEN month(s.approvaldate) >= 10 THEN 1 ELSE 0 END AS VARCHAR), 'UNKNOWN') AS fiscal_year,
+    s.grossapproval, upper(regexp_replace(trim(s.lender), '\s+', ' ', 'g')) AS lender,
+    upper(regexp_replace(trim(s.borrname), '\s+', ' ', 'g')) || '|' || coalesce(substr(trim(s.borrzip), 1, 5), '') AS borrower
+  FROM staged s LEFT JOIN regions r ON s.borrstate = r.state)
+SELECT CASE WHEN grouping(region) = 1 THEN 'ALL' ELSE region END AS region, CASE WHEN grouping(state) = 1 THEN 'ALL' ELSE state END AS state,
+  CASE WHEN grouping(sector) = 1 THEN 'ALL' ELSE sector END AS sector, CASE WHEN grouping(program) = 1 THEN 'ALL' ELSE program END AS program,
+  CASE WHEN grouping(fiscal_year) = 1 THEN 'ALL' ELSE fiscal_year END AS fiscal_year,
+  count(*) AS n_loans, CAST(coalesce(sum(grossapproval), 0) AS DECIMAL(38,2)) AS amount,
+  count(DISTINCT lender) AS n_lenders, count(DISTINCT borrower) AS n_borrowers
+FROM loans GROUP BY ROLLUP (region, state), CUBE (sector, program, fiscal_year)
+"""
+
+PEER_COUNTIES = _STAGED_RELEASE + _COUNTY_MATCH + r"""
+, funding AS (
+  SELECT g.county_fips, g.state, g.county, coalesce(CAST(sum(m.grossapproval) AS DOUBLE), 0) / g.population AS amount_per_resident
+  FROM geo_areas g LEFT JOIN matched m ON g.county_fips = m.county_fips GROUP BY g.county_fips, g.state, g.county, g.population),
+mixes AS (
+  SELECT county_fips, sector, count(*) AS n FROM matched WHERE county_fips IS NOT NULL AND sector IS NOT NULL GROUP BY 1, 2),
+norms AS (SELECT county_fips, sqrt(sum(n * n)) AS norm FROM mixes GROUP BY 1),
+dots AS (
+  SELECT a.county_fips AS own, b.county_fips AS peer, sum(a.n * b.n) AS dot
+  FROM mixes a JOIN mixes b ON a.sector = b.sector AND a.county_fips <> b.county_fips GROUP BY 1, 2),
+ranked AS (
+  SELECT a.county_fips AS own, b.county_fips AS peer, row_number() OVER (
+    PARTITION BY a.county_fips ORDER BY round(coalesce(d.dot, 0) / (a.norm * b.norm), 9) DESC, b.county_fips) AS place
+  FROM norms a JOIN norms b ON a.county_fips <> b.county_fips LEFT JOIN dots d ON d.own = a.county_fips AND d.peer = b.county_fips),
+medians AS (
+  SELECT r.own, median(f.amount_per_resident) AS peer_amount
+  FROM ranked r JOIN funding f ON f.county_fips = r.peer WHERE r.place <= 10 GROUP BY r.own),
+gaps AS (
+  SELECT f.*, m.peer_amount, CASE WHEN m.peer_amount <> 0 THEN f.amount_per_resident / m.peer_amount - 1 END AS gap
+  FROM funding f JOIN norms n USING (county_fips) LEFT JOIN medians m ON m.own = f.county_fips)
+SELECT county_fips, state, county, amount_per_resident, peer_amount, gap,
+  CASE WHEN gap IS NOT NULL THEN CAST(rank() OVER (ORDER BY gap NULLS LAST) AS INTEGER) END AS shortfall_rank
+FROM gaps
+"""
+
 REFERENCE_SQL = {
     "stage_loans": STAGE_LOANS,
     "loan_csv_scan": LOAN_CSV_SCAN,
@@ -1658,5 +1732,8 @@ REFERENCE_SQL = {
     "loan_payoff_curves": LOAN_PAYOFF_CURVES,
     "loan_status_history": LOAN_STATUS_HISTORY,
     "overdue_snapshots": OVERDUE_SNAPSHOTS,
+    "loan_outcome_incidence": LOAN_OUTCOME_INCIDENCE,
+    "funding_cube": FUNDING_CUBE,
+    "peer_counties": PEER_COUNTIES,
     "completed_formation_counts": COMPLETED_FORMATION_COUNTS,
 }

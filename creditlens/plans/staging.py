@@ -7,6 +7,7 @@ is joined: the week-date table of the same pull, broadcast after a size check.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +54,17 @@ def loan_snapshot(loan_records: DataFrame, asof, run_date) -> DataFrame:
     return loan_records.filter(pulls_condition(loan_records, [(asof, run_date)]))
 
 
+def newest_records(loan_records: DataFrame) -> DataFrame:
+    """Raw records of each dataset's newest snapshot (greatest as-of date, then pull date).
+
+    Which snapshots those are is read from the keys alone; the records are then filtered in the scan.
+    """
+    keys = loan_records.groupBy(K.loan_dataset().alias("dataset")).agg(F.max(F.struct(K.loan_asof(), K.loan_run_date())).alias("s"))
+    newest = [F.col("object_key").contains(f"/dataset={r.dataset}/asof={r.s[0]}/run_date={r.s[1]}/")
+              for r in keys.filter("dataset is not null").collect()]  # one for each dataset
+    return loan_records.filter(reduce(Column.__or__, newest, F.lit(False)))
+
+
 def loan_dates(c, key="object_key") -> Column:
     """Loan dates: MM/dd/yyyy in 7(a) files, yyyy-MM-dd in 504 files."""
     is7a = F.col(key).startswith("sba-7a-raw/")
