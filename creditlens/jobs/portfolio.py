@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from creditlens.jobs import loads
 from creditlens.jobs import params as P
+from creditlens.plans import breaks as B
 from creditlens.plans import cube as U
 from creditlens.plans import entities as E
 from creditlens.plans import outcomes as O
@@ -95,6 +96,11 @@ def funding_cube(spark: SparkSession, root: str) -> DataFrame:
     return U.funding_cube(_release_loans(t), t.geo_areas)
 
 
+def lending_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a state's or sector's lending moved to a new level, in the newest release."""
+    return B.lending_breaks(_release_loans(Landing(spark, root)))
+
+
 def peer_counties(spark: SparkSession, root: str) -> DataFrame:
     """Write every county's most similar counties, then compare its lending with theirs."""
     t, out = Landing(spark, root), work_dir(spark, "peer_counties")
