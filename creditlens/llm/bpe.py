@@ -31,8 +31,6 @@ from pyspark.sql import functions as F
 #: Splits text into the words within which bytes are merged.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+|"
                       r" ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: A space beside other white space, or at an end; all other spaces begin a word.
-ODD_SPACE = regex.compile(r"^ | $| \p{White_Space}|\p{White_Space} ")
 KEPT_WORDS = 250_000
 KEPT_PAIRS = 1_000_000
 #: Longer words are encoded anew each time, which bounds the bytes kept.
@@ -94,6 +92,7 @@ class Decoder:
             out.append(self.bytes[index].tobytes())
         return b"".join(out).decode("utf-8", "replace")
 
+
 class Codec(Decoder):
     """Encoder and decoder of one vocabulary file."""
 
@@ -129,8 +128,6 @@ class Codec(Decoder):
             self.shorter[i] = next((by_bytes[own[:k]] for k in range(len(own) - 1, 0, -1) if own[:k] in by_bytes), -1)
         self.compatible: dict[tuple[int, int], bool] = {}
         self.words = Recent(lambda word: array("I", self.encode_word(word.encode())).tobytes())
-        self.spaced = Recent(lambda rest: b"".join(map(self.words.__getitem__, WORDS.findall(" " + rest))))
-
         self.lengths = np.diff(self.offsets).tolist()
 
     def _compatible(self, left: int, right: int) -> bool:
@@ -193,10 +190,7 @@ class Codec(Decoder):
 
     def _plain(self, text: str) -> bytes:
         """Token ids of a text without special tokens."""
-        if ODD_SPACE.search(text):
-            return b"".join(map(self.words.__getitem__, WORDS.findall(text)))
-        first, *rest = text.split(" ")
-        return b"".join([*map(self.words.__getitem__, WORDS.findall(first)), *map(self.spaced.__getitem__, rest)])
+        return b"".join(map(self.words.__getitem__, WORDS.findall(text)))
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers.
@@ -220,21 +214,27 @@ def decoder(path: str) -> Decoder:
     return Decoder(_read(path))
 
 
-def encode(docs: DataFrame, vocabulary: str, text: str = "text", tokens: str = "tokens") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, text: str = "text", tokens: str = "tokens", decoded: str | None = None) -> DataFrame:
     """Adds ``tokens``, the binary token ids (little-endian, 4 bytes each) of every whole text.
 
     ``vocabulary`` is the path of a byte-level BPE file in the JSON format of the
-    tokenizers library, present on every node. All rows and other columns stay; a
-    column that already has the name ``tokens`` is replaced. A null text has no tokens.
+    tokenizers library, present on every node. With ``decoded``, a column of that name gets the text decoded
+    from the ids, in the same pass. All rows and other columns stay; a column that already has one of these names is
+    replaced. A null text has no tokens.
     """
-    schema = docs.drop(tokens).withColumn(tokens, F.lit(b"")).schema
+    rest = docs.drop(tokens, *([decoded] if decoded else []))
+    kept, schema = rest.columns, rest.withColumn(tokens, F.lit(b"")).schema
+    if decoded:
+        schema = schema.add(decoded, "string", False)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(vocabulary)
         for batch in batches:
-            ids = pa.array([own.encode(x.as_py() or "") for x in batch[text]], pa.binary())
-            kept = [c for c in batch.schema.names if c != tokens]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), ids], [*kept, tokens])
+            ids = [own.encode(x.as_py() or "") for x in batch[text]]
+            columns = [batch[c] for c in kept] + [pa.array(ids, pa.binary())]
+            if decoded:
+                columns.append(pa.array((own.decode(np.frombuffer(x, "<u4")) for x in ids), pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return docs.mapInArrow(run, schema)
 

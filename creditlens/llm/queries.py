@@ -69,11 +69,11 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document and the text decoded from them, as digests."""
-    own = vocabulary("byte_bpe_50k.json")
-    encoded = bpe.encode(documents(spark, root).select("doc_id", "text"), own).select("doc_id", "tokens")
-    return bpe.decode(encoded, own).select(
+    docs = documents(spark, root).select("doc_id", "text")
+    coded = bpe.encode(docs, vocabulary("byte_bpe_50k.json"), decoded="decoded")
+    return coded.select(
         "doc_id", (F.length("tokens") / 4).cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 #: Splits text into the words within which bytes are merged.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+|"
            r" ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}+")
 RULES = ("start", "end", "share")
 
 
@@ -39,15 +41,30 @@ def _encoding(ranks_path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("sections", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
+def token_ids(text: str, ranks_path: str) -> np.ndarray:
+    """Token ids of a whole text.
+
+    The pattern's search gives up on very long white space, so that is encoded on its own: all of it
+    but the last character, which goes with what follows.
+    """
+    encoding, found, at = _encoding(ranks_path)[0], [], 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        found.append(encoding.encode_to_numpy(text[at:space.start()], disallowed_special=()))
+        found.append(np.array(encoding._encode_single_piece(text[space.start():end]), np.uint32))
+        at = end
+    found.append(encoding.encode_to_numpy(text[at:], disallowed_special=()))
+    return np.concatenate(found)
+
+
 def count_tokens(text: str, ranks_path: str) -> int:
     """Tokens of a whole text."""
-    return len(_encoding(ranks_path)[0].encode_to_numpy(text, disallowed_special=()))
+    return len(token_ids(text, ranks_path))
 
 
 def token_spans(text: str, ranks_path: str) -> tuple[np.ndarray, np.ndarray]:
     """First character and end of every token. Tokens that split a character's bytes share it."""
-    encoding, lengths = _encoding(ranks_path)
-    ends = np.cumsum(lengths[encoding.encode_to_numpy(text, disallowed_special=())])
+    ends = np.cumsum(_encoding(ranks_path)[1][token_ids(text, ranks_path)])
     if len(text) == (ends[-1] if len(ends) else 0):
         return np.concatenate([[0], ends[:-1]]) if len(ends) else ends, ends
     begun = np.cumsum((np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80)  # characters up to each byte

@@ -50,6 +50,28 @@ def test_bpe_equals_the_tokenizers_library(spark, odd):
     assert back.count() == odd.count() and back.filter("text != was").count() == 0
 
 
+def test_encoding_and_decoding_in_one_pass(spark, odd):
+    path = vocabulary("byte_bpe_50k.json")
+    both = bpe.encode(odd, path, tokens="kept", decoded="node")
+    assert both.columns == ["doc_id", "text", "lang", "kept", "node"] and both.count() == odd.count()
+    assert both.filter("node != coalesce(text, '')").count() == 0
+    assert both.select("doc_id", "kept").exceptAll(bpe.encode(odd, path).select("doc_id", "tokens")).count() == 0
+
+
+def test_very_long_white_space(spark):
+    from tokenizers import Tokenizer
+    path, known = vocabulary("byte_bpe_50k.tiktoken"), Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    for text in ("a" + " " * 20000 + "b", "\n" * 20001, "x " + " \n" * 15000 + "y" + "\t" * 12000 + " z", " " * 10000 + "\nq"):
+        assert token_counts.token_ids(text, path).tolist() == known.encode(text, add_special_tokens=False).ids
+    # far beyond what the pattern can search at once; these turns are made up
+    long = spark.createDataFrame([(1, 0, "user", " " * 5_000_000), (1, 1, "assistant", "yes")],
+                                 "conv_id long, turn long, role string, text string")
+    counted = token_counts.section_tokens(long.filter("turn = 0").withColumnRenamed("conv_id", "doc_id"), path)
+    assert counted.first().n_tokens == 5_000_000
+    digests = chat_windows.conversation_digests(chat_windows.format_conversations(long, path)).first()
+    assert (digests.n_turns, digests.loss_chars) == (2, 3)
+
+
 def test_section_tokens_add_up(spark, odd):
     path = vocabulary("byte_bpe_50k.tiktoken")
     totals = {k: token_counts.section_tokens(odd, path, k).agg(F.sum("n_tokens")).first()[0] for k in token_counts.RULES}
