@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.session import ship_package
+
 #: Shorter segments would follow seasons.
 MIN_MONTHS = 12
 SEGMENTS = "market_type string, market string, first_month date, last_month date, mean_loans double, change double"
@@ -53,6 +55,7 @@ def lending_breaks(staged: DataFrame) -> DataFrame:
     One row for each segment: its months, their mean, and the change against the segment before. Loans are counted
     by month first, so a market is a series of some hundred numbers, however many loans it has.
     """
+    ship_package(staged.sparkSession)
     loans = staged.filter("approvaldate is not null").withColumn("month", F.trunc("approvaldate", "month"))
     markets = F.array(*[F.struct(F.lit(kind).alias("market_type"), F.col(column).alias("market"))
                         for kind, column in (("state", "borrstate"), ("sector", "sector"))])

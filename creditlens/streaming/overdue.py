@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from creditlens.functions import keys as K
-from creditlens.session import path_exists, sized_broadcast
+from creditlens.session import path_exists, ship_package, sized_broadcast
 from creditlens.streaming.ingest import _batch_writer, parquet_stream, read_table
 
 #: Days within which each source should land again: weekly pulls, and quarterly loan releases.
@@ -85,6 +85,7 @@ def overdue_snapshots(spark: SparkSession, series_docs: str, landed_objects: str
 
     ``folder`` holds the alerts and the stream's state. A later run with the same folder goes on from there.
     """
+    ship_package(spark)
     gaps = MAX_GAP_DAYS | (max_gap_days or {})
     gap = F.create_map(*[F.lit(x) for pair in gaps.items() for x in pair])[F.col("source")]
     known = sized_broadcast(catalog.groupBy("source", "dataset").agg(gap.alias("gap")).filter("gap is not null").select(
