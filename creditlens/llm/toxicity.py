@@ -54,15 +54,11 @@ def within(at: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, n
     return row, at + size <= bounds[row + 1]
 
 
-def row_buckets(column: pa.Array) -> np.ndarray:
-    """Sorted distinct pairs of row and bucket, as row * 2 ** BUCKET_BITS + bucket."""
-    found = [np.empty(0, np.int64)]
-    for buckets, bounds, size in gram_buckets(column):
-        inside = np.clip(bounds, 0, len(buckets))
-        row = np.repeat(np.arange(len(bounds) - 1), np.diff(inside))
-        last = np.clip(np.repeat(bounds[1:], np.diff(inside)) - size, -1, len(buckets))
-        whole = np.arange(len(row)) <= last
-        found.append(np.unique(((row << BUCKET_BITS) + buckets[inside[0]:inside[-1]])[whole]))
+def text_buckets(text: pa.Array) -> np.ndarray:
+    """Sorted distinct buckets of an array that holds one text."""
+    found = [np.empty(0, np.int32)]
+    for buckets, bounds, size in gram_buckets(text):
+        found.append(np.unique(buckets[max(0, bounds[0]):max(0, bounds[1] - size + 1)]).astype(np.int32))
     return np.unique(np.concatenate(found))
 
 
@@ -80,33 +76,32 @@ class Linear:
         return np.clip(present @ self.weights + earlier @ self.chain + self.bias, -30, 30)
 
 
-def presence(pairs: np.ndarray, rows: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    """Which of the rows have which of the buckets, from pairs of ``row_buckets``."""
+def presence(texts: list[np.ndarray], buckets: np.ndarray) -> np.ndarray:
+    """Which texts (rows), each given by its distinct buckets, have which of the buckets (columns)."""
     slot = np.full(1 << BUCKET_BITS, -1, np.int32)
     slot[buckets] = np.arange(len(buckets))
-    pairs = pairs[slot[pairs & ((1 << BUCKET_BITS) - 1)] >= 0]
-    place = np.full(max(int(rows.max()), int(pairs.max() >> BUCKET_BITS) if len(pairs) else 0) + 1, -1)
-    place[rows] = np.arange(len(rows))
-    pairs = pairs[place[pairs >> BUCKET_BITS] >= 0]
-    out = np.zeros((len(rows), len(buckets)), np.float32)
-    out[place[pairs >> BUCKET_BITS], slot[pairs & ((1 << BUCKET_BITS) - 1)]] = 1
+    out = np.zeros((len(texts), len(buckets)), np.float32)
+    for row, own in zip(out, texts, strict=True):
+        found = slot[own]
+        row[found[found >= 0]] = 1
     return out
 
 
-def fit(pairs: np.ndarray, rows: np.ndarray, truth: np.ndarray, earlier: np.ndarray, features: int = 600,
+def fit(texts: list[np.ndarray], truth: np.ndarray, earlier: np.ndarray, features: int = 600,
         steps: int = 300, penalty: float = 1e-4) -> Linear:
     """Logistic regression on the buckets most associated with the category, by gradient descent."""
-    category = np.full(max(int(pairs[-1] >> BUCKET_BITS) if len(pairs) else 0, int(rows.max())) + 1, -1, np.int8)
-    category[rows] = truth
-    owner, bucket = category[pairs >> BUCKET_BITS], (pairs & ((1 << BUCKET_BITS) - 1)).astype(np.int32)
-    yes = np.bincount(bucket[owner == 1], minlength=1 << BUCKET_BITS)
-    every = np.bincount(bucket[owner >= 0], minlength=1 << BUCKET_BITS)
+    every, yes = np.zeros(1 << BUCKET_BITS, np.int32), np.zeros(1 << BUCKET_BITS, np.int32)
+    for own, has in zip(texts, truth, strict=True):
+        every[own] += 1
+        if has:
+            yes[own] += 1
     share = truth.mean()
     # standard deviations by which a bucket's texts have the category more (or less) often than all
-    z = np.abs(yes - every * share) / np.sqrt(every * share * (1 - share) + 1)
-    chosen = np.argpartition(-z, features)[:features]
-    chosen = np.sort(chosen[z[chosen] > 3])
-    x = np.hstack([presence(pairs, rows, chosen), earlier / 10, np.ones((len(rows), 1))]).astype(np.float32)
+    seen = np.flatnonzero(every > 3)
+    z = np.abs(yes[seen] - every[seen] * share) / np.sqrt(every[seen] * share * (1 - share) + 1)
+    strongest = np.argsort(-z, kind="stable")[:features]
+    chosen = np.sort(seen[strongest[z[strongest] > 3]])
+    x = np.hstack([presence(texts, chosen), earlier / 10, np.ones((len(texts), 1))]).astype(np.float32)
     start = np.ones(x.shape[1], np.float32)
     for _ in range(8):  # towards the largest eigenvalue, which bounds the step
         start = x.T @ (x @ (start / np.linalg.norm(start)))
@@ -121,18 +116,18 @@ def fit(pairs: np.ndarray, rows: np.ndarray, truth: np.ndarray, earlier: np.ndar
     return Linear(chosen, w[:k], w[k:-1] / 10, float(w[-1]))
 
 
-def fit_chain(texts: pa.Array, truths: np.ndarray) -> list[Linear]:
+def fit_chain(texts: list[np.ndarray], truths: np.ndarray) -> list[Linear]:
     """One model for each column of ``truths`` (0 or 1), each fed by those before it."""
-    pairs, rows = row_buckets(texts), np.arange(len(texts))
+    fold = np.arange(len(texts)) % FOLDS
     earlier, models = np.zeros((len(texts), 0)), []
     for k, truth in enumerate(truths.T):
-        models.append(fit(pairs, rows, truth, earlier))
+        models.append(fit(texts, truth, earlier))
         if k + 1 < truths.shape[1]:
             held_out = np.zeros(len(texts))
             for f in range(FOLDS):
-                learn, rest = rows[rows % FOLDS != f], rows[rows % FOLDS == f]
-                own = fit(pairs, learn, truth[learn], earlier[learn]) if len(learn) else models[-1]
-                held_out[rest] = own.log_odds(presence(pairs, rest, own.buckets), earlier[rest])
+                learn, rest = np.flatnonzero(fold != f), np.flatnonzero(fold == f)
+                own = fit([texts[i] for i in learn], truth[learn], earlier[learn]) if len(learn) else models[-1]
+                held_out[rest] = own.log_odds(presence([texts[i] for i in rest], own.buckets), earlier[rest])
             earlier = np.column_stack([earlier, held_out])
     return models
 
@@ -158,22 +153,42 @@ def predict(texts: pa.Array, models: list[Linear]) -> np.ndarray:
     return 1 / (1 + np.exp(-earlier))
 
 
-def learn(labelled: DataFrame, categories: list[str], max_rows: int = 3000, max_chars: int = 5000,
+def learn(labelled: DataFrame, categories: list[str], max_rows: int = 3000, max_chars: int = 20_000_000,
           text: str = "text") -> list[Linear]:
     """Fit a chain over ``categories``, columns with 0 or 1, in their order.
 
-    Fitted on a bounded sample: at most ``max_rows`` rows with texts of at most
-    ``max_chars`` characters, chosen by a hash of the text. Rows with a null in the
-    text or a category are left out. Raises ValueError if none are left.
+    Fitted on a bounded sample: different texts in the order of their hash, whole and of any length, until
+    there are ``max_rows`` of them or ``max_chars`` characters in all. The driver gets no text, only the
+    buckets of each. Copies with the same labels count once. Rows with a null in the text or a category are
+    left out. If none are left, nothing is known to have a category, and all texts get a probability near 0.
     """
-    known = labelled.select(F.col(text).alias("text"), *(F.col(c).cast("double").alias(f"c{i}")
-                                                         for i, c in enumerate(categories))).dropna()
-    known = known.filter(F.length("text") <= max_chars).withColumn("h", F.xxhash64("text"))
-    sample = known.orderBy("h", "text", *(f"c{i}" for i in range(len(categories)))).limit(max_rows).toArrow()
-    if not sample.num_rows:
-        raise ValueError("no labelled text to learn from")
-    truths = np.column_stack([sample[f"c{i}"].to_numpy() for i in range(len(categories))])
-    return fit_chain(sample["text"].combine_chunks(), truths)
+    truths = [f"c{i}" for i in range(len(categories))]
+    known = labelled.select(F.col(text).alias("text"), *(F.col(c).cast("double").alias(t)
+                                                         for c, t in zip(categories, truths, strict=True))).dropna()
+    known = known.withColumn("h", F.xxhash64("text"))
+    first = known.select("h", *truths, F.length("text").alias("n")).distinct().orderBy("h", *truths).limit(max_rows).toPandas()
+    first = first[first["n"].cumsum() - first["n"] < max_chars]
+    if not len(first):
+        return [Linear(np.empty(0, np.int64), np.empty(0), np.zeros(k), -30.0) for k in range(len(categories))]
+    # the sample is all that comes before its last hash
+    sample = known.filter(F.col("h") <= int(first["h"].iloc[-1]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            for i, h in enumerate(batch["h"].to_pylist()):
+                key = (h, *(batch[t][i].as_py() for t in truths))
+                if key not in seen:
+                    seen.add(key)
+                    buckets = pa.array([text_buckets(batch["text"].slice(i, 1)).tobytes()], pa.binary())
+                    yield pa.RecordBatch.from_arrays([*(batch[c].slice(i, 1) for c in ("h", *truths)), buckets],
+                                                     ["h", *truths, "buckets"])
+
+    found = (sample.mapInArrow(run, ", ".join(["h long", *(f"{t} double" for t in truths), "buckets binary"]))
+             .groupBy("h", *truths).agg(F.first("buckets").alias("buckets")).toArrow())
+    found = found.sort_by([(c, "ascending") for c in ("h", *truths)])
+    texts = [np.frombuffer(b.as_buffer(), np.int32) for b in found["buckets"]]
+    return fit_chain(texts, np.column_stack([found[t].to_numpy() for t in truths]))
 
 
 def score(docs: DataFrame, models: list[Linear], names: list[str], text: str = "text") -> DataFrame:
