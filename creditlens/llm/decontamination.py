@@ -7,7 +7,8 @@ item's words that are covered tells how much of it leaked.
 
 Only pairs that share a run of ``min_match`` words are tiled. These seeds are found by hash in one
 pass over the documents: a bit table of fixed size drops most words' runs at once, a join on the
-hash leaves the true ones.
+hash leaves the true ones. Stock phrases would join every document to every item that has them, so
+each item goes without its most common seeds: so few that no document can cover enough of it with these alone.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.llm.textblocks import shingles, word_hashes
@@ -26,11 +27,50 @@ from creditlens.session import cut_lineage
 TABLE_BITS = 24
 
 
+def _edges(flags: np.ndarray) -> np.ndarray:
+    """Starts and ends, in turn, of the runs of true values."""
+    return np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]])))
+
+
+def _runs(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Length, start in ``own`` and start in ``other`` of every common run that can't be made longer.
+
+    Only the runs' ends are listed, not every pair of equal places, of which repeated words give very many.
+    """
+    order = np.argsort(other, kind="stable")
+    low, high = (np.searchsorted(other[order], own, side) for side in ("left", "right"))
+    none = np.empty(0, np.int64)
+    starts, ends, before = [], [], none
+    for i in range(len(own) + 1):
+        # both sorted: where the words before and the words here match
+        here = order[low[i]:high[i]] if i < len(own) else none
+        if len(here) or len(before):
+            begun, over = np.setdiff1d(here, before + 1, True), np.setdiff1d(before, here - 1, True)
+            starts.append(np.column_stack([begun - i, np.full(len(begun), i)]))
+            ends.append(np.column_stack([over - i + 1, np.full(len(over), i)]))
+        before = here
+    if not starts:
+        return none, none, none
+    # a run's start and end lie on one diagonal, the nth end after the nth start
+    first, last = (x[np.lexsort((x[:, 1], x[:, 0]))] for x in (np.concatenate(starts), np.concatenate(ends)))
+    return last[:, 1] - first[:, 1], first[:, 1], first.sum(axis=1)
+
+
+def _in_order(sorted_runs: Iterator[tuple], parts: list[tuple]) -> Iterator[tuple]:
+    """All runs in order, among them those pushed to the heap ``parts`` meanwhile."""
+    for run in sorted_runs:
+        while parts and parts[0] < run:
+            yield heapq.heappop(parts)
+        yield run
+    while parts:
+        yield heapq.heappop(parts)
+
+
 def tile(item: np.ndarray, text: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
     """Greedy tiles (start in the item, start in the text, words) of two sequences of word hashes.
 
     The longest common run comes first, of equal ones the first in the item, then in the text. Runs
-    are found by the rolling hash of ``min_match`` words: neighbours on a diagonal join to longer runs.
+    are found by the rolling hash of ``min_match`` words, and each is extended as far as it goes.
     """
     def rolled(words: np.ndarray) -> np.ndarray:
         if len(words) < min_match:
@@ -40,28 +80,24 @@ def tile(item: np.ndarray, text: np.ndarray, min_match: int) -> list[tuple[int,
     own, other = rolled(item), rolled(text)
     if not len(own) or not len(other):
         return []
-    order = np.argsort(own, kind="stable")
-    low, high = np.searchsorted(own[order], other, "left"), np.searchsorted(own[order], other, "right")
-    j = np.repeat(np.arange(len(other)), high - low)
-    i = order[np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange(len(j))]
-    by = np.lexsort((i, j - i))
-    i, j = i[by], j[by]
-    new = np.flatnonzero(np.concatenate([[True], (np.diff(i) != 1) | (np.diff(j) != 1)])) if len(i) else i
-    runs = np.diff(np.append(new, len(i))) + min_match - 1
-    heap = [(-int(n), int(i[k]), int(j[k])) for k, n in zip(new, runs, strict=True)]
-    heapq.heapify(heap)
+    n, i, j = _runs(own, other)
+    n = n + min_match - 1
+    by = np.lexsort((j, i, -n))
+    longest = zip((-n[by]).tolist(), i[by].tolist(), j[by].tolist(), strict=True)
+    parts: list[tuple[int, int, int]] = []  # what is left of runs that overlap a tile
     free_item, free_text, tiles = np.ones(len(item), bool), np.ones(len(text), bool), []
-    while heap:
-        n, a, b = heapq.heappop(heap)
-        free = free_item[a:a - n] & free_text[b:b - n]
+    for size, a, b in _in_order(longest, parts):
+        free = free_item[a:a - size] & free_text[b:b - size]
         if free.all():
-            free_item[a:a - n] = free_text[b:b - n] = False
-            tiles.append((a, b, -n))
+            free_item[a:a - size] = free_text[b:b - size] = False
+            tiles.append((a, b, -size))
+            if max(np.diff(_edges(free_item))[::2], default=0) < min_match:
+                break  # nothing more of the item can be covered
             continue
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], free, [0]])))
-        for start, end in zip(edges[::2], edges[1::2], strict=True):
+        edges = _edges(free)
+        for start, end in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
             if end - start >= min_match:
-                heapq.heappush(heap, (int(start - end), int(a + start), int(b + start)))
+                heapq.heappush(parts, (start - end, a + start, b + start))
     return tiles
 
 
@@ -84,12 +120,22 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 5,
             words, bounds = word_hashes(batch.column(1))
             seeds, at = shingles(words, bounds, min_match)
             row = np.repeat(np.arange(len(at) - 1), np.diff(at))
-            whole = np.diff(bounds)[row] >= min_match
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row[whole])),
-                                              pa.array(seeds[whole].view(np.int64))], ["item_id", "seed"])
+            row, seeds = (x[np.diff(bounds)[row] >= min_match] for x in (row, seeds))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row)), batch.column(2).take(pa.array(row)), pa.array(np.diff(bounds)[row]),
+                 pa.array(seeds.view(np.int64))], ["item_id", "item_hash", "words", "seed"])
 
     kind = items.schema["item_id"].dataType.simpleString()
-    seeds = cut_lineage(items.mapInArrow(seed_rows, f"item_id {kind}, seed long").distinct())
+    every = (items.withColumn("item_hash", F.xxhash64("item_text"))
+             .mapInArrow(seed_rows, f"item_id {kind}, item_hash long, words long, seed long")
+             .groupBy("item_id", "item_hash", "words", "seed").agg(F.count("*").alias("n")))
+    every = cut_lineage(every)
+    common = every.groupBy("seed").agg(F.count("*").alias("items")).filter("items > 1")
+    # a tile of w words has w - min_match + 1 seeds, at least one for every min_match words
+    own = Window.partitionBy("item_id", "item_hash").orderBy(F.desc_nulls_last("items"), "seed")
+    seeds = cut_lineage(every.join(common, "seed", "left").withColumn("left_out", F.sum("n").over(own))
+                        .filter(F.col("left_out") >= F.col("words") * (min_coverage / min_match) - 1e-6)
+                        .select("item_id", "seed").distinct())
     # which of a fixed number of hash ranges hold a seed, as a bit table of 2 MB at most
     places = (seeds.select(F.shiftrightunsigned("seed", 64 - TABLE_BITS).alias("p"))
               .groupBy(F.shiftright("p", 12).alias("page")).agg(F.collect_set(F.col("p").bitwiseAND(4095)).alias("p")))

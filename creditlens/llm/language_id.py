@@ -33,7 +33,7 @@ def learn(labelled: DataFrame, rows: int = 100, dictionary_bytes: int = 32768,
     Fitted on a bounded sample: of each language about ``rows`` different texts (three times
     as many at most), each of which gives an equal share of ``dictionary_bytes``.
     Texts are chosen by their hash, at least one of each language; copies count once. Rows without a
-    language or a letter are left out. Raises ValueError if nothing is left.
+    language or a letter are left out. If nothing is left, there are no dictionaries.
     """
     known = labelled.select(F.col(lang).alias("lang"), F.lower(text).alias("text")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("h", F.xxhash64("text"))
@@ -42,17 +42,17 @@ def learn(labelled: DataFrame, rows: int = 100, dictionary_bytes: int = 32768,
     texts = known.groupBy("lang", "h").agg(F.count("*").alias("n"))
     found = texts.groupBy("lang").agg(F.sum("n").alias("n"), F.count("*").alias("texts"), F.min(draw).alias("least")).collect()
     if not found:
-        raise ValueError("no labelled text to learn from")
+        return {}
     counts = {r["lang"]: r["n"] for r in found}
     # with more texts than needed each has a chance to be taken; with fewer each gives more text
     chance = F.create_map([F.lit(x) for r in found for x in (r["lang"], max(r["least"], min(1.0, 2 * rows / r["texts"])))])
     share = F.create_map([F.lit(x) for r in found for x in (r["lang"], dictionary_bytes // min(rows, r["texts"]))])
     taken = (known.filter(draw <= chance[F.col("lang")])
-             .select("lang", "h", F.substring("text", F.lit(1), share[F.col("lang")]).alias("part"))
+             .select("lang", "h", F.substring(F.col("text").cast("binary"), F.lit(1), share[F.col("lang")]).alias("part"))
              .distinct().collect())
     parts: dict[str, list] = {}
     for r in sorted(taken, key=lambda r: (r["h"], r["part"])):
-        parts.setdefault(r["lang"], []).append(r["part"].encode())
+        parts.setdefault(r["lang"], []).append(bytes(r["part"]))
     order = sorted(parts, key=lambda k: (-counts[k], k))
     return {k: b"\n".join(parts[k])[:dictionary_bytes] for k in order}
 
@@ -81,8 +81,8 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = 0.
     ``score`` (0 to 1) grows with the margin between the best two languages,
     relative to the best; below ``margin`` the row is ``rejected``, with its best
     guess still in ``lang_pred``. Ties go to the language listed first. A text that is
-    null or has no letter gets ``und``, score 0 and is rejected. With one language
-    only, its score is 1. Columns that already have these names are replaced.
+    null or has no letter gets ``und``, score 0 and is rejected, as does every text if there are no
+    dictionaries. With one language only, its score is 1. Columns that already have these names are replaced.
     """
     added = ["lang_pred", "score", "rejected"]
     model = docs.sparkSession.sparkContext.broadcast(tuple(dictionaries.items()))
@@ -91,7 +91,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = 0.
                            T.StructField("score", T.DoubleType()), T.StructField("rejected", T.BooleanType())])
 
     def judge(value: str | None) -> tuple[str, float, bool]:
-        if not value or not LETTER.search(value):
+        if not model.value or not value or not LETTER.search(value):
             return UNDETERMINED, 0.0, True
         sizes = compressed_sizes(value, model.value)
         best = int(sizes.argmin())

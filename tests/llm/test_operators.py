@@ -93,8 +93,16 @@ def test_languages(spark, odd):
     assert found.filter("lang_pred != lang").count() == 0 and found.filter("rejected").count() <= 5
     none = language_id.identify(odd, model).filter("text is null or trim(text) = ''")
     assert {(r.lang_pred, r.score, r.rejected) for r in none.collect()} == {("und", 0.0, True)}
-    with pytest.raises(ValueError):
-        language_id.learn(docs.limit(0))
+    assert language_id.learn(docs.limit(0)) == {}
+    unknown = language_id.identify(docs.limit(3), {}).collect()
+    assert [(r.lang_pred, r.score, r.rejected) for r in unknown] == [("und", 0.0, True)] * 3
+
+
+def test_languages_share_dictionaries_by_bytes(spark):
+    # letters of three bytes each: every text still has its place in the dictionary
+    texts = [chr(0x0905 + i) * 400 for i in range(20)]
+    model = language_id.learn(spark.createDataFrame([(t, "x") for t in texts], "text string, lang string"), dictionary_bytes=4000)
+    assert {t[0] for t in texts} <= set(model["x"].decode(errors="ignore"))
 
 
 def test_languages_learn_from_different_texts(spark):
@@ -198,6 +206,55 @@ def test_reordered_benchmark_passages(spark, odd):
     assert decontamination.find_contaminated(odd, items.limit(0)).count() == 0
 
 
+def plain_tiles(item, text, min_match):
+    """Greedy tiling as defined: look at all pairs of places again for each tile."""
+    taken_item, taken_text, tiles = set(), set(), []
+    while True:
+        best = (0, 0, 0)
+        for a in range(len(item)):
+            for b in range(len(text)):
+                n = 0
+                while (a + n < len(item) and b + n < len(text) and item[a + n] == text[b + n]
+                       and a + n not in taken_item and b + n not in taken_text):
+                    n += 1
+                if n > best[2]:
+                    best = (a, b, n)
+        if best[2] < min_match:
+            return tiles
+        tiles.append(best)
+        taken_item.update(range(best[0], best[0] + best[2]))
+        taken_text.update(range(best[1], best[1] + best[2]))
+
+
+def test_tiles_equal_plain_search():
+    rng = np.random.default_rng(6)
+    for k in range(150):  # few different words, so that runs overlap and repeat
+        item, text = (rng.integers(1, 3 + k % 4, rng.integers(0, 26)).astype(np.uint64) for _ in range(2))
+        assert decontamination.tile(item, text, 3) == plain_tiles(item.tolist(), text.tolist(), 3)
+
+
+def test_tiles_of_a_word_repeated_a_million_times():
+    item, text = np.full(100, 7, np.uint64), np.full(1_000_000, 7, np.uint64)
+    assert decontamination.tile(item, text, 5) == [(0, 0, 100)]
+
+
+def test_stock_phrases_lose_no_leak(spark):
+    rng, stock = random.Random(8), "for more on this see the notes below"
+    items = [(i, f"{stock} {prose(40, rng)}") for i in range(40)] + [(90, stock), (91, f"{stock} {stock} {stock}")]
+    docs = [(i, f"{prose(60, rng)} {stock} {prose(60, rng)}") for i in range(60)]
+    docs += [(100 + i, f"{prose(30, rng)} {' '.join(t.split()[:w])} {prose(30, rng)}") for i, t in items[:40] for w in (20, 26)]
+    found = decontamination.find_contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
+                                              spark.createDataFrame(items, "item_id long, text string")).collect()
+    want = set()
+    for d, text in docs:
+        for i, item in items:
+            words = item.lower().split()
+            if sum(n for *_, n in decontamination.tile(*(np.array([hash(w) % 2**63 for w in x], np.uint64)
+                                                         for x in (words, text.lower().split())), 5)) >= 0.5 * len(words):
+                want.add((d, i))
+    assert {(r.doc_id, r.item_id) for r in found} == want and len(want) > 100
+
+
 def test_conversations_come_back_from_their_windows(spark):
     ship_package(spark)
     rng = random.Random(5)
@@ -239,6 +296,19 @@ def test_line_index_takes_documents_back(spark, odd):
     assert result.count() == odd.count() and result.filter("n_dropped > 0 or text is null").count() == 0
 
 
+def test_lines_are_found_without_filters_too(spark, monkeypatch):
+    shared = [prose(12) for _ in range(3)]
+    docs = spark.createDataFrame([(i, "\n".join([prose(9), *shared[:i % 4]])) for i in range(40)], "doc_id long, text string")
+    results = []
+    for most in (line_dedup.MOST_KEYS, 0):  # more keys than the filters take
+        monkeypatch.setattr(line_dedup, "MOST_KEYS", most)
+        index = line_dedup.LineIndex(spark, work_dir(spark, "test-index"))
+        index.insert(docs.filter("doc_id < 20"))
+        index.insert(docs.filter("doc_id >= 20"))
+        results.append(sorted(map(tuple, index.clean(docs).collect())))
+    assert results[0] == results[1] and sum(r[3] for r in results[0]) == 30 + 20 + 10 - 3
+
+
 def test_cuckoo_filter():
     keys = np.random.default_rng(1).integers(0, 2**63, 6000).astype(np.uint64)
     own = line_dedup.CuckooFilter.empty(4000)
@@ -259,6 +329,20 @@ def test_toxicity_chain(spark, odd):
     assert found.filter("(p_rude > 0.5) != (rude = 1) or (p_vile > 0.5) != (vile = 1)").count() <= 2
     result = toxicity.score(odd, models, ["p_rude", "node"])
     assert result.count() == odd.count() and result.filter("text is null and p_rude > 0.5").count() == 0
+    nothing = toxicity.learn(docs.limit(0), ["rude", "vile"])
+    assert toxicity.score(odd, nothing, ["p_rude", "p_vile"]).filter("p_rude > 0.01 or p_vile > 0.01").count() == 0
+
+
+def test_toxicity_is_learnt_from_long_texts(spark):
+    rng = random.Random(4)
+    # made-up insults near the ends of texts of some 20,000 characters; one text is copied many times
+    rows = [(f"{prose(4000, rng)} {'grumblefoot' * (i % 3 == 0)} {prose(9, rng)}", int(i % 3 == 0)) for i in range(90)]
+    docs = spark.createDataFrame(rows[:60] + rows[:1] * 500, "text string, rude int")
+    models = toxicity.learn(docs, ["rude"], max_rows=60)
+    found = toxicity.score(spark.createDataFrame(rows[60:], docs.schema), models, ["p"])
+    assert found.filter("(p > 0.5) != (rude = 1)").count() <= 2
+    # about 25,000 characters a text: the bound leaves the first few, whole
+    assert len(toxicity.learn(docs, ["rude"], max_chars=60_000)) == 1
 
 
 def test_licenses(spark, odd):
