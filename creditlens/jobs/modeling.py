@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from creditlens.jobs import params as P
 from creditlens.jobs.loads import current_series
 from creditlens.operators.asof import monthly_in_force
+from creditlens.plans import features as A
 from creditlens.plans import marts as M
 from creditlens.plans import models as ML
 from creditlens.plans import staging as G
-from creditlens.session import work_dir
+from creditlens.session import landing_dir, work_dir
 from creditlens.sources.tables import Landing
 
 
@@ -54,3 +55,10 @@ def seasonally_adjusted_formation(spark: SparkSession, root: str) -> DataFrame:
     state = (M.latest_state_formation(weekly)
              .groupBy("state", "week_start").agg(F.sum("applications").alias("applications")))
     return ML.seasonally_adjusted_formation(state)
+
+
+def loan_features_at_approval(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the training table of every dataset's newest snapshot, with what was known when each loan was approved."""
+    out = landing_dir(spark, "loan_features_at_approval", target)
+    A.loan_features_at_approval(G.newest_records(Landing(spark, root).loan_records)).write.parquet(out)
+    return spark.read.parquet(out)

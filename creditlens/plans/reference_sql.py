@@ -1612,6 +1612,37 @@ SELECT program, sector, CAST(age AS INTEGER) AS age_months, CAST(at_risk AS BIGI
 FROM surviving WINDOW w AS (PARTITION BY program, sector ORDER BY age)
 """
 
+LOAN_FEATURES_AT_APPROVAL = r"""
+WITH keyed AS (
+  SELECT *, regexp_extract(object_key, 'dataset=([^/]+)', 1) AS dataset, regexp_extract(object_key, 'asof=([0-9-]{10})', 1) AS a,
+    regexp_extract(object_key, 'run_date=([0-9-]{10})', 1) AS p, starts_with(object_key, 'sba-7a') AS is7a FROM loan_records),
+newest AS (SELECT dataset, max((a, p)) AS s FROM keyed GROUP BY dataset),
+loans AS (
+  SELECT object_key, record_no, row_number() OVER () AS row_id,
+    CASE upper(trim(loanstatus)) WHEN 'CHGOFF' THEN 1 WHEN 'PIF' THEN 0 END AS label,
+    CASE WHEN is7a THEN TRY_STRPTIME(trim(approvaldate), '%m/%d/%Y') ELSE TRY_STRPTIME(trim(approvaldate), '%Y-%m-%d') END AS approved,
+    CASE WHEN is7a THEN TRY_STRPTIME(trim(chargeoffdate), '%m/%d/%Y') ELSE TRY_STRPTIME(trim(chargeoffdate), '%Y-%m-%d') END AS charged,
+    nullif(upper(trim(regexp_replace(CASE WHEN is7a THEN bank_name ELSE cdc_name END, '\s+', ' ', 'g'))), '') AS lender,
+    nullif(upper(trim(regexp_replace(borrname, '\s+', ' ', 'g'))), '') || '|' || nullif(substr(trim(borrzip), 1, 5), '') AS borrower,
+    nullif(upper(trim(borrstate)), '') || '|' || CASE WHEN regexp_full_match(trim(naicscode), '[0-9]{6}') THEN substr(trim(naicscode), 1, 2) END AS market
+  FROM keyed JOIN newest USING (dataset) WHERE (a, p) = s),
+subjects AS (
+  SELECT row_id, label, approved, charged, unnest(['lender', 'borrower', 'market']) AS kind, unnest([lender, borrower, market]) AS name FROM loans),
+earlier AS (
+  SELECT row_id, kind, count(*) OVER (PARTITION BY kind, name ORDER BY approved
+    RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS n FROM subjects WHERE name IS NOT NULL AND approved IS NOT NULL),
+lost AS (
+  SELECT s.row_id, s.kind, count(*) AS n FROM subjects s JOIN subjects c
+    ON s.kind = c.kind AND s.name = c.name AND c.label = 1 AND c.approved < s.approved AND c.charged < s.approved GROUP BY ALL),
+counts AS (
+  SELECT e.row_id, e.kind, e.n AS n_loans, coalesce(l.n, 0) AS n_lost FROM earlier e LEFT JOIN lost l USING (row_id, kind))
+SELECT object_key, record_no, CAST(label AS INTEGER) AS label,
+  any_value(n_loans) FILTER (kind = 'lender') AS lender_loans, any_value(n_lost) FILTER (kind = 'lender') AS lender_charge_offs,
+  any_value(n_loans) FILTER (kind = 'borrower') AS borrower_loans, any_value(n_lost) FILTER (kind = 'borrower') AS borrower_charge_offs,
+  any_value(n_loans) FILTER (kind = 'market') AS market_loans, any_value(n_lost) FILTER (kind = 'market') AS market_charge_offs
+FROM loans LEFT JOIN counts USING (row_id) GROUP BY row_id, object_key, record_no, label
+"""
+
 FUNDING_CUBE = _STAGED_RELEASE + r"""
 , regions AS (SELECT state, min(region) AS region FROM geo_areas GROUP BY state),
 loans AS (
@@ -1733,6 +1764,7 @@ REFERENCE_SQL = {
     "loan_status_history": LOAN_STATUS_HISTORY,
     "overdue_snapshots": OVERDUE_SNAPSHOTS,
     "loan_outcome_incidence": LOAN_OUTCOME_INCIDENCE,
+    "loan_features_at_approval": LOAN_FEATURES_AT_APPROVAL,
     "funding_cube": FUNDING_CUBE,
     "peer_counties": PEER_COUNTIES,
     "completed_formation_counts": COMPLETED_FORMATION_COUNTS,

@@ -10,7 +10,7 @@ from itertools import combinations
 
 import pytest
 
-from creditlens.plans import outcomes, peers, sketches
+from creditlens.plans import features, outcomes, peers, sketches
 from creditlens.plans.cube import DIMENSIONS, LEVELS, funding_cube
 from creditlens.sources.tables import LOAN_CELLS
 
@@ -128,3 +128,43 @@ def test_estimates_from_stored_months(spark, market):
     nothing = staged.filter("grossapproval is null and borrstate = 'S1'")
     only = sketches.period_estimates(sketches.monthly_lending_summaries(nothing), periods[:1]).first()
     assert only.n_loans > 0 and only.est_median_amount is None
+
+
+def test_features_know_nothing_of_later_days(spark):
+    rng = random.Random(9)
+
+    def day():
+        return D(2020, 1, 1) + dt.timedelta(days=rng.randrange(40))  # few days, so that many loans share one
+
+    loans = []
+    for _ in range(300):
+        status = rng.choice(["CHGOFF", "chgoff ", "PIF", "EXEMPT", None])
+        loans.append({"bank_name": rng.choice(["First  Bank", "FIRST BANK ", "Other", " ", None]), "borrname": rng.choice(["A", "a", "B", None]),
+                      "borrzip": rng.choice(["12345", "12345-6789", "54321", None]), "borrstate": rng.choice(["NY", "ny", None]),
+                      "naicscode": rng.choice(["111111", "112222", "5"]), "loanstatus": status,
+                      "approvaldate": rng.choice([f"{day():%m/%d/%Y}"] * 9 + [None]),
+                      "chargeoffdate": rng.choice([f"{day():%m/%d/%Y}"] * 4 + [None])})
+    found = {r.record_no: r for r in features.loan_features_at_approval(_records(spark, loans)).collect()}
+    assert len(found) == len(loans)
+
+    def date(text):
+        return dt.datetime.strptime(text, "%m/%d/%Y") if text else None
+
+    def clean(text):
+        return " ".join((text or "").upper().split()) or None
+
+    def subjects(x):
+        sector = x["naicscode"][:2] if len(x["naicscode"]) == 6 else None
+        return {"lender": (clean(x["bank_name"]),), "borrower": (clean(x["borrname"]), (x["borrzip"] or "")[:5] or None),
+                "market": (clean(x["borrstate"]), sector)}
+
+    for i, loan in enumerate(loans):
+        own, approved = found[i], date(loan["approvaldate"])
+        assert own.label == {"CHGOFF": 1, "PIF": 0}.get(clean(loan["loanstatus"]))
+        for kind, name in subjects(loan).items():
+            want = (None, None)
+            if approved and None not in name:
+                before = [x for x in loans if subjects(x)[kind] == name and date(x["approvaldate"]) and date(x["approvaldate"]) < approved]
+                lost = [x for x in before if clean(x["loanstatus"]) == "CHGOFF" and x["chargeoffdate"] and date(x["chargeoffdate"]) < approved]
+                want = (len(before), len(lost))
+            assert (own[f"{kind}_loans"], own[f"{kind}_charge_offs"]) == want
