@@ -160,6 +160,27 @@ def test_near_duplicates_are_dropped_by_row(spark):
     assert [t.startswith(c) for i, t in kept if i is None] == [True]
 
 
+def test_pipeline_stages_keep_columns_and_take_odd_rows(spark, odd, tmp_path):
+    passage, line = prose(40), "this line stands in very many of these documents"
+    rows = [(i, f"{prose(70)}\n{line}.\nHome | News | Shop | Help", i) for i in range(6)]
+    rows += [(10, f"{prose(60)} {passage}", 10), (11, None, 11), (12, "", 12), (0, rows[0][1], 0), (None, prose(70), 13)]
+    names = ["kept", "n_words", "clean_text", "n_lines", "n_dropped", "_hash", "_id", "node"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, mark int").select(
+        "*", F.length("text").cast("long").alias("n_chars"), *(F.col("mark").alias(c) for c in names))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for k, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        for table in (odd, docs.limit(0)):
+            assert stage(spark, table, str(tmp_path)).count() <= table.count()
+        result = stage(spark, docs, str(tmp_path)).cache()
+        if k < 4:
+            assert result.dtypes == docs.dtypes
+            assert result.filter("n_chars != length(text)").count() == 0
+            assert result.filter(" or ".join(f"{c} is distinct from mark" for c in names)).count() == 0
+        docs = result
+    # the rejected are short; copies stay once; one document holds the passage; tokens are there for all others
+    assert sorted((r.mark, r.n_tokens > 50) for r in docs.collect()) == [(i, True) for i in (*range(6), 13)]
+
+
 def test_quality_rules(spark, odd):
     good = "\n".join(prose(12) for _ in range(8))
     menu, shout = "\n".join("a | b | c | d" for _ in range(40)), "BUY!! " * 3 + " ".join(WORDS[:60])
