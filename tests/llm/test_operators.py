@@ -3,6 +3,7 @@
 import os
 import random
 import textwrap
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from creditlens.llm import (bpe, chat_windows, decontamination, jaccard_join, language_id, license_scan, line_dedup,
                             quality_rules, token_counts, toxicity)
-from creditlens.session import ship_package, work_dir
+from creditlens.session import checkpoint_root, ship_package, work_dir
 
 RNG = random.Random(7)
 WORDS = ["".join(RNG.choices("abcdefghij", k=RNG.randrange(2, 8))) for _ in range(400)]
@@ -151,6 +152,21 @@ def test_similar_groups_equal_brute_force(spark, odd):
     assert jaccard_join.similar_groups(odd.limit(0)).count() == 0
 
 
+def tables_left(spark, job: str) -> set:
+    """Names of all tables that runs of a job have left in the shared folder, with the run's folder."""
+    root = Path(checkpoint_root(spark).removeprefix("file:")) / "creditlens" / job
+    return {(p.parent.name, p.name) for p in root.glob("*/*")}
+
+
+def test_similar_groups_leave_only_what_the_result_reads(spark):
+    before = tables_left(spark, "jaccard")
+    texts = [prose(60) for _ in range(20)]
+    rows = [(i, f"{texts[i % 20]} {i}") for i in range(200)]
+    found = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {name for _, name in tables_left(spark, "jaccard") - before} == {"rows", "nodes"}
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(i, i % 20) for i in range(200)}
+
+
 def test_near_duplicates_are_dropped_by_row(spark):
     a, b, c, d = (prose(60) for _ in range(4))
     rows = [(1, a), (1, b), (1, b), (2, f"{a} end"), (None, c), (None, f"{c} end"), (None, f"{b} end"), (3, d)]

@@ -55,3 +55,14 @@ def test_empty_column():
     column = pa.array([], pa.string())
     assert textblocks.word_hashes(column)[1].tolist() == [0]
     assert textblocks.line_keys(column)[3].tolist() == [0]
+
+
+@pytest.mark.parametrize("block", [16, 1 << 20])
+def test_shingles_come_in_blocks_of_whole_rows(monkeypatch, block):
+    column = pa.array(texts(9))
+    hashes, bounds = textblocks.shingles(*textblocks.word_hashes(column), 3)
+    monkeypatch.setattr(textblocks, "BLOCK_BYTES", block)
+    found = list(textblocks.shingle_blocks(column, 3))
+    assert len(found) == 1 if block > 16 else len(found) > 20
+    assert np.array_equal(np.concatenate([h for h, _ in found]), hashes)
+    assert np.array_equal(np.concatenate([np.diff(b) for _, b in found]), np.diff(bounds))
