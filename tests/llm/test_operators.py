@@ -167,6 +167,15 @@ def test_similar_groups_leave_only_what_the_result_reads(spark):
     assert {(r.doc_id, r.component_id) for r in found.collect()} == {(i, i % 20) for i in range(200)}
 
 
+def test_pipeline_keeps_no_table_of_earlier_stages(spark, tmp_path):
+    before = tables_left(spark, "corpus")
+    rows = [(i, prose(120), 700) for i in range(8)]
+    spark.createDataFrame(rows, "doc_id long, text string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, prose(30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert len(tables_left(spark, "corpus") - before) == 1
+
+
 def test_near_duplicates_are_dropped_by_row(spark):
     a, b, c, d = (prose(60) for _ in range(4))
     rows = [(1, a), (1, b), (1, b), (2, f"{a} end"), (None, c), (None, f"{c} end"), (None, f"{b} end"), (3, d)]
