@@ -1,8 +1,8 @@
 """Entity resolution: lender name clusters and borrower entities across releases.
 
-Both are connected components over a graph that links each item to shared
-"star" keys instead of to every other item with the same key, so a key shared
-by millions of records adds millions of edges, never millions squared.
+Both are connected components over a graph of shared keys: an item is linked to its
+keys or links them, never to every other item with the same key, so a key shared
+by millions of records adds millions of edges at most, never millions squared.
 
 Lender names within one character edit are linked exactly without comparing
 pairs: two equal-length names differ by at most one substitution exactly when
@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.operators.components import connected_components
-from creditlens.session import cut_lineage
+from creditlens.operators.components import connected_components, smallest_reachable
+from creditlens.session import Scratch, cut_lineage
 
 MIN_EDIT_LENGTH = 8
 BORROWER_SUFFIXES = ["LLC", "INC", "CORP", "CO", "PLLC"]
@@ -79,24 +79,21 @@ def borrower_key(text, zip_code) -> Column:
 def borrower_entity_resolution(loan_records: DataFrame) -> DataFrame:
     """Link records sharing a normalised name+ZIP or street+ZIP key into entities (connected components).
 
-    Record node ids sort by (object_key, record_no) so each component's label is
-    its smallest record, which names the entity.
+    Keys are 64-bit hashes, and a record with both keys links them, so the graph has no node for records.
+    Each entity is named by its smallest record (object_key, record_no). A record without a key is an entity of its own.
     """
-    recs = loan_records.select(
-        "object_key", "record_no",
-        F.concat(F.lit("0|"), "object_key", F.lit("\u0001"), F.lpad(F.col("record_no").cast("string"), 19, "0"))
-        .alias("node"),
-        borrower_key("borrname", "borrzip").alias("name_key"),
-        borrower_key("borrstreet", "borrzip").alias("addr_key"))
-    recs = cut_lineage(recs)
-    edges = (recs.select(F.col("node").alias("src"), F.concat(F.lit("1|n|"), "name_key").alias("dst"))
-             .unionByName(recs.select(F.col("node").alias("src"), F.concat(F.lit("1|a|"), "addr_key").alias("dst")))
-             .filter(F.col("dst").isNotNull()))
-    comps = connected_components(edges).filter(F.col("node").startswith("0|"))
-    j = recs.join(comps, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = j.groupBy("component").agg(F.count("*").alias("entity_size"))
-    label = F.col("component").substr(F.lit(3), F.length("component"))
-    entity = F.concat(F.substring_index(label, "\u0001", 1), F.lit("#"),
-                      F.substring_index(label, "\u0001", -1).cast("bigint").cast("string"))
-    return j.join(sizes, "component").select("object_key", "record_no", entity.alias("entity"),
-                                             F.col("entity_size").cast("bigint"))
+    def hashed(kind: str, key: Column) -> Column:
+        return F.when(key.isNotNull(), F.xxhash64(F.lit(kind), key))
+
+    scratch = Scratch(loan_records.sparkSession, "borrowers")
+    name, street = hashed("name", borrower_key("borrname", "borrzip")), hashed("street", borrower_key("borrstreet", "borrzip"))
+    recs = scratch.save(loan_records.select("object_key", "record_no", name.alias("a"), street.alias("b")), "records")
+    recs = recs.withColumn("key", F.coalesce("a", "b", F.xxhash64(F.lit("record"), "object_key", "record_no")))
+    roots = smallest_reachable(recs.filter("a is not null and b is not null").select("a", "b"))
+    by_key = recs.groupBy("key").agg(F.min(F.struct("object_key", "record_no")).alias("first"), F.count("*").alias("n"))
+    by_key = scratch.save(by_key.join(roots, F.col("key") == F.col("node"), "left")
+                          .select("key", F.coalesce("root", "key").alias("root"), "first", "n"), "keys")
+    entities = by_key.groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("entity_size"))
+    named = by_key.select("key", "root").join(entities, "root").select(
+        "key", F.concat("first.object_key", F.lit("#"), F.col("first.record_no").cast("string")).alias("entity"), "entity_size")
+    return recs.select("object_key", "record_no", "key").join(named, "key").drop("key")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from creditlens.operators.components import connected_components
 from creditlens.plans import entities as E
+from creditlens.session import checkpoint_root
 from creditlens.sources.tables import LOAN_CELLS, read_table
 
 
@@ -134,6 +136,24 @@ def test_hand_built_borrowers_link_transitively(spark):
     assert got[4] == ("k#4", 1) and got[10] == ("k#10", 1)
 
 
+def test_borrower_entities_leave_little_on_disk(spark):
+    def size():
+        root = Path(checkpoint_root(spark).removeprefix("file:"))
+        return sum(p.stat().st_size for p in root.rglob("*") if p.is_file())
+
+    # made-up borrowers, in chains of shared names and streets
+    records = spark.range(20_000).select(
+        F.lit("sba-7a-raw/dataset=made_up/asof=2025-12-31/run_date=2026-01-12/part-00000.csv").alias("object_key"), F.col("id").alias("record_no"),
+        F.format_string("NAME %s", F.floor(F.col("id") / 2)).alias("borrname"),
+        F.format_string("%s ROAD", F.floor((F.col("id") + F.when(F.col("id") % 20 == 19, 0).otherwise(1)) / 2)).alias("borrstreet"),
+        F.lit("02134").alias("borrzip"))
+    before = size()
+    found = E.borrower_entity_resolution(records)
+    assert size() - before < 100 * 20_000  # bytes for each record
+    assert found.groupBy("entity").count().filter("count = 20").count() == 1000
+    assert found.filter("entity_size != 20").count() == 0
+
+
 def test_rank_within_groups_splits_hot_group_exactly(spark):
     from creditlens.operators.ranking import rank_within_groups
     rnd = random.Random(11)
