@@ -25,7 +25,8 @@ from creditlens.sources.tables import Landing
 def borrower_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Loans, amounts and lenders of each borrower, in every dataset's newest snapshot."""
     records = Landing(spark, root).loan_records
-    return V.borrower_exposure(G.stage_loans(G.newest_records(records)), E.borrower_entity_resolution(records))
+    newest = G.in_newest_snapshots(records)  # entities are linked over all snapshots, but only these records are summed
+    return V.borrower_exposure(G.stage_loans(records.filter(newest)), E.borrower_entity_resolution(records).filter(newest))
 
 
 def loan_macro_context(spark: SparkSession, root: str) -> DataFrame:
