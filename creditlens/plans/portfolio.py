@@ -27,7 +27,7 @@ def newest_snapshots(staged: DataFrame) -> DataFrame:
     """Staged loans of each dataset's newest snapshot (greatest as-of date, then pull date)."""
     newest = staged.groupBy("dataset").agg(F.max(F.struct("asof", "run_date")).alias("s"))
     newest = newest.select("dataset", F.col("s.asof").alias("asof"), F.col("s.run_date").alias("run_date"))
-    return staged.join(newest, ["dataset", "asof", "run_date"], "left_semi")
+    return staged.join(F.broadcast(newest), ["dataset", "asof", "run_date"], "left_semi")
 
 
 def _amount(condition: Column | None = None) -> Column:
