@@ -14,6 +14,8 @@ from creditlens.plans.sketches import borrower_identity
 from creditlens.session import cut_lineage, sized_broadcast
 
 DIMENSIONS = ["region", "state", "sector", "program", "fiscal_year"]
+#: A task spreads about so many rows over all levels, and holds the different ones.
+ROWS_PER_TASK = 50_000
 #: Dimensions chosen on each level. A state lies in one region, so it never stands without it.
 LEVELS = [{*place, *(d for d, chosen in zip(DIMENSIONS[2:], choice, strict=True) if chosen)}
           for place in ((), ("region",), ("region", "state")) for choice in product((False, True), repeat=3)]
@@ -25,13 +27,13 @@ def _on_all_levels() -> Column:
                               for level in LEVELS]))
 
 
-def _count_distinct(cells: DataFrame, name: str, measure: str) -> DataFrame:
+def _count_distinct(cells: DataFrame, name: str, measure: str, tasks: int) -> DataFrame:
     """Different values of ``name`` in the cells of all levels.
 
     Rows of one value are brought together once. Each cell then counts a value within one task, and these counts add
     up. So the rows spread over the levels are never shuffled. A value that very many loans share comes as one row a cell.
     """
-    seen = cells.filter(F.col(name).isNotNull()).select(*DIMENSIONS, name).distinct().repartition(name)
+    seen = cells.filter(F.col(name).isNotNull()).select(*DIMENSIONS, name).distinct().repartition(tasks, name)
     spread = seen.select(name, _on_all_levels()).distinct()
     return spread.groupBy(DIMENSIONS).agg(F.count("*").alias(measure))
 
@@ -53,7 +55,8 @@ def funding_cube(staged: DataFrame, geo: DataFrame) -> DataFrame:
         F.count("*").alias("n_loans"), F.sum("grossapproval").cast(MONEY).alias("amount")))
     sums = (cells.groupBy(DIMENSIONS).agg(F.sum("n_loans").alias("n_loans"), F.sum("amount").cast(MONEY).alias("amount"))
             .select("n_loans", "amount", _on_all_levels()))
-    parts = [sums, _count_distinct(cells, "lender", "n_lenders"), _count_distinct(cells, "borrower", "n_borrowers")]
+    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, cells.count() // ROWS_PER_TASK)
+    parts = [sums, _count_distinct(cells, "lender", "n_lenders", tasks), _count_distinct(cells, "borrower", "n_borrowers", tasks)]
     merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return merged.groupBy(DIMENSIONS).agg(*[
         F.coalesce(F.sum(c).cast(t), F.lit(0).cast(t)).alias(c)
