@@ -1,8 +1,10 @@
 """Plans that must hold when one key has very many rows: their shape, whatever the size of the test's own rows."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from creditlens.jobs import loads
 from creditlens.plans import corrections, cube
 from creditlens.plans.loads import LoanTable
 from creditlens.plans.portfolio import newest_snapshots
@@ -34,6 +36,23 @@ def test_rows_of_one_batch_or_snapshot_are_not_shuffled(spark, no_automatic_broa
         assert found.count() == 20
 
 
+def test_snapshots_are_written_without_sorting_a_task_s_rows(spark, sf0001, monkeypatch, tmp_path):
+    write, sorts = DataFrameWriter.parquet, {}
+
+    def watched(writer, path, *args, **kwargs):
+        # Spark plans the insert as it plans the write, by the settings of that moment
+        sorts[path.rsplit("/", 1)[-1]] = "Sort [" in spark.sql("EXPLAIN INSERT INTO by_dataset SELECT id, string(id % 3) FROM range(9)").first()[0]
+        return write(writer, path, *args, **kwargs)
+
+    spark.sql(f"CREATE TABLE by_dataset (id long, dataset string) USING parquet PARTITIONED BY (dataset) LOCATION '{tmp_path}/by_dataset'")
+    try:
+        monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+        loads.quarterly_loan_refresh(spark, sf0001, f"{tmp_path}/target")
+        assert sorts["run_report"] and not sorts["staged"] and not sorts["snapshots"]
+    finally:
+        spark.sql("DROP TABLE by_dataset")
+
+
 def test_cube_tasks_grow_with_the_rows(spark, monkeypatch):
     monkeypatch.setattr(cube, "ROWS_PER_TASK", 2)
     staged = spark.range(400).select(
