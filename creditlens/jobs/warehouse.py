@@ -55,13 +55,16 @@ def warehouse_build(spark: SparkSession, root: str, target: str | None = None) -
 
     def build(layer: str, name: str, make: Callable[[], DataFrame]) -> DataFrame:
         make().write.parquet(f"{out}/{layer}/{name}")
-        table = spark.read.parquet(f"{out}/{layer}/{name}")
+        return tested(layer, name, spark.read.parquet(f"{out}/{layer}/{name}"))
+
+    def tested(layer: str, name: str, table: DataFrame) -> DataFrame:
         rows, repeated = _size(table, TABLE_KEYS[name])
         sizes.append((layer, name, rows))
         tests.append((f"{name}: keys are unique", repeated, int(repeated > 0)))
         return table
 
-    staged = build("staging", "stage_loans", lambda: lending.stage_loans(spark, root))
+    # by far the largest table: the job writes it in its place
+    staged = tested("staging", "stage_loans", lending.stage_loans(spark, root, f"{out}/staging/stage_loans"))
     missing = t.loan_records.count() - sizes[0][2]
     tests.append(("stage_loans: every raw record is staged", missing, int(missing != 0)))
     build("staging", "stage_series", lambda: lending.stage_series(spark, root))

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from creditlens.jobs import extraction, loads, streams, warehouse
+from creditlens.jobs import extraction, lending, loads, streams, warehouse
 from creditlens.plans.extract import read_series_documents
 from creditlens.sources import sinks
 
@@ -56,3 +56,11 @@ def test_warehouse_passes_its_tests(spark, sf0001, target):
     report = spark.read.parquet(*glob.glob(f"{target}/version=*/run_report")).collect()
     assert set(sizes) == set(warehouse.TABLE_KEYS) and all(sizes.values())
     assert [r.test for r in report if r.exit_code] == []
+
+
+def test_warehouse_writes_staged_loans_once(spark, sf0001, target, monkeypatch):
+    scratch = []
+    monkeypatch.setattr(lending, "work_dir", lambda spark, job: scratch.append(job) or f"{target}/scratch/{job}")
+    sizes = {r.table_name: r.n_rows for r in warehouse.warehouse_build(spark, sf0001, f"{target}/built").collect()}
+    assert "stage_loans" not in scratch
+    assert spark.read.parquet(*glob.glob(f"{target}/built/version=*/staging/stage_loans")).count() == sizes["stage_loans"]
